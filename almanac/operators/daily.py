@@ -31,6 +31,11 @@ def exact_sum(col: Column) -> Column:
     return F.sum(col.cast(SUM_TYPE)).cast("double")
 
 
+def window_sum(col: Column, window) -> Column:
+    """Order-independent sum of ``col`` over a window frame."""
+    return F.sum(col.cast(SUM_TYPE)).over(window).cast("double")
+
+
 def daily_mean() -> Column:
     """Mean of morning, noon and evening when all three are present, else NULL."""
     m, n, e = F.col(MORNING), F.col(NOON), F.col(EVENING)

@@ -155,7 +155,7 @@ def rolling_mean_temperature(spark: SparkSession, root: str, days: int = 7) -> D
         *SERIES,
         "obs_date",
         F.count("daily_mean").over(w).cast("int").alias("window_days"),
-        (daily.exact_sum(F.col("daily_mean")).over(w) / F.count("daily_mean").over(w)).alias("rolling_mean"),
+        (daily.window_sum(F.col("daily_mean"), w) / F.count("daily_mean").over(w)).alias("rolling_mean"),
     )
 
 
