@@ -151,7 +151,9 @@ def _clean_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()))
 
 
-clean_name = F.pandas_udf(_clean_name, "string")
+def clean_name(col: Column) -> Column:
+    """Arrow-batched cleaning of a site-name column (see :func:`_clean_name`)."""
+    return F.pandas_udf(_clean_name, "string")(col)
 
 SITE_CATALOG_TABLE = f"{S.DATABASE}.site_catalog"
 
