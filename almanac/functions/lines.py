@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000..U+0020 at either end of a line.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# Runs of the six ASCII whitespace characters: space, tab, LF, VT, FF, CR.
-WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
+# Characters U+0000..U+0020, stripped from both ends of a line.
+EDGE_CHARS = "".join(chr(c) for c in range(0x21))
+# The ASCII whitespace characters other than space: tab, LF, VT, FF, CR.
+OTHER_WHITESPACE = "\t\n\x0b\x0c\r"
 # A year, month or day token: one to four ASCII digits.
 KEY_TOKEN = r"^[0-9]{1,4}$"
 # A finite decimal number: optional sign, digits with an optional fraction.
@@ -47,12 +47,19 @@ FIRST_MEASURE = 3
 
 def trim_line(value: Column) -> Column:
     """Strip characters up to U+0020 from both ends of a line."""
-    return F.regexp_replace(value, EDGE_CONTROL, "")
+    return F.trim(value, F.lit(EDGE_CHARS))
 
 
 def split_tokens(trimmed: Column) -> Column:
-    """Split a trimmed line on ASCII whitespace runs."""
-    return F.split(trimmed, WHITESPACE_RUN)
+    """Split a trimmed line on runs of ASCII whitespace.
+
+    Other whitespace characters become spaces, the line is split on single
+    spaces and the empty strings that runs leave behind are removed -- the
+    same tokens as a split on the regular expression ``[ \\t\\n\\v\\f\\r]+``,
+    without a regular expression per line.
+    """
+    spaced = F.translate(trimmed, OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def is_blank(value: Column, trimmed: Column) -> Column:
@@ -80,7 +87,7 @@ def is_key_token(token: Column) -> Column:
 def reject_reason(value: Column, trimmed: Column, tokens: Column, width: Column) -> Column:
     """First reject reason of a line, or ``kept``."""
     keys = [token_at(tokens, i) for i in (YEAR, MONTH, DAY)]
-    missing = is_missing_token(keys[0]) | is_missing_token(keys[1]) | is_missing_token(keys[2])
+    missing = F.array_contains(F.slice(tokens, YEAR + 1, 3), F.lit(MISSING))
     valid = is_key_token(keys[0]) & is_key_token(keys[1]) & is_key_token(keys[2])
     return (
         F.when(is_blank(value, trimmed), F.lit(BLANK_LINE))
@@ -102,5 +109,4 @@ def finite_number(token: Column) -> Column:
     ``NaN``, ``x``, ``--``, ``9.9.9`` and the like become NULL, so no
     floating-point NaN ever reaches an aggregate.
     """
-    number = F.when(token.rlike(FINITE_DECIMAL), token.try_cast("double"))
-    return F.when(F.abs(number) < F.lit(float("inf")), number)
+    return F.when(token.rlike(FINITE_DECIMAL), token.try_cast("double"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import lines as L
-from almanac.operators.joins import broadcast_if_small
+from almanac.operators.joins import broadcast_if_small, fits_broadcast
 from almanac.sources import schemas as S
 
 # Columns a layout row contributes to each line.
@@ -33,6 +33,32 @@ LAYOUT_ATTRS = [
 
 TRIMMED, TOKENS, OUTCOME = "_trimmed", "_tokens", "_outcome"
 
+# Every measure column of either table; each gets a token position per layout.
+ALL_MEASURES = S.TEMPERATURE_MEASURES + S.PRESSURE_MEASURES
+
+
+def position_column(name: str) -> str:
+    return f"_pos_{name}"
+
+
+def with_positions(layouts: DataFrame) -> DataFrame:
+    """Add, per measure column, the 0-based token index a layout binds to it
+    (NULL when the layout lacks the field).
+
+    Computed once per layout row on the small side, so a line only indexes
+    its token array.
+    """
+    pos = [
+        F.when(F.array_position("fields", F.lit(m)) > 0, F.array_position("fields", F.lit(m)) + (L.FIRST_MEASURE - 1))
+        .cast("int")
+        .alias(position_column(m))
+        for m in ALL_MEASURES
+    ]
+    return layouts.select("*", *pos)
+
+
+POSITION_ATTRS = [position_column(m) for m in ALL_MEASURES]
+
 
 def declared_files(deliveries: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each delivered file with the attributes of the layout it declared.
@@ -40,40 +66,43 @@ def declared_files(deliveries: DataFrame, layouts: DataFrame) -> DataFrame:
     ``family`` is NULL when the declared layout is NULL or names no layout
     (an exact, case-sensitive match); such files are never loaded.
     """
-    return deliveries.join(broadcast_if_small(layouts), "layout", "left").select(
+    return deliveries.join(broadcast_if_small(with_positions(layouts)), "layout", "left").select(
         "file_id",
         "site_id",
         "path",
         "delivered_at",
         "declared_lines",
         *LAYOUT_ATTRS,
+        *POSITION_ATTRS,
     )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): a line landed twice counts once.
 
-    Copies are identical rows, so keeping any copy is exact.  Partial
-    aggregation removes copies on the map side before the shuffle, and the
-    shuffle hashes on the full line key, so one huge file still spreads
-    over many tasks.
+    Rows with the same (file_id, line_no) are identical copies, so a plain
+    ``distinct`` over the selected line columns is exact.  It runs as a hash
+    aggregate with map-side partial de-duplication, and the shuffle hashes
+    on every column (the full line key included), so one huge file still
+    spreads over many tasks.
     """
-    return lines.dropDuplicates(["file_id", "line_no"])
+    return lines.distinct()
 
 
 def lines_with_layout(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct lines joined to their file's layout attributes.
 
     ``files`` is a (possibly filtered) :func:`declared_files`; lines of files
-    outside it are dropped.  When the file list is small it is broadcast and
-    the join runs before the de-duplication, so only the selected files'
-    lines are shuffled; otherwise lines are de-duplicated first and then
-    joined by a shuffle on ``file_id``.
+    outside it are dropped.  When the file list is proven small it is
+    broadcast: lines of other files are dropped by a map-side semi join
+    before the de-duplication shuffle, and the attributes are attached after
+    it.  Otherwise the distinct lines are joined by a shuffle on ``file_id``
+    (adaptive execution splits a file that holds a large share of lines).
     """
-    attrs = files.select("file_id", "delivered_at", *LAYOUT_ATTRS)
-    small = broadcast_if_small(attrs)
-    if small is not attrs:
-        return distinct_lines(lines.join(small, "file_id"))
+    attrs = files.select("file_id", "delivered_at", *LAYOUT_ATTRS, *POSITION_ATTRS)
+    if fits_broadcast(attrs):
+        wanted = lines.join(F.broadcast(attrs.select("file_id")), "file_id", "left_semi")
+        return distinct_lines(wanted).join(F.broadcast(attrs), "file_id")
     return distinct_lines(lines).join(attrs, "file_id")
 
 
@@ -102,8 +131,7 @@ def token_count() -> Column:
 
 def field_token(name: str) -> Column:
     """Token bound to output column ``name`` by the line's layout, or NULL."""
-    pos = F.array_position(F.col("fields"), F.lit(name)).cast("int")
-    return F.when(pos > 0, L.token_at(F.col(TOKENS), pos + F.lit(L.FIRST_MEASURE - 1)))
+    return L.token_at(F.col(TOKENS), F.col(position_column(name)))
 
 
 def key_token(index: int) -> Column:
@@ -155,3 +183,22 @@ def bind_rows(
     """
     extra = [F.col(c) for c in (keep or [])]
     return classified.select(*bound_columns(family, typed, ids), *extra)
+
+
+def bind_kept(
+    classified: DataFrame,
+    family: str,
+    typed: bool = True,
+    keep: list[str] | None = None,
+    ids: list[str] | None = None,
+) -> DataFrame:
+    """Bound rows of the kept lines only.
+
+    Each line yields a zero- or one-element array that is flattened with
+    ``inline``.  Unlike a filter on the outcome, which the optimizer would
+    push below the tokenizing projection and so tokenize each line again
+    for every reference, this keeps the tokens computed once per line.
+    """
+    cols = bound_columns(family, typed, ids) + [F.col(c) for c in (keep or [])]
+    row = F.when(F.col(OUTCOME) == L.KEPT, F.array(F.struct(*cols))).otherwise(F.array())
+    return classified.select(F.inline(row))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import lines as L
 from almanac.operators import audit, parse
+from almanac.operators.joins import broadcast_if_small
 from almanac.sources import catalog, tables
 from almanac.sources import schemas as S
 
@@ -72,7 +73,7 @@ def classified_lines(inputs: Inputs, family: str | None = None) -> DataFrame:
     lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
     if family is None:
         files = parse.declared_files(inputs.deliveries, inputs.layouts)
-        attrs = files.select("file_id", "delivered_at", *parse.LAYOUT_ATTRS)
+        attrs = broadcast_if_small(files.select("file_id", "delivered_at", *parse.LAYOUT_ATTRS, *parse.POSITION_ATTRS))
         joined = parse.distinct_lines(lines).join(attrs, "file_id", "left")
         return parse.classify(joined)
     return parse.classify(parse.lines_with_layout(lines, files_of(inputs, family)))
@@ -85,8 +86,7 @@ def family_rows(inputs: Inputs, family: str, typed: bool = True, keep: list[str]
 
 def kept_rows(inputs: Inputs, family: str, typed: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Rows a full load of ``family`` keeps, in table column order (lazy)."""
-    rows = family_rows(inputs, family, typed, keep)
-    return rows.where(F.col(parse.OUTCOME) == L.KEPT).drop(parse.OUTCOME)
+    return parse.bind_kept(classified_lines(inputs, family), family, typed, keep=keep)
 
 
 def kept_temperature(spark: SparkSession, root: str) -> DataFrame:

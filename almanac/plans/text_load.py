@@ -50,7 +50,9 @@ def with_layout(lines: DataFrame, layouts: DataFrame, family: str) -> DataFrame:
     Lines naming a layout outside the family get ``family`` NULL, so they are
     classified ``unknown_layout`` and never kept.
     """
-    attrs = layouts.where(F.col("family") == family).select(*parse.LAYOUT_ATTRS)
+    attrs = parse.with_positions(layouts.where(F.col("family") == family)).select(
+        *parse.LAYOUT_ATTRS, *parse.POSITION_ATTRS
+    )
     return lines.join(broadcast_if_small(attrs), "layout", "left")
 
 
@@ -69,8 +71,8 @@ def parse_text_lines(
 def kept_text_rows(
     lines: DataFrame, layouts: DataFrame, family: str, ids: list[str], typed: bool = True
 ) -> DataFrame:
-    rows = parse_text_lines(lines, layouts, family, ids, typed)
-    return rows.where(F.col(parse.OUTCOME) == L.KEPT).drop(parse.OUTCOME)
+    classified = parse.classify(with_layout(lines, layouts, family))
+    return parse.bind_kept(classified, family, typed, keep=["layout"], ids=ids)
 
 
 def read_layout(
