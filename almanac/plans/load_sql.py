@@ -119,3 +119,21 @@ WITH {CLASSIFIED_LINES_CTE}
 SELECT file_id, line_no, outcome AS reason FROM classified
 WHERE family = 'temperature' AND outcome IN ('blank_line', 'short_line', 'bad_key')
 """
+
+# Published temperature rows of the years 1961 to 1990.
+READ_TEMPERATURE_YEARS = LOAD_TEMPERATURE + " WHERE year BETWEEN 1961 AND 1990"
+
+# Kept temperature rows with their decade.
+PUBLISH_BY_DECADE = (
+    f"WITH {CLASSIFIED_LINES_CTE}, {family_rows_cte('temperature')}\n"
+    f"SELECT {', '.join(chr(34) + c + chr(34) for c in S.table_columns('temperature'))}, "
+    "CAST(year - year % 10 AS INTEGER) AS decade FROM temperature_rows"
+)
+
+# Rows per (table, year, month) partition after both loads.
+PARTITION_ROW_COUNTS = f"""
+WITH {CLASSIFIED_LINES_CTE}, {family_rows_cte('temperature')}, {family_rows_cte('pressure')}
+SELECT '{S.TEMPERATURE_TABLE}' AS table_name, year, month, count(*) AS rows FROM temperature_rows GROUP BY year, month
+UNION ALL
+SELECT '{S.PRESSURE_TABLE}', year, month, count(*) FROM pressure_rows GROUP BY year, month
+"""

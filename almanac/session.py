@@ -57,6 +57,11 @@ def local_session(
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    # Small inputs on one machine: keep post-shuffle partitions small enough
+    # that every core gets work (cluster sessions keep their own sizes).
+    builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m").config(
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k"
+    )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.sparkContext.getCheckpointDir():

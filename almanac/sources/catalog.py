@@ -62,6 +62,20 @@ def partitioned(df: DataFrame, partition_by: list[str] = S.PARTITION_BY) -> Data
     return df.hint("rebalance", *partition_by)
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set one session setting for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def metrics_survive_empty_input(spark: SparkSession) -> Iterator[None]:
     """Keep observed metrics even when every input row is filtered out."""
@@ -89,17 +103,16 @@ def overwrite_table(
     """Replace the whole external table ``name`` at ``location`` with ``df``.
 
     Static overwrite: partitions absent from ``df`` are removed too, so a
-    rerun on the same input gives the same table.
+    rerun on the same input gives the same table.  The mode is set on the
+    session for this write only; a writer option would be stored with the
+    table and silently turn later partition reloads into full overwrites.
     """
-    (
-        df.write.format("parquet")
-        .mode("overwrite")
-        .option("path", location)
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_by)
-        .saveAsTable(name)
-    )
+    with session_conf(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"), session_conf(
+        df.sparkSession, "spark.sql.files.maxRecordsPerFile", str(max_records_per_file)
+    ):
+        df.write.format("parquet").mode("overwrite").option("path", location).partitionBy(*partition_by).saveAsTable(
+            name
+        )
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
@@ -108,16 +121,8 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     The session's overwrite mode is set to dynamic for this write only and
     restored afterwards; ``df`` must have the table's column order.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.write.insertInto(name, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
