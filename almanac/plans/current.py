@@ -51,16 +51,18 @@ def merge_into_table(
     family: str,
     name: str | None = None,
     base_location: str | None = None,
+    fresh: bool = False,
 ) -> DataFrame:
     """Merge current-row ``updates`` into the published current table.
 
     New keys are inserted and older rows replaced; rerunning the same merge
-    changes nothing.  Returns the table after the merge.
+    changes nothing.  With ``fresh`` the existing table is ignored and
+    replaced by the updates alone.  Returns the table after the merge.
     """
     name = name or CURRENT_TABLES[family]
     base_location = base_location or catalog.default_location(spark, name)
     cols = revisions.current_columns(family)
-    if catalog.table_exists(spark, name):
+    if catalog.table_exists(spark, name) and not fresh:
         merged = revisions.merge(catalog.read_table(spark, name), updates, family)
     else:
         merged = revisions.current_rows(updates.select(*cols), family)

@@ -79,8 +79,7 @@ def _new_version(location: str) -> str:
 
 
 def _table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
+    return catalog.table_location(spark, name)
 
 
 def _switch_location(spark: SparkSession, name: str, location: str) -> None:

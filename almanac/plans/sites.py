@@ -23,7 +23,7 @@ from almanac.functions.geo import EARTH_RADIUS_KM, haversine_km
 from almanac.operators import daily
 from almanac.plans.current import current_of
 from almanac.plans.load import Inputs, kept_rows
-from almanac.session import checkpoint_dir
+from almanac.session import ensure_checkpoint_dir
 from almanac.sources import catalog, tables
 from almanac.sources import schemas as S
 
@@ -67,7 +67,7 @@ def _locations(sites: DataFrame, keep: int) -> DataFrame:
 def nearest_neighbours(sites: DataFrame, k: int = 3) -> DataFrame:
     """``site_id, rank, neighbour_id, distance_km`` for the k nearest other sites."""
     spark = sites.sparkSession
-    checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     points = _locations(sites.select("site_id", "latitude", "longitude"), k + 1)
     pending = sites.select(
         F.col("site_id").alias("q_id"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")

@@ -36,6 +36,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, setting one only when none is set.
+
+    ``spark.checkpoint.dir`` (or a folder already set on the context) wins;
+    otherwise a folder under the session's warehouse directory -- shared
+    storage on a cluster -- is used.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return path
+
+
 def local_session(
     cores: int = 8,
     shuffle_partitions: int = 8,

@@ -141,3 +141,14 @@ def check_location(location: str, inputs: list[str]) -> None:
         src = os.path.normpath(path.rstrip("/"))
         if out == src or out.startswith(src + os.sep) or src.startswith(out + os.sep):
             raise ValueError(f"output location {location} overlaps input {path}")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a catalog table, as a URI."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def qualified(path: str) -> str:
+    """A local path as the ``file:`` URI the catalog reports; URIs unchanged."""
+    return path if "://" in path or path.startswith("file:") else "file:" + os.path.abspath(path)
