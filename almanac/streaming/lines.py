@@ -24,7 +24,7 @@ import glob
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators import parse
@@ -189,3 +189,71 @@ def stream_current_upsert(
     _run(query)
     return spark.table(name)
 
+
+
+def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery with a declared line count: distinct lines landed so far,
+    whether the file is complete, and when it completed.
+
+    ``landings`` holds counts of distinct lines per (file_id, received_at).
+    ``completed_at`` is the earliest landing time at which the lines landed
+    at or before it reach the declared count: a running sum over the file's
+    distinct landing times (one row per time, not per line).
+    """
+    files = deliveries.where(F.col("declared_lines") > 0).select("file_id", "declared_lines")
+    per_time = landings.groupBy("file_id", "received_at").agg(F.sum("lines").alias("lines"))
+    running = Window.partitionBy("file_id").orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0)
+    timed = per_time.join(files, "file_id").withColumn("_so_far", F.sum("lines").over(running))
+    done = timed.groupBy("file_id").agg(
+        F.sum("lines").alias("landed"),
+        F.min(F.when(F.col("_so_far") >= F.col("declared_lines"), F.col("received_at"))).alias("completed_at"),
+    )
+    out = files.join(done, "file_id", "left").withColumn("landed", F.coalesce(F.col("landed"), F.lit(0)).cast("long"))
+    return out.select(
+        "file_id",
+        "declared_lines",
+        "landed",
+        (F.col("landed") >= F.col("declared_lines")).alias("complete"),
+        "completed_at",
+    )
+
+
+def stream_file_completion(
+    spark: SparkSession, root: str, out_dir: str | None = None, copy_delay: str = COPY_DELAY
+) -> DataFrame:
+    """Detect, as lines land, when each delivered file is complete.
+
+    Each micro-batch adds its distinct lines' counts per (file, landing time)
+    to a landing log (rewritten per batch id, so a replayed batch replaces
+    itself), then publishes the files that completed in that batch.  Returns
+    the final state of every delivery with a declared line count.
+    """
+    base = out_dir or job_dir(spark, "file_completion", root)
+    landings_dir = os.path.join(base, "landings")
+    completed_dir = os.path.join(base, "completed")
+    deliveries = Inputs.read(spark, root).deliveries
+    lines = distinct_stream(stream_obs_lines(spark, root), copy_delay).select("file_id", "line_no", "received_at")
+
+    def record(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
+        counts.write.mode("overwrite").parquet(os.path.join(landings_dir, f"batch={epoch}"))
+        state = completion_from_landings(spark.read.parquet(landings_dir), deliveries)
+        before = spark.read.parquet(completed_dir).select("file_id") if os.path.exists(completed_dir) else None
+        newly = state.where("complete")
+        if before is not None:
+            newly = newly.join(before, "file_id", "left_anti")
+        newly.withColumn("batch", F.lit(epoch)).write.mode("append").parquet(completed_dir)
+
+    query = (
+        lines.writeStream.foreachBatch(record)
+        .option("checkpointLocation", os.path.join(base, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    landings = (
+        spark.read.parquet(landings_dir)
+        if os.path.exists(landings_dir)
+        else spark.createDataFrame([], "file_id bigint, received_at timestamp, lines bigint")
+    )
+    return completion_from_landings(landings.select("file_id", "received_at", "lines"), deliveries)

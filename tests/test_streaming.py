@@ -58,3 +58,8 @@ def test_restart_continues_without_loss_or_repeat(spark, small_dir, tmp_path):
         os.rename(path + ".pending", path)
     out = streaming.stream_load_lines(spark, root, out_dir=out_dir)
     assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
+
+
+def test_stream_file_completion(spark, small_dir, tmp_path):
+    out = streaming.stream_file_completion(spark, small_dir, out_dir=str(tmp_path / "c"))
+    assert_same_rows(out, small_dir, lines_sql.STREAM_FILE_COMPLETION, key=["file_id"])
