@@ -9,22 +9,18 @@ as the landed-lines load (see :mod:`almanac.operators.parse`).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions import lines as L
-from almanac.operators import parse
+from almanac.operators import conform, parse
 from almanac.operators.joins import broadcast_if_small
 from almanac.sources import tables
 
 
 def union_eras(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL by column name, keeping duplicates."""
-    if not frames:
-        raise ValueError("no era to stack")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return conform.union_eras(frames)
 
 
 def check_paths(paths: dict[str, str], layout_names: list[str], family: str | None = None) -> None:
