@@ -51,14 +51,8 @@ def _state_dir(location: str) -> str:
 
 def last_high_water_mark(spark: SparkSession, location: str) -> dt.datetime | None:
     """The mark stored by the previous successful ingest into ``location``."""
-    path = _state_dir(location)
-    if not os.path.exists(path) and "://" not in path:
-        return None
-    try:
-        row = spark.read.schema(MARK_SCHEMA).parquet(path).agg(F.max("high_water_mark")).collect()[0]
-    except Exception:
-        return None
-    return row[0]
+    marks = catalog.read_parquet_or_empty(spark, _state_dir(location), MARK_SCHEMA)
+    return marks.agg(F.max("high_water_mark")).collect()[0][0]
 
 
 def ingest_since(
@@ -119,10 +113,7 @@ def _batch_key() -> F.Column:
 
 
 def committed_batches(spark: SparkSession, location: str) -> DataFrame:
-    path = os.path.join(location, "_commits")
-    if "://" not in path and not os.path.exists(path):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    return catalog.read_parquet_or_empty(spark, os.path.join(location, "_commits"), COMMIT_SCHEMA)
 
 
 def read_committed(spark: SparkSession, location: str) -> DataFrame:

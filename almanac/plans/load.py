@@ -99,6 +99,36 @@ def kept_pressure(spark: SparkSession, root: str) -> DataFrame:
     return kept_rows(Inputs.read(spark, root), "pressure")
 
 
+def read_era(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    """Typed rows of the files that declared exactly ``layout``.
+
+    An unknown layout name raises before any line is read.  The union of
+    the eras of a family is that family's load.
+    """
+    inputs = Inputs.read(spark, root)
+    found = inputs.layouts.where(F.col("layout") == layout).select("family").limit(1).collect()
+    if not found:
+        raise KeyError(f"unknown layout {layout!r}")
+    family = found[0]["family"]
+    files = files_of(inputs, family).where(F.col("layout") == layout)
+    lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
+    return parse.bind_kept(parse.classify(parse.lines_with_layout(lines, files)), family)
+
+
+def read_temperature_era(spark: SparkSession, root: str, layout: str = "temperature_1859_1960") -> DataFrame:
+    """Typed temperature rows of one layout's files."""
+    if not layout.startswith("temperature_"):
+        raise KeyError(f"{layout!r} is not a temperature layout")
+    return read_era(spark, root, layout)
+
+
+def read_pressure_era(spark: SparkSession, root: str, layout: str = "pressure_1859_1861") -> DataFrame:
+    """Typed pressure rows of one layout's files."""
+    if not layout.startswith("pressure_"):
+        raise KeyError(f"{layout!r} is not a pressure layout")
+    return read_era(spark, root, layout)
+
+
 def fatal_lines(inputs: Inputs, family: str) -> DataFrame:
     """Lines that abort a load in fail mode: blank, short or bad-key lines."""
     fatal = [L.BLANK_LINE, L.SHORT_LINE, L.BAD_KEY]

@@ -137,3 +137,8 @@ SELECT '{S.TEMPERATURE_TABLE}' AS table_name, year, month, count(*) AS rows FROM
 UNION ALL
 SELECT '{S.PRESSURE_TABLE}', year, month, count(*) FROM pressure_rows GROUP BY year, month
 """
+
+# Typed rows of the files that declared temperature_1859_1960.
+READ_TEMPERATURE_ERA = LOAD_TEMPERATURE + " WHERE layout = 'temperature_1859_1960'"
+# Typed rows of the files that declared pressure_1859_1861.
+READ_PRESSURE_ERA = LOAD_PRESSURE + " WHERE layout = 'pressure_1859_1861'"

@@ -152,3 +152,18 @@ def table_location(spark: SparkSession, name: str) -> str:
 def qualified(path: str) -> str:
     """A local path as the ``file:`` URI the catalog reports; URIs unchanged."""
     return path if "://" in path or path.startswith("file:") else "file:" + os.path.abspath(path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType):
+    """Parquet at ``path`` (any Hadoop URI) with ``schema``; empty when the path
+    does not exist yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

@@ -26,6 +26,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.operators import parse
 from almanac.operators.joins import broadcast_if_small
@@ -191,6 +192,25 @@ def stream_current_upsert(
 
 
 
+LANDINGS = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
+COMPLETED = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("declared_lines", T.LongType()),
+        T.StructField("landed", T.LongType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("completed_at", T.TimestampType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
 def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery with a declared line count: distinct lines landed so far,
     whether the file is complete, and when it completed.
@@ -237,12 +257,10 @@ def stream_file_completion(
     def record(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
         counts.write.mode("overwrite").parquet(os.path.join(landings_dir, f"batch={epoch}"))
-        state = completion_from_landings(spark.read.parquet(landings_dir), deliveries)
-        before = spark.read.parquet(completed_dir).select("file_id") if os.path.exists(completed_dir) else None
-        newly = state.where("complete")
-        if before is not None:
-            newly = newly.join(before, "file_id", "left_anti")
-        newly.withColumn("batch", F.lit(epoch)).write.mode("append").parquet(completed_dir)
+        state = completion_from_landings(spark.read.schema(LANDINGS).parquet(landings_dir), deliveries)
+        before = catalog.read_parquet_or_empty(spark, completed_dir, COMPLETED).select("file_id")
+        newly = state.where("complete").join(before, "file_id", "left_anti")
+        newly.withColumn("batch", F.lit(epoch).cast("long")).write.mode("append").parquet(completed_dir)
 
     query = (
         lines.writeStream.foreachBatch(record)
@@ -251,9 +269,5 @@ def stream_file_completion(
         .start()
     )
     _run(query)
-    landings = (
-        spark.read.parquet(landings_dir)
-        if os.path.exists(landings_dir)
-        else spark.createDataFrame([], "file_id bigint, received_at timestamp, lines bigint")
-    )
+    landings = catalog.read_parquet_or_empty(spark, landings_dir, LANDINGS)
     return completion_from_landings(landings.select("file_id", "received_at", "lines"), deliveries)

@@ -105,3 +105,21 @@ def test_reject_counts_add_up(spark, small_dir):
         .collect()
     }
     assert got == expected
+
+
+def test_era_readers(spark, small_dir):
+    assert_same_rows(load.read_temperature_era(spark, small_dir), small_dir, load_sql.READ_TEMPERATURE_ERA, key=["file_id", "line_no"])
+    assert_same_rows(load.read_pressure_era(spark, small_dir), small_dir, load_sql.READ_PRESSURE_ERA, key=["file_id", "line_no"])
+    with pytest.raises(KeyError):
+        load.read_era(spark, small_dir, "temperature_1500_1600")
+
+
+def test_union_of_eras_is_the_load(spark, small_dir):
+    inputs = load.Inputs.read(spark, small_dir)
+    eras = [r["layout"] for r in inputs.layouts.where("family = 'temperature'").collect()]
+    union = None
+    for name in eras:
+        part = load.read_era(spark, small_dir, name)
+        union = part if union is None else union.unionByName(part)
+    full = load.kept_rows(inputs, "temperature")
+    assert union.exceptAll(full).count() == 0 and full.exceptAll(union).count() == 0
