@@ -250,3 +250,21 @@ def _upsert(family: str) -> str:
 
 UPSERT_TEMPERATURE_REVISIONS = _upsert("temperature")
 UPSERT_PRESSURE_REVISIONS = _upsert("pressure")
+
+TEMPERATURE_PRESSURE_CORRELATION = _TP + f"""
+, pressure_days AS (
+    SELECT site_id, weather_station_type, obs_date,
+           (coalesce({_HPA.format(x="air_pressure_morning")}, 0) + coalesce({_HPA.format(x="air_pressure_noon")}, 0)
+            + coalesce({_HPA.format(x="air_pressure_evening")}, 0))
+           / nullif((CASE WHEN {_HPA.format(x="air_pressure_morning")} IS NOT NULL THEN 1 ELSE 0 END
+                   + CASE WHEN {_HPA.format(x="air_pressure_noon")} IS NOT NULL THEN 1 ELSE 0 END
+                   + CASE WHEN {_HPA.format(x="air_pressure_evening")} IS NOT NULL THEN 1 ELSE 0 END), 0) AS pressure
+    FROM current_pressure
+)
+SELECT t.site_id, t.month, count(*) AS pairs, corr(t.daily_mean, p.pressure) AS r
+FROM current_temperature t JOIN pressure_days p
+  ON t.site_id = p.site_id AND t.obs_date = p.obs_date
+ AND t.weather_station_type IS NOT DISTINCT FROM p.weather_station_type
+WHERE t.daily_mean IS NOT NULL AND p.pressure IS NOT NULL
+GROUP BY t.site_id, t.month HAVING count(*) >= 30
+"""

@@ -35,6 +35,7 @@ CASES = [
     (climate.fill_short_gaps, climate_sql.FILL_SHORT_GAPS, ["site_id", "weather_station_type", "obs_date"]),
     (climate.site_yearly_completeness, climate_sql.SITE_YEARLY_COMPLETENESS, None),
     (climate.pressure_drop_days, climate_sql.PRESSURE_DROP_DAYS, ["site_id", "weather_station_type", "obs_date"]),
+    (climate.temperature_pressure_correlation, climate_sql.TEMPERATURE_PRESSURE_CORRELATION, ["site_id", "month"]),
 ]
 
 
