@@ -78,6 +78,9 @@ def local_session(
     builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m").config(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k"
     )
+    # A local file system lists a few thousand partition folders faster on
+    # the driver than through a Spark job with one task per folder.
+    builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.sparkContext.getCheckpointDir():
