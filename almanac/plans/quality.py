@@ -323,3 +323,35 @@ def implausible_values(spark: SparkSession, root: str) -> DataFrame:
         cond = (F.col("unit") == unit) & ((F.col("value") < lo) | (F.col("value") > hi))
         bounds = cond if bounds is None else bounds | cond
     return long.where(bounds).select("file_id", "line_no", "site_id", "measure", "value", "unit")
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that a later delivery of the same day changed.
+
+    Kept temperature rows are ordered per natural key (site, date, station
+    type) by delivery time, file and line; each row is compared with the
+    previous one, measure by measure (NULL versus a number is a change, two
+    NULLs are not).  A window partition holds the deliveries of one day, so
+    its size is the number of revisions of that day.
+    """
+    rows = kept_rows(Inputs.read(spark, root), "temperature", keep=["delivered_at"])
+    order = Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at", "file_id", "line_no")
+    measures = S.TEMPERATURE_MEASURES
+    lagged = rows.select(
+        *NATURAL_KEY,
+        "file_id",
+        "line_no",
+        F.row_number().over(order).alias("_n"),
+        *[F.col(m).alias(f"new_{i}") for i, m in enumerate(measures)],
+        *[F.lag(m).over(order).alias(f"old_{i}") for i, m in enumerate(measures)],
+    ).where(F.col("_n") > 1)
+    cells = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.col(f"old_{i}").alias("old_value"), F.col(f"new_{i}").alias("new_value"))
+            for i, m in enumerate(measures)
+        ]
+    )
+    changes = lagged.select(*NATURAL_KEY, "file_id", "line_no", F.inline(cells))
+    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "site_id", "year", "month", "day", S.STATION, "file_id", "line_no", "measure", "old_value", "new_value"
+    )

@@ -202,3 +202,22 @@ WHERE (unit = 'deg C' AND (value < -60 OR value > 50))
    OR (unit = 'Swedish inches (29.69 mm)' AND (value < 22 OR value > 28))
 """
 
+
+
+def _revision_parts() -> str:
+    parts = []
+    for m in S.TEMPERATURE_MEASURES:
+        parts.append(
+            f"SELECT site_id, year, month, day, weather_station_type, file_id, line_no, '{m}' AS measure, "
+            f'lag("{m}") OVER w AS old_value, "{m}" AS new_value, row_number() OVER w AS n FROM temperature_rows '
+            "WINDOW w AS (PARTITION BY site_id, year, month, day, weather_station_type "
+            "ORDER BY delivered_at, file_id, line_no)"
+        )
+    return " UNION ALL ".join(parts)
+
+
+REVISION_CHANGES = f"""
+WITH {CLASSIFIED_LINES_CTE}, {family_rows_cte('temperature')}
+SELECT site_id, year, month, day, weather_station_type, file_id, line_no, measure, old_value, new_value
+FROM ({_revision_parts()}) WHERE n > 1 AND old_value IS DISTINCT FROM new_value
+"""

@@ -2,8 +2,8 @@
 
 Every schema is spelled out here once; readers never infer types.  The
 published tables keep the column names and order of the historical weather
-tables (note the ``deg_C`` / ``deg_c`` spelling difference, which is part of
-the table contract), with the line identity (``file_id``, ``line_no``,
+tables (note the ``deg_C`` / ``deg_c`` spelling difference, which readers of
+those tables depend on), with the line identity (``file_id``, ``line_no``,
 ``site_id``) in front and the partition columns ``year`` and ``month`` last.
 """
 

@@ -22,6 +22,7 @@ CASES = [
     (quality.observations_long, quality_sql.OBSERVATIONS_LONG, ["file_id", "line_no", "measure"]),
     (quality.pressure_readings_hpa, quality_sql.PRESSURE_READINGS_HPA, ["file_id", "line_no", "kind", "time_of_day"]),
     (quality.implausible_values, quality_sql.IMPLAUSIBLE_VALUES, ["file_id", "line_no", "measure"]),
+    (quality.revision_changes, quality_sql.REVISION_CHANGES, ["file_id", "line_no", "measure"]),
     (sites.nearest_sites, sites_sql.NEAREST_SITES, ["site_id", "rank"]),
     (sites.neighbour_consistency_check, sites_sql.NEIGHBOUR_CONSISTENCY_CHECK, ["site_id", "obs_date"]),
     (sites.site_catalog, sites_sql.SITE_CATALOG, ["site_id"]),
