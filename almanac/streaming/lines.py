@@ -211,24 +211,59 @@ COMPLETED = T.StructType(
 )
 
 
+# Bucket widths in microseconds, coarse to fine: hour, minute, second, ms, us.
+TIME_LEVELS = (3_600_000_000, 60_000_000, 1_000_000, 1_000, 1)
+
+
+def kth_landing_time(landings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per file, the earliest time by which ``k`` lines had landed.
+
+    ``landings`` holds ``file_id, received_at, lines`` (counts of distinct
+    lines per landing time); ``targets`` holds ``file_id, k``.  The time is
+    found level by level: the landings are bucketed by hour and a running
+    sum over a file's hours finds the hour in which the count reaches ``k``;
+    only that hour is then bucketed by minute, and so on down to the
+    microsecond.  Each window therefore spans at most the hours of the
+    delivery period, or 1,000 buckets, however many lines one file has.
+    Files whose landings never reach ``k`` get no row.
+    """
+    data = landings.select("file_id", F.unix_micros("received_at").alias("us"), "lines")
+    state = targets.select("file_id", F.col("k").cast("long").alias("k"), F.lit(None).cast("long").alias("lo"))
+    parent = None
+    for unit in TIME_LEVELS:
+        scoped = data.join(broadcast_if_small(state), "file_id")
+        if parent is not None:
+            scoped = scoped.where((F.col("us") >= F.col("lo")) & (F.col("us") < F.col("lo") + F.lit(parent)))
+        per = scoped.groupBy("file_id", "k", F.floor(F.col("us") / F.lit(unit)).alias("bucket")).agg(
+            F.sum("lines").alias("n")
+        )
+        running = Window.partitionBy("file_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+        per = per.withColumn("_total", F.sum("n").over(running))
+        first = per.where(F.col("_total") >= F.col("k")).groupBy("file_id", "k").agg(
+            F.min(F.struct("bucket", (F.col("_total") - F.col("n")).alias("before"))).alias("hit")
+        )
+        state = first.select(
+            "file_id",
+            (F.col("k") - F.col("hit.before")).alias("k"),
+            (F.col("hit.bucket") * F.lit(unit)).alias("lo"),
+        )
+        parent = unit
+    return state.select("file_id", F.timestamp_micros("lo").alias("completed_at"))
+
+
 def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery with a declared line count: distinct lines landed so far,
     whether the file is complete, and when it completed.
 
-    ``landings`` holds counts of distinct lines per (file_id, received_at).
+    ``landings`` holds counts of distinct lines per (file_id, received_at);
     ``completed_at`` is the earliest landing time at which the lines landed
-    at or before it reach the declared count: a running sum over the file's
-    distinct landing times (one row per time, not per line).
+    at or before it reach the declared count (see :func:`kth_landing_time`).
     """
     files = deliveries.where(F.col("declared_lines") > 0).select("file_id", "declared_lines")
-    per_time = landings.groupBy("file_id", "received_at").agg(F.sum("lines").alias("lines"))
-    running = Window.partitionBy("file_id").orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0)
-    timed = per_time.join(files, "file_id").withColumn("_so_far", F.sum("lines").over(running))
-    done = timed.groupBy("file_id").agg(
-        F.sum("lines").alias("landed"),
-        F.min(F.when(F.col("_so_far") >= F.col("declared_lines"), F.col("received_at"))).alias("completed_at"),
-    )
-    out = files.join(done, "file_id", "left").withColumn("landed", F.coalesce(F.col("landed"), F.lit(0)).cast("long"))
+    landed = landings.groupBy("file_id").agg(F.sum("lines").alias("landed"))
+    done = kth_landing_time(landings, files.select("file_id", F.col("declared_lines").alias("k")))
+    out = files.join(landed, "file_id", "left").join(done, "file_id", "left")
+    out = out.withColumn("landed", F.coalesce(F.col("landed"), F.lit(0)).cast("long"))
     return out.select(
         "file_id",
         "declared_lines",
@@ -257,7 +292,9 @@ def stream_file_completion(
     def record(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
         counts.write.mode("overwrite").parquet(os.path.join(landings_dir, f"batch={epoch}"))
-        state = completion_from_landings(spark.read.schema(LANDINGS).parquet(landings_dir), deliveries)
+        touched = spark.read.parquet(os.path.join(landings_dir, f"batch={epoch}")).select("file_id").distinct()
+        landings = spark.read.schema(LANDINGS).parquet(landings_dir).join(touched, "file_id", "left_semi")
+        state = completion_from_landings(landings, deliveries.join(touched, "file_id", "left_semi"))
         before = catalog.read_parquet_or_empty(spark, completed_dir, COMPLETED).select("file_id")
         newly = state.where("complete").join(before, "file_id", "left_anti")
         newly.withColumn("batch", F.lit(epoch).cast("long")).write.mode("append").parquet(completed_dir)
