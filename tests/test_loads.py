@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from almanac.plans import load, load_sql
+from almanac.operators import audit
+from almanac.plans import load, load_sql, text_load
 from almanac.sources import schemas as S
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -123,3 +124,84 @@ def test_union_of_eras_is_the_load(spark, small_dir):
         union = part if union is None else union.unionByName(part)
     full = load.kept_rows(inputs, "temperature")
     assert union.exceptAll(full).count() == 0 and full.exceptAll(union).count() == 0
+
+
+def _write_archive(root, small_dir, lines):
+    """A small archive: the real deliveries and layouts, and made-up landed lines."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import shutil
+    import datetime as dt
+
+    os.makedirs(root, exist_ok=True)
+    for name in ("deliveries", "layouts"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    when = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    table = pa.table(
+        {
+            "file_id": pa.array([f for f, _, _ in lines], pa.int64()),
+            "site_id": pa.array([s for _, s, _ in lines], pa.int64()),
+            "line_no": pa.array(list(range(1, len(lines) + 1)), pa.int32()),
+            "value": pa.array([v for _, _, v in lines], pa.string()),
+            "received_at": pa.array([when] * len(lines), pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, os.path.join(root, "obs_lines.parquet"))
+
+
+def _files_of_family(small_dir, family, width=None):
+    narrow = f" AND l.width = {width}" if width else ""
+    _, rows = duckdb_rows(
+        small_dir,
+        "SELECT d.file_id, d.site_id FROM deliveries d JOIN layouts l ON d.layout = l.layout "
+        f"WHERE l.family = '{family}'{narrow} ORDER BY 1 LIMIT 2",
+    )
+    return rows
+
+
+def test_every_line_rejected_gives_empty_table_and_counts(spark, small_dir, tmp_path):
+    root = str(tmp_path / "archive")
+    # made-up landed lines, all blank or short
+    lines = [(f, s, v) for f, s in _files_of_family(small_dir, "temperature") for v in ("", "   ", "1790 3 4")]
+    _write_archive(root, small_dir, lines)
+    report = load.load_family(spark, root, "temperature", str(tmp_path / "t")).collect()[0]
+    assert (report["rows_read"], report["rows_rejected"], report["rows_kept"], report["rows_written"]) == (6, 6, 0, 0)
+    assert report["ok"]
+    table = spark.table(S.TEMPERATURE_TABLE)
+    assert table.count() == 0 and table.columns == S.table_columns("temperature")
+
+
+def test_load_all_tries_both_then_raises(spark, small_dir, tmp_path):
+    root = str(tmp_path / "archive")
+    lines = [(f, s, "1900 3 4 751.1 752.2 753.3") for f, s in _files_of_family(small_dir, "pressure", width=6)]
+    _write_archive(root, small_dir, lines)
+    # the temperature location overlaps the input folder, so that load fails before writing
+    with pytest.raises(ValueError):
+        load.load_all(spark, root, os.path.join(root, "inside"), str(tmp_path / "p"))
+    assert spark.table(S.PRESSURE_TABLE).count() == len(lines)
+    report = load.load_all(spark, root, os.path.join(root, "inside"), str(tmp_path / "p"), raise_on_failure=False)
+    oks = {r["table_name"]: r["ok"] for r in report.collect()}
+    assert oks == {S.TEMPERATURE_TABLE: False, S.PRESSURE_TABLE: True}
+
+
+def test_reconcile_flags_a_table_that_lost_rows(spark, small_dir, tmp_path):
+    load.load_all(spark, small_dir, str(tmp_path / "t"), str(tmp_path / "p"))
+    assert all(r["ok"] for r in load.reconcile_load_counts(spark, small_dir).collect())
+    first = spark.table(S.PRESSURE_TABLE).select("year", "month").orderBy("year", "month").first()
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {S.PRESSURE_TABLE} PARTITION (year={first['year']}, month={first['month']}) SELECT "
+        + ", ".join("NULL" for _ in range(len(S.table_columns("pressure")) - 2))
+        + " WHERE false"
+    )
+    spark.catalog.refreshTable(S.PRESSURE_TABLE)
+    with pytest.raises(audit.IntegrityError):
+        load.reconcile_load_counts(spark, small_dir)
+    report = load.reconcile_load_counts(spark, small_dir, raise_on_mismatch=False).collect()
+    assert not {r["table_name"]: r["ok"] for r in report}[S.PRESSURE_TABLE]
+
+
+def test_text_sources_need_known_layouts_and_paths():
+    with pytest.raises(KeyError):
+        text_load.check_paths({"temperature_1500_1600": "/x"}, ["temperature_1756_1858"])
+    with pytest.raises(ValueError):
+        text_load.check_paths({"temperature_1756_1858": ""}, ["temperature_1756_1858"])
