@@ -441,3 +441,50 @@ def sample_current_days(spark: SparkSession, root: str, fraction: float = 0.01,
     """Independent ``fraction`` sample (Bernoulli) of current temperature rows."""
     cur = current_of(Inputs.read(spark, root), "temperature")
     return cur.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_pressure_hpa(cur: DataFrame) -> DataFrame:
+    """Per dated current pressure row: mean of its air pressure readings in hPa."""
+    unit = F.col("air_pressure_unit")
+    hpa = [units.to_hpa(F.col(c), unit) for c in S.PRESSURE_MEASURES[:3]]
+    present = sum((F.when(h.isNotNull(), 1).otherwise(0) for h in hpa), F.lit(0))
+    total = sum((F.coalesce(h, F.lit(0.0)) for h in hpa), F.lit(0.0))
+    return cur.select(*SERIES, "obs_date", "month", F.when(present > 0, total / present).alias("pressure_hpa")).where(
+        F.col("pressure_hpa").isNotNull()
+    )
+
+
+def pressure_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean air pressure (hPa) minus the site's normal for the calendar month.
+
+    The normal is the mean daily pressure of the site and calendar month over
+    all years and station types; it has at most twelve rows per site.
+    """
+    days = daily_pressure_hpa(_current_pressure(spark, root))
+    normals = days.groupBy("site_id", "month").agg(mean(F.col("pressure_hpa")).alias("normal_hpa"))
+    return days.join(normals, ["site_id", "month"]).select(
+        *SERIES,
+        "obs_date",
+        "pressure_hpa",
+        "normal_hpa",
+        (F.col("pressure_hpa") - F.col("normal_hpa")).alias("anomaly_hpa"),
+    )
+
+
+def station_pair_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Automatic minus manual readings per site and calendar month over all
+    paired days, as a correction table between the two station types."""
+    cur = _current_temperature(spark, root)
+    cols = ["site_id", "obs_date", "month"]
+    vals = [NOON, DAY_MAX, DAY_MIN]
+    man = cur.where(F.col(S.STATION) == "manual").select(*cols, *[F.col(v).alias(f"m_{i}") for i, v in enumerate(vals)])
+    aut = cur.where(F.col(S.STATION) == "automatic").select(
+        *cols, *[F.col(v).alias(f"a_{i}") for i, v in enumerate(vals)]
+    )
+    diff = [F.col(f"a_{i}") - F.col(f"m_{i}") for i in range(3)]
+    return man.join(aut, cols).groupBy("site_id", "month").agg(
+        F.count(F.lit(1)).alias("paired_days"),
+        mean(diff[0]).alias("noon_bias"),
+        mean(diff[1]).alias("max_bias"),
+        mean(diff[2]).alias("min_bias"),
+    )

@@ -268,3 +268,34 @@ FROM current_temperature t JOIN pressure_days p
 WHERE t.daily_mean IS NOT NULL AND p.pressure IS NOT NULL
 GROUP BY t.site_id, t.month HAVING count(*) >= 30
 """
+
+_PRESSURE_DAYS = f"""
+, pressure_days AS (
+    SELECT site_id, weather_station_type, obs_date, month,
+           (coalesce({_HPA.format(x="air_pressure_morning")}, 0) + coalesce({_HPA.format(x="air_pressure_noon")}, 0)
+            + coalesce({_HPA.format(x="air_pressure_evening")}, 0))
+           / nullif((CASE WHEN {_HPA.format(x="air_pressure_morning")} IS NOT NULL THEN 1 ELSE 0 END
+                   + CASE WHEN {_HPA.format(x="air_pressure_noon")} IS NOT NULL THEN 1 ELSE 0 END
+                   + CASE WHEN {_HPA.format(x="air_pressure_evening")} IS NOT NULL THEN 1 ELSE 0 END), 0) AS pressure_hpa
+    FROM current_pressure
+)
+"""
+
+PRESSURE_ANOMALIES = _P + _PRESSURE_DAYS + f"""
+, normals AS (SELECT site_id, month, {mean("pressure_hpa")} AS normal_hpa FROM pressure_days
+              WHERE pressure_hpa IS NOT NULL GROUP BY site_id, month)
+SELECT d.site_id, d.weather_station_type, d.obs_date, d.pressure_hpa, n.normal_hpa, d.pressure_hpa - n.normal_hpa AS anomaly_hpa
+FROM pressure_days d JOIN normals n ON d.site_id = n.site_id AND d.month = n.month
+WHERE d.pressure_hpa IS NOT NULL
+"""
+
+STATION_PAIR_BIAS = _T + f"""
+SELECT m.site_id, m.month, count(*) AS paired_days,
+       {mean(f"a.{N} - m.{N}")} AS noon_bias,
+       {mean(f"a.{MAX} - m.{MAX}")} AS max_bias,
+       {mean(f"a.{MIN} - m.{MIN}")} AS min_bias
+FROM current_temperature m JOIN current_temperature a
+  ON m.site_id = a.site_id AND m.obs_date = a.obs_date AND m.month = a.month
+WHERE m.weather_station_type = 'manual' AND a.weather_station_type = 'automatic'
+GROUP BY m.site_id, m.month
+"""

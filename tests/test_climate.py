@@ -36,6 +36,8 @@ CASES = [
     (climate.site_yearly_completeness, climate_sql.SITE_YEARLY_COMPLETENESS, None),
     (climate.pressure_drop_days, climate_sql.PRESSURE_DROP_DAYS, ["site_id", "weather_station_type", "obs_date"]),
     (climate.temperature_pressure_correlation, climate_sql.TEMPERATURE_PRESSURE_CORRELATION, ["site_id", "month"]),
+    (climate.pressure_anomalies, climate_sql.PRESSURE_ANOMALIES, ["site_id", "weather_station_type", "obs_date"]),
+    (climate.station_pair_bias, climate_sql.STATION_PAIR_BIAS, ["site_id", "month"]),
 ]
 
 
