@@ -38,9 +38,17 @@ MARK_SCHEMA = T.StructType(
 )
 
 
-def _kept_of_files(inputs: Inputs, files: DataFrame) -> DataFrame:
-    """Kept typed rows of the given files (a subset of :func:`files_of`)."""
-    lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
+def _kept_of_files(inputs: Inputs, files: DataFrame, landed_from: dt.datetime | None = None) -> DataFrame:
+    """Kept typed rows of the given files (a subset of :func:`files_of`).
+
+    Lines land at or after their file's delivery, so when every chosen file
+    was delivered at or after ``landed_from`` older lines are skipped at the
+    scan (a pushed-down filter that Parquet statistics can use).
+    """
+    lines = inputs.obs_lines
+    if landed_from is not None:
+        lines = lines.where(F.col("received_at") >= F.lit(landed_from))
+    lines = lines.select("file_id", "line_no", "site_id", "value")
     return parse.bind_kept(parse.classify(parse.lines_with_layout(lines, files)), FAMILY)
 
 
@@ -73,11 +81,11 @@ def ingest_since(
     files = files_of(inputs, FAMILY)
     if since is not None:
         files = files.where(F.col("delivered_at") > F.lit(since))
-    rows = _kept_of_files(inputs, files)
+    rows = _kept_of_files(inputs, files, landed_from=since)
     catalog.create_external_table(spark, name, S.table_schema(FAMILY), location)
     present = catalog.read_table(spark, name).select("file_id").distinct()
     fresh_files = files.join(present, "file_id", "left_anti")
-    new_rows = _kept_of_files(inputs, fresh_files).select(*catalog.read_table(spark, name).columns)
+    new_rows = _kept_of_files(inputs, fresh_files, landed_from=since).select(*catalog.read_table(spark, name).columns)
     new_rows.write.insertInto(name)
     spark.catalog.refreshTable(name)
     mark = files.agg(F.max("delivered_at")).collect()[0][0]
@@ -152,7 +160,9 @@ def resumable_load(
         if max_batches is not None and ran >= max_batches:
             break
         chosen = files.where(F.col("batch") == batch)
-        rows = _kept_of_files(inputs, chosen)
+        # a lower bound with a margin, whatever the session's time zone
+        month_start = dt.datetime.strptime(batch, "%Y-%m") - dt.timedelta(days=2)
+        rows = _kept_of_files(inputs, chosen, landed_from=month_start)
         data_path = os.path.join(location, "data", f"batch={batch}", f"attempt={uuid.uuid4().hex}")
         catalog.partitioned(rows).write.partitionBy(*S.PARTITION_BY).parquet(data_path)
         n_files = chosen.count()
