@@ -109,7 +109,7 @@ def forecast_next_day_noon(spark: SparkSession, root: str, split_year: int = 200
 def _neighbour_noon(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
     """Per site and date: mean noon of the site's three nearest sites (over
     their station types), and how many of them reported."""
-    near = nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id")
+    near = broadcast_if_small(nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id"))
     theirs = days.groupBy(F.col("site_id").alias("neighbour_id"), "obs_date").agg(F.avg("noon").alias("_their"))
     return (
         near.join(theirs, "neighbour_id")
@@ -170,7 +170,7 @@ def homogenize_series(spark: SparkSession, root: str, min_years: int = 3) -> Dat
     site_days = days.groupBy("site_id", "obs_date", "year").agg(
         F.avg("daily_mean").alias("site_mean"), F.max("layout").alias("layout")
     )
-    near = nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id")
+    near = broadcast_if_small(nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id"))
     theirs = site_days.select(F.col("site_id").alias("neighbour_id"), "obs_date", F.col("site_mean").alias("_their"))
     diffs = (
         site_days.join(near, "site_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.geo import EARTH_RADIUS_KM, haversine_km
 from almanac.operators import daily
+from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_of
 from almanac.plans.load import Inputs, kept_rows
 from almanac.session import ensure_checkpoint_dir
@@ -132,7 +133,7 @@ def neighbour_consistency_check(spark: SparkSession, root: str, limit: float = 8
     by date as well as site and no task holds a whole site's history.
     """
     means = site_day_means(spark, root)
-    near = nearest_sites(spark, root).select("site_id", "neighbour_id")
+    near = broadcast_if_small(nearest_sites(spark, root).select("site_id", "neighbour_id"))
     theirs = means.select(F.col("site_id").alias("neighbour_id"), "obs_date", F.col("site_mean").alias("_their"))
     joined = means.join(near, "site_id").join(theirs, ["neighbour_id", "obs_date"])
     agg = joined.groupBy("site_id", "obs_date", "site_mean").agg(
