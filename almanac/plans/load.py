@@ -143,6 +143,17 @@ def refused_files(inputs: Inputs) -> DataFrame:
     return files_of(inputs).where(F.col("family").isNull()).select("file_id", "site_id", "layout", "path")
 
 
+REFUSED_TABLE = f"{S.DATABASE}.refused_files"
+
+
+def list_refused_files(spark: SparkSession, inputs: Inputs, location: str | None = None) -> int:
+    """Write the refused files as a table beside the loaded ones; returns how many."""
+    location = location or catalog.default_location(spark, REFUSED_TABLE)
+    catalog.create_database(spark)
+    refused_files(inputs).write.format("parquet").mode("overwrite").option("path", location).saveAsTable(REFUSED_TABLE)
+    return catalog.read_table(spark, REFUSED_TABLE).count()
+
+
 def load_family(
     spark: SparkSession,
     root: str,
@@ -173,10 +184,9 @@ def load_family(
         if not fatal.isEmpty():
             raise MalformedLinesError(f"{name}: malformed lines found; nothing was written", fatal)
 
-    refused = refused_files(inputs)
-    n_refused = refused.count()
+    n_refused = list_refused_files(spark, inputs)
     if n_refused:
-        log.warning("%s: %d files with a NULL or unknown layout were refused", name, n_refused)
+        log.warning("%s: %d files with a NULL or unknown layout were refused (see %s)", name, n_refused, REFUSED_TABLE)
 
     catalog.create_external_table(spark, name, S.table_schema(family, typed), location)
     observation = Observation(f"load_{family}")
