@@ -207,10 +207,11 @@ def test_text_sources_need_known_layouts_and_paths():
         text_load.check_paths({"temperature_1756_1858": ""}, ["temperature_1756_1858"])
 
 
-def test_refused_files_are_listed(spark, small_dir, tmp_path):
-    load.load_family(spark, small_dir, "temperature", str(tmp_path / "t"))
+def test_refused_files_are_listed(spark, tmp_path):
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    load.list_refused_files(spark, load.Inputs.read(spark, mid_dir), str(tmp_path / "refused"))
     listed = spark.table(load.REFUSED_TABLE)
     _, expected = duckdb_rows(
-        small_dir, "SELECT count(*) FROM deliveries d LEFT JOIN layouts l ON d.layout = l.layout WHERE l.layout IS NULL"
+        mid_dir, "SELECT count(*) FROM deliveries d LEFT JOIN layouts l ON d.layout = l.layout WHERE l.layout IS NULL"
     )
     assert listed.count() == expected[0][0] > 0
