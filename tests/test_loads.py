@@ -208,7 +208,7 @@ def test_text_sources_need_known_layouts_and_paths():
 
 
 def test_refused_files_are_listed(spark, tmp_path):
-    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # the smallest size with a misspelt layout
     load.list_refused_files(spark, load.Inputs.read(spark, mid_dir), str(tmp_path / "refused"))
     listed = spark.table(load.REFUSED_TABLE)
     _, expected = duckdb_rows(
