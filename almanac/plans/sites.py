@@ -60,9 +60,23 @@ def _covered_km(size: float) -> Column:
 
 
 def _locations(sites: DataFrame, keep: int) -> DataFrame:
-    """At most ``keep`` smallest site ids per exact location."""
-    w = Window.partitionBy("latitude", "longitude").orderBy("site_id")
-    return sites.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+    """At most ``keep`` smallest site ids per exact location.
+
+    ``keep`` rounds each take the smallest remaining id per location with a
+    partially aggregated ``min`` and remove it with an anti join, so a
+    location shared by very many sites is never gathered into one task.
+    """
+    loc = ["latitude", "longitude"]
+    remaining = sites.select("site_id", *loc)
+    picked: list[DataFrame] = []
+    for _ in range(keep):
+        smallest = remaining.groupBy(*loc).agg(F.min("site_id").alias("site_id"))
+        picked.append(smallest)
+        remaining = remaining.join(smallest.select("site_id"), "site_id", "left_anti")
+    out = picked[0]
+    for frame in picked[1:]:
+        out = out.unionByName(frame)
+    return out.select("site_id", *loc)
 
 
 def nearest_neighbours(sites: DataFrame, k: int = 3) -> DataFrame:
