@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from almanac.functions import calendar, units
 from almanac.functions import lines as L
 from almanac.operators import daily, parse
+from almanac.operators.ordered import with_previous
 from almanac.plans.load import Inputs, classified_lines, files_of, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
@@ -331,27 +332,20 @@ def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     Kept temperature rows are ordered per natural key (site, date, station
     type) by delivery time, file and line; each row is compared with the
     previous one, measure by measure (NULL versus a number is a change, two
-    NULLs are not).  A window partition holds the deliveries of one day, so
-    its size is the number of revisions of that day.
+    NULLs are not).  The previous row is found with range partitioning
+    (:func:`almanac.operators.ordered.with_previous`), so a day delivered
+    very many times is spread over several tasks.
     """
     rows = kept_rows(Inputs.read(spark, root), "temperature", keep=["delivered_at"])
-    order = Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at", "file_id", "line_no")
     measures = S.TEMPERATURE_MEASURES
-    lagged = rows.select(
-        *NATURAL_KEY,
-        "file_id",
-        "line_no",
-        F.row_number().over(order).alias("_n"),
-        *[F.col(m).alias(f"new_{i}") for i, m in enumerate(measures)],
-        *[F.lag(m).over(order).alias(f"old_{i}") for i, m in enumerate(measures)],
-    ).where(F.col("_n") > 1)
+    paired = with_previous(rows, NATURAL_KEY, ["delivered_at", "file_id", "line_no"], measures).where("has_prev")
     cells = F.array(
         *[
-            F.struct(F.lit(m).alias("measure"), F.col(f"old_{i}").alias("old_value"), F.col(f"new_{i}").alias("new_value"))
-            for i, m in enumerate(measures)
+            F.struct(F.lit(m).alias("measure"), F.col(f"prev_{m}").alias("old_value"), F.col(m).alias("new_value"))
+            for m in measures
         ]
     )
-    changes = lagged.select(*NATURAL_KEY, "file_id", "line_no", F.inline(cells))
+    changes = paired.select(*NATURAL_KEY, "file_id", "line_no", F.inline(cells))
     return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
         "site_id", "year", "month", "day", S.STATION, "file_id", "line_no", "measure", "old_value", "new_value"
     )
