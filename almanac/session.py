@@ -24,18 +24,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Raises when it is unset: state and lineage cuts must live on storage every
-    executor can reach, never on a machine-local folder.
-    """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one only when none is set.
 
