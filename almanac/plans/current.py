@@ -35,14 +35,41 @@ def current_of(inputs: Inputs, family: str) -> DataFrame:
     return revisions.current_rows(kept_with_delivery(inputs, family), family)
 
 
+SOURCE_PROPERTY = "almanac.source"
+
+
+def _source_of(spark: SparkSession, name: str) -> str | None:
+    if not catalog.table_exists(spark, name):
+        return None
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return props.get(SOURCE_PROPERTY)
+
+
+def upsert_revisions(spark: SparkSession, root: str, family: str, name: str | None = None) -> DataFrame:
+    """Merge the kept rows of ``root`` into the family's published current table.
+
+    New keys are inserted and older rows replaced by later deliveries; a
+    rerun changes nothing.  A current table built from another input folder
+    is replaced instead of merged.  Returns the table after the merge.
+    """
+    name = name or CURRENT_TABLES[family]
+    source = os.path.abspath(root)
+    updates = kept_with_delivery(Inputs.read(spark, root), family)
+    out = merge_into_table(spark, updates, family, name, fresh=_source_of(spark, name) != source)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+    return out
+
+
 def upsert_temperature_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """One current temperature row per site, day and station type."""
-    return current_of(Inputs.read(spark, root), "temperature")
+    """One current temperature row per site, day and station type, merged into
+    ``weather_analysis_db.current_temperature``."""
+    return upsert_revisions(spark, root, "temperature")
 
 
 def upsert_pressure_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """One current pressure row per site, day and station type."""
-    return current_of(Inputs.read(spark, root), "pressure")
+    """One current pressure row per site, day and station type, merged into
+    ``weather_analysis_db.current_pressure``."""
+    return upsert_revisions(spark, root, "pressure")
 
 
 def merge_into_table(

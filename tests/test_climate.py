@@ -84,3 +84,23 @@ def test_sample_is_subset_within_bounds(spark, small_dir):
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.0099) + 1
     assert sample.exceptAll(cur).count() == 0
     assert sample.distinct().count() == k
+
+
+def test_upsert_merge_is_idempotent(spark, small_dir):
+    first = sorted((tuple(r) for r in current.upsert_temperature_revisions(spark, small_dir).collect()), key=repr)
+    second = sorted((tuple(r) for r in current.upsert_temperature_revisions(spark, small_dir).collect()), key=repr)
+    assert first == second
+
+
+def test_merge_keeps_the_latest_delivery_whatever_the_order(spark, small_dir, tmp_path):
+    from almanac.plans.load import Inputs
+
+    rows = current.kept_with_delivery(Inputs.read(spark, small_dir), "temperature")
+    cutoff = rows.approxQuantile("file_id", [0.5], 0.0)[0]
+    name = "weather_analysis_db.current_temperature_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    base = str(tmp_path / "cur")
+    # merge the later half of the files first, then the earlier half
+    current.merge_into_table(spark, rows.where(F.col("file_id") > cutoff), "temperature", name, base)
+    merged = current.merge_into_table(spark, rows.where(F.col("file_id") <= cutoff), "temperature", name, base)
+    assert_same_rows(merged, small_dir, climate_sql.UPSERT_TEMPERATURE_REVISIONS, key=["site_id", "year", "month", "day"])
