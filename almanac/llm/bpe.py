@@ -30,10 +30,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.llm.batches import bound_batches
+
 # The pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode has it; `\s` of the regex module also takes four separators of ASCII.
@@ -41,6 +44,7 @@ SPACE = r"\p{White_Space}"
 WORDS = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", SPACE))
 
 BLOCK_CHARS = 32_000_000
+ANSWER_WORDS = 500_000  # words, or positions, that are put together at a time
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -78,12 +82,20 @@ def _unpacked(data: bytes) -> pa.Array:
     return pa.ipc.open_stream(data).read_all()["c"].combine_chunks()
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Compressed whole numbers: first the lowest bytes of all, then the next."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).ravel())
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _block(number: int, ids: list[pa.Array], words: dict[str, int], places: list[np.ndarray]) -> pa.RecordBatch:
     block = TaskContext.get().partitionId() << 32 | number
-    at = np.concatenate([np.zeros(0, np.uint32), *places])
-    planes = np.ascontiguousarray(at.view(np.uint8).reshape(-1, 4).T).ravel()  # compresses better than whole numbers
-    columns = [pa.concat_arrays(ids), pa.array([len(p) for p in places], pa.int64()), pa.array(list(words), pa.large_string()), pa.array(planes)]
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *[pa.array([_packed(c)], pa.binary()) for c in columns]], ["block", "doc", "lengths", "words", "places"])
+    lengths, at = np.array([len(p) for p in places]), np.concatenate([np.zeros(0, np.uint32), *places])
+    columns = [_packed(pa.concat_arrays(ids)), _squeezed(lengths), _packed(pa.array(list(words), pa.large_string())), _squeezed(at)]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *[pa.array([c], pa.binary()) for c in columns]], ["block", "doc", "lengths", "words", "places"])
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,35 +132,63 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _answers(blocks: list[np.ndarray], numbers: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each block that asked: the numbers of its words, and their ids."""
+    block, number, rows = np.concatenate(blocks), np.concatenate(numbers), []
+    order = np.argsort(block, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(block[order])) + 1, block.size)
+    for own in np.split(order, ends[:-1]):
+        found = [ids[i] for i in own]
+        rows.append((block[own[0]], _squeezed(number[own]), _squeezed(np.array([len(f) for f in found])), _squeezed(np.concatenate(found))))
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["block", "numbers", "sizes", "ids"])
+
+
 def _encode_sorted(ranks: bytes):
     """For ``mapInArrow`` over words in order: each run of one word is encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids, encoder = None, b"", _encoder(ranks)
+        last, found, encoder = None, np.zeros(0, np.int32), _encoder(ranks)
+        blocks: list[np.ndarray] = []
+        numbers: list[np.ndarray] = []
+        ids: list[np.ndarray] = []
         for batch in batches:
-            out = []
             for word in batch["word"].to_pylist():
                 if word != last:
-                    last, ids = word, np.array(encoder.encode_ordinary(word), np.int32).tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], pa.array(out, pa.binary())], ["block", "number", "ids"])
+                    last, found = word, np.array(encoder.encode_ordinary(word), np.int32)
+                ids.append(found)
+            blocks.append(batch["block"].to_numpy())
+            numbers.append(batch["number"].to_numpy())
+            if len(ids) >= ANSWER_WORDS:
+                yield _answers(blocks, numbers, ids)
+                blocks, numbers, ids = [], [], []
+        if ids:
+            yield _answers(blocks, numbers, ids)
 
     return encode
 
 
-def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-    """The documents of one block with the ids of their texts."""
-    docs, lengths, places = (_unpacked(blocks[c][0].as_py()) for c in ("doc", "lengths", "places"))
-    known = words.sort_by("number")["ids"].combine_chunks().cast(pa.large_binary())
-    if len(known) != len(_unpacked(blocks["words"][0].as_py())):
-        raise ValueError("a block's words changed between two readings; read documents from a stored table")
-    at = np.ascontiguousarray(places.to_numpy().reshape(4, -1).T).view(np.uint32).ravel()
-    flat = known.take(pa.array(at))
-    _, starts, data = flat.buffers()
-    starts = np.frombuffer(starts, np.int64)[: len(flat) + 1] // 4
-    ends = starts[np.append(0, np.cumsum(lengths.to_numpy()))]
-    ids = pa.array(np.frombuffer(data or b"", np.int32)[: ends[-1]])
-    return pa.table({"doc": docs, "ids": pa.LargeListArray.from_arrays(pa.array(ends), ids).cast(pa.list_(pa.int32()))})
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow`` over blocks and their answers: documents with the ids of their texts."""
+    for batch in batches:
+        for docs, lengths, words, places, answers in zip(*(batch[c] for c in ("doc", "lengths", "words", "places", "answers"))):
+            docs, lengths, places = _unpacked(docs.as_py()), _numbers(lengths.as_py()), _numbers(places.as_py())
+            parts = [[_numbers(a[c]) for a in answers.as_py() or []] for c in ("numbers", "sizes", "ids")]
+            number, sizes, ids = (np.concatenate([np.zeros(0, np.uint32), *p]).astype(np.int64) for p in parts)
+            order = np.argsort(number)
+            if not np.array_equal(number[order], np.arange(len(_unpacked(words.as_py())))):
+                raise ValueError("a block's words changed between two readings; read documents from a stored table")
+            starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+            ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+            first = 0
+            while first < len(docs):  # some documents at a time
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + ANSWER_WORDS, "right")) - 1)
+                at = places[ends[first] : ends[last]]
+                upto = np.append(0, np.cumsum(sizes[at]))
+                flat = ids[np.repeat(starts[at] - upto[:-1], sizes[at]) + np.arange(upto[-1])].astype(np.int32)
+                own = upto[ends[first : last + 1] - ends[first]].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([docs[first:last], pa.ListArray.from_arrays(pa.array(own), pa.array(flat))], ["doc", "ids"])
+                first = last
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -157,13 +197,16 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc
     Null and empty texts have no ids.  Rows that repeat an id are each
     returned, and null ids are kept.  An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     blocks = docs.select(id_col, text).mapInArrow(_split_blocks, "block long, doc binary, lengths binary, words binary, places binary")
     blocks = blocks.repartition("block")
     words = blocks.mapInArrow(_list_words, "block long, number int, word string")
-    coded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode_sorted(ranks), "block long, number int, ids binary")
+    coded = words.repartition("word").sortWithinPartitions("word")
+    coded = coded.mapInArrow(_encode_sorted(ranks), "block long, numbers binary, sizes binary, ids binary")
+    answers = coded.groupBy("block").agg(F.collect_list(F.struct("numbers", "sizes", "ids")).alias("answers"))
     # a block of empty texts has no words, and still its documents
-    found = blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_assemble, f"doc {kind}, ids array<int>")
+    found = blocks.join(answers, "block", "left").mapInArrow(_assemble, f"doc {kind}, ids array<int>")
     return found.withColumnRenamed("doc", id_col)
 
 
