@@ -2,9 +2,11 @@
 
     python -m almanac load-all ROOT [--temperature-location P] [--pressure-location P]
     python -m almanac load {temperature,pressure} ROOT [--location P] [--text] [--strict]
+    python -m almanac load-text {temperature,pressure} LAYOUTS LAYOUT=PATH... [--location P] [--text]
     python -m almanac reconcile ROOT
 
 ROOT holds the Parquet tables ``obs_lines``, ``deliveries`` and ``layouts``.
+LAYOUTS is the Parquet table of layouts; each PATH holds the text files of one.
 Under ``spark-submit`` the cluster's session settings apply; run directly,
 a local session is started.
 """
@@ -17,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from almanac.plans import load
+from almanac.plans import load, text_load
 from almanac.session import RECOMMENDED_CONF
 
 
@@ -41,6 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--location")
     one.add_argument("--text", action="store_true", help="all-string form with 'NaN' for missing")
     one.add_argument("--strict", action="store_true", help="abort on any malformed line")
+    text = sub.add_parser("load-text", help="load text files, one path per layout")
+    text.add_argument("family", choices=["temperature", "pressure"])
+    text.add_argument("layouts")
+    text.add_argument("paths", nargs="+", metavar="LAYOUT=PATH")
+    text.add_argument("--location")
+    text.add_argument("--text", action="store_true", help="all-string form with 'NaN' for missing")
     rec = sub.add_parser("reconcile", help="compare line counts with the published tables")
     rec.add_argument("root")
     args = parser.parse_args(argv)
@@ -58,6 +66,10 @@ def main(argv: list[str] | None = None) -> int:
             typed=not args.text,
             on_malformed="fail" if args.strict else "drop",
         )
+    elif args.command == "load-text":
+        paths = dict(p.partition("=")[::2] for p in args.paths)
+        layouts = spark.read.parquet(args.layouts)
+        report = text_load.load_text(spark, paths, layouts, args.family, location=args.location, typed=not args.text)
     else:
         report = load.reconcile_load_counts(spark, args.root)
     report.show(truncate=False)

@@ -25,9 +25,10 @@ EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 # The ASCII whitespace characters other than space: tab, LF, VT, FF, CR.
 OTHER_WHITESPACE = "\t\n\x0b\x0c\r"
 # A year, month or day token: one to four ASCII digits.
-KEY_TOKEN = r"^[0-9]{1,4}$"
+# ``\z`` is the very end; ``$`` would also match before a last line terminator.
+KEY_TOKEN = r"^[0-9]{1,4}\z"
 # A finite decimal number: optional sign, digits with an optional fraction.
-FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The token that marks a missing value in the archive.
 MISSING = "NaN"
 
@@ -100,7 +101,7 @@ def reject_reason(value: Column, trimmed: Column, tokens: Column, width: Column)
 
 def key_int(token: Column) -> Column:
     """Integer value of a key token ('03' is 3); NULL unless 1 to 4 digits."""
-    return F.when(token.rlike(KEY_TOKEN), token.cast("int"))
+    return F.when(token.rlike(KEY_TOKEN), token.try_cast("int"))
 
 
 def finite_number(token: Column) -> Column:

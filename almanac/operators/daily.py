@@ -16,24 +16,26 @@ from almanac.sources import schemas as S
 MORNING, NOON, EVENING = S.TEMPERATURE_MEASURES[:3]
 DAY_MAX, DAY_MIN, DAY_MEAN = S.TEMPERATURE_MEASURES[3:]
 
-# Scale used for exact sums of doubles.
+# Type used for exact sums of doubles.  A value too large for it, 1e26 and more,
+# is no reading of any instrument: sums and means leave it out.
 SUM_TYPE = "decimal(38,12)"
 
 
 def mean(col: Column) -> Column:
     """Mean of the non-NULL values, independent of summation order; NULL if none."""
-    total = F.sum(col.cast(SUM_TYPE)).cast("double")
-    n = F.count(col)
+    exact = col.try_cast(SUM_TYPE)
+    total = F.sum(exact).cast("double")
+    n = F.count(exact)
     return F.when(n > 0, total / n)
 
 
 def exact_sum(col: Column) -> Column:
-    return F.sum(col.cast(SUM_TYPE)).cast("double")
+    return F.sum(col.try_cast(SUM_TYPE)).cast("double")
 
 
 def window_sum(col: Column, window) -> Column:
     """Order-independent sum of ``col`` over a window frame."""
-    return F.sum(col.cast(SUM_TYPE)).over(window).cast("double")
+    return F.sum(col.try_cast(SUM_TYPE)).over(window).cast("double")
 
 
 def daily_mean() -> Column:

@@ -3,19 +3,22 @@
 A site may deliver the same days again; a later delivery revises the values.
 The current series keeps, per site, date and station type, the row of the
 latest delivery.  ``merge_into_table`` maintains such a table incrementally:
-each merge writes a complete new version under the table's base location
-and then points the catalog at it in one metadata step, so readers see the
-old version or the new one, never a half-written table.
+each merge writes a complete new version under the table's base location,
+records it there, and then points the catalog at it, so readers see the old
+version or the new one, never a half-written table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.operators import revisions
+from almanac.plans.incremental import archive_key
 from almanac.plans.load import Inputs, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
@@ -24,6 +27,7 @@ CURRENT_TABLES = {
     "temperature": f"{S.DATABASE}.current_temperature",
     "pressure": f"{S.DATABASE}.current_pressure",
 }
+VERSIONS = "version string, written_at timestamp"
 
 
 def kept_with_delivery(inputs: Inputs, family: str) -> DataFrame:
@@ -35,71 +39,59 @@ def current_of(inputs: Inputs, family: str) -> DataFrame:
     return revisions.current_rows(kept_with_delivery(inputs, family), family)
 
 
-SOURCE_PROPERTY = "almanac.source"
-
-
-def _source_of(spark: SparkSession, name: str) -> str | None:
-    if not catalog.table_exists(spark, name):
-        return None
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return props.get(SOURCE_PROPERTY)
-
-
 def upsert_revisions(spark: SparkSession, root: str, family: str, name: str | None = None) -> DataFrame:
-    """Merge the kept rows of ``root`` into the family's published current table.
+    """Merge the kept rows of ``root`` into the family's current table, by default
+    the published one.
 
-    New keys are inserted and older rows replaced by later deliveries; a
-    rerun changes nothing.  A current table built from another input folder
-    is replaced instead of merged.  Returns the table after the merge.
+    New keys are inserted and older rows replaced by later deliveries, whatever
+    folders the deliveries came from and in whatever order; a rerun changes
+    nothing.  Returns the table after the merge.
     """
-    name = name or CURRENT_TABLES[family]
-    source = os.path.abspath(root)
-    updates = kept_with_delivery(Inputs.read(spark, root), family)
-    out = merge_into_table(spark, updates, family, name, fresh=_source_of(spark, name) != source)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
-    return out
+    return merge_into_table(spark, kept_with_delivery(Inputs.read(spark, root), family), family, name)
 
 
 def upsert_temperature_revisions(spark: SparkSession, root: str) -> DataFrame:
     """One current temperature row per site, day and station type, merged into
-    ``weather_analysis_db.current_temperature``."""
-    return upsert_revisions(spark, root, "temperature")
+    the current table of this archive alone."""
+    return upsert_revisions(spark, root, "temperature", f"{CURRENT_TABLES['temperature']}_{archive_key(root)}")
 
 
 def upsert_pressure_revisions(spark: SparkSession, root: str) -> DataFrame:
     """One current pressure row per site, day and station type, merged into
-    ``weather_analysis_db.current_pressure``."""
-    return upsert_revisions(spark, root, "pressure")
+    the current table of this archive alone."""
+    return upsert_revisions(spark, root, "pressure", f"{CURRENT_TABLES['pressure']}_{archive_key(root)}")
+
+
+def _last_version(spark: SparkSession, base_location: str) -> str | None:
+    versions = catalog.read_parquet_or_empty(spark, os.path.join(base_location, "_versions"), spark.createDataFrame([], VERSIONS).schema)
+    return versions.agg(F.max_by("version", "written_at")).first()[0]
 
 
 def merge_into_table(
-    spark: SparkSession,
-    updates: DataFrame,
-    family: str,
-    name: str | None = None,
-    base_location: str | None = None,
-    fresh: bool = False,
+    spark: SparkSession, updates: DataFrame, family: str, name: str | None = None, base_location: str | None = None
 ) -> DataFrame:
-    """Merge current-row ``updates`` into the published current table.
+    """Merge ``updates`` into a current table; returns the table after the merge.
 
     New keys are inserted and older rows replaced; rerunning the same merge
-    changes nothing.  With ``fresh`` the existing table is ignored and
-    replaced by the updates alone.  Returns the table after the merge.
+    changes nothing.  What the table holds is what its last recorded version
+    holds, also in a session whose catalog has no entry for it.
     """
     name = name or CURRENT_TABLES[family]
     base_location = base_location or catalog.default_location(spark, name)
     cols = revisions.current_columns(family)
-    if catalog.table_exists(spark, name) and not fresh:
-        merged = revisions.merge(catalog.read_table(spark, name), updates, family)
-    else:
+    last = _last_version(spark, base_location)
+    if last is None:
         merged = revisions.current_rows(updates.select(*cols), family)
+    else:
+        merged = revisions.merge(spark.read.parquet(last), updates, family)
     version = os.path.join(base_location, f"version={uuid.uuid4().hex}")
     merged.select(*cols).write.mode("errorifexists").parquet(version)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(version, now)], VERSIONS).coalesce(1).write.mode("append").parquet(os.path.join(base_location, "_versions"))
     catalog.create_database(spark, name.split(".")[0])
-    schema = spark.read.parquet(version).schema
     if catalog.table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=version, source="parquet", schema=schema)
+        spark.catalog.createTable(name, path=version, source="parquet", schema=spark.read.parquet(version).schema)
     return catalog.read_table(spark, name)

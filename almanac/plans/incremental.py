@@ -1,16 +1,14 @@
-"""Incremental temperature loads: high-water-mark ingestion and a resumable,
-batch-by-batch load.
-
-Both use the full load's line rules and typed columns; only the choice of
-files differs.  Both are safe to rerun after a failure at any point:
-
-* the ingest appends only files not already in the table (checked by
-  ``file_id`` with an anti join), and stores its new mark only after the
-  append has committed;
-* the resumable load writes each batch to its own folder and records it in a
-  commit log afterwards; readers see committed batches only, so a batch
-  becomes visible all at once or not at all, and a restart skips committed
-  batches and redoes a partly written one in a fresh folder.
+"""Incremental temperature loads: ingestion of what is new, and a resumable load.
+
+Both use the full load's line rules and typed columns, and both decide by line
+what is still to be loaded, because files turn up late and lines land late for
+files loaded before.  Both can be repeated after a failure at any point:
+
+* the ingest appends the kept lines that the table doesn't hold, so an append
+  that stopped half-way is completed by the next run;
+* the resumable load writes each batch of files to a folder of its own and
+  records them in a commit log afterwards; readers see committed batches only,
+  so a batch becomes visible all at once or not at all.
 """
 
 from __future__ import annotations
@@ -21,86 +19,56 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.operators import parse
-from almanac.plans.load import Inputs, files_of
+from almanac.plans.load import Inputs, files_of, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
 log = logging.getLogger(__name__)
 
 FAMILY = "temperature"
-MARK_SCHEMA = T.StructType(
-    [T.StructField("high_water_mark", T.TimestampType()), T.StructField("recorded_at", T.TimestampType())]
-)
+LINE_KEY = ["file_id", "line_no"]
 
 
-def _kept_of_files(inputs: Inputs, files: DataFrame, landed_from: dt.datetime | None = None) -> DataFrame:
-    """Kept typed rows of the given files (a subset of :func:`files_of`).
-
-    Lines land at or after their file's delivery, so when every chosen file
-    was delivered at or after ``landed_from`` older lines are skipped at the
-    scan (a pushed-down filter that Parquet statistics can use).
-    """
-    lines = inputs.obs_lines
-    if landed_from is not None:
-        lines = lines.where(F.col("received_at") >= F.lit(landed_from))
-    lines = lines.select("file_id", "line_no", "site_id", "value")
-    return parse.bind_kept(parse.classify(parse.lines_with_layout(lines, files)), FAMILY)
+def append_missing(spark: SparkSession, rows: DataFrame, name: str) -> int:
+    """Append those ``rows`` whose line the table ``name`` doesn't hold; returns how many."""
+    table = catalog.read_table(spark, name)
+    new = rows.select(*table.columns).join(table.select(*LINE_KEY), LINE_KEY, "left_anti")
+    appended = Observation("appended")
+    with catalog.metrics_survive_empty_input(spark):
+        catalog.partitioned(new.select(*table.columns)).observe(appended, F.count(F.lit(1)).alias("rows")).write.insertInto(name)
+    catalog.recover_partitions(spark, name)
+    return int(appended.get.get("rows") or 0)
 
 
-def _state_dir(location: str) -> str:
-    # folders starting with "_" inside a table location are invisible to readers
-    return os.path.join(location, "_ingest_state")
-
-
-def last_high_water_mark(spark: SparkSession, location: str) -> dt.datetime | None:
-    """The mark stored by the previous successful ingest into ``location``."""
-    marks = catalog.read_parquet_or_empty(spark, _state_dir(location), MARK_SCHEMA)
-    return marks.agg(F.max("high_water_mark")).collect()[0][0]
+def ingest(spark: SparkSession, root: str, location: str | None = None, name: str = S.TEMPERATURE_TABLE) -> int:
+    """Append every kept line that the table doesn't hold yet; returns how many.
 
+    The table is created when the catalog has none: at ``location``, with the
+    rows that are already there, or in a fresh folder.
+    """
+    if not catalog.table_exists(spark, name):
+        location = location or catalog.fresh_location(spark, name)
+        catalog.create_external_table(spark, name, S.table_schema(FAMILY), location)
+    appended = append_missing(spark, kept_rows(Inputs.read(spark, root), FAMILY), name)
+    log.info("%s: appended %d rows", name, appended)
+    return appended
 
-def ingest_since(
-    spark: SparkSession,
-    root: str,
-    since: dt.datetime | None,
-    location: str | None = None,
-    name: str = S.TEMPERATURE_TABLE,
-) -> DataFrame:
-    """Append the kept rows of temperature files delivered after ``since``.
 
-    Returns those rows (lazily).  Files already present in the table are not
-    appended again, and the new mark (the latest ``delivered_at`` among the
-    selected files) is stored only after the append has committed.
-    """
-    location = location or catalog.default_location(spark, name)
-    inputs = Inputs.read(spark, root)
-    files = files_of(inputs, FAMILY)
-    if since is not None:
-        files = files.where(F.col("delivered_at") > F.lit(since))
-    rows = _kept_of_files(inputs, files, landed_from=since)
-    catalog.create_external_table(spark, name, S.table_schema(FAMILY), location)
-    present = catalog.read_table(spark, name).select("file_id").distinct()
-    fresh_files = files.join(present, "file_id", "left_anti")
-    new_rows = _kept_of_files(inputs, fresh_files, landed_from=since).select(*catalog.read_table(spark, name).columns)
-    new_rows.write.insertInto(name)
-    spark.catalog.refreshTable(name)
-    mark = files.agg(F.max("delivered_at")).collect()[0][0]
-    if mark is not None:
-        record = spark.createDataFrame([(mark, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], MARK_SCHEMA)
-        record.write.mode("append").parquet(_state_dir(location))
-    log.info("%s: ingested files delivered after %s; new mark %s", name, since, mark)
-    return rows
+def archive_key(root: str) -> str:
+    """Short name of an input folder, the same from whatever directory it is used."""
+    return hashlib.sha1(catalog.qualified(root).encode()).hexdigest()[:16]
 
 
 def ingest_new_deliveries(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """One incremental run: files delivered after the stored mark (all files on
-    the first run) are appended; returns the rows of those files."""
-    location = location or catalog.default_location(spark, S.TEMPERATURE_TABLE)
-    return ingest_since(spark, root, last_high_water_mark(spark, location), location)
+    """One incremental run into the archive's own ingested table; returns the whole table."""
+    name = f"{S.TEMPERATURE_TABLE}_ingested_{archive_key(location or root)}"
+    ingest(spark, root, location, name)
+    return catalog.read_table(spark, name)
 
 
 # ------------------------------------------------------------ resumable load
@@ -109,80 +77,73 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.StringType()),
         T.StructField("data_path", T.StringType()),
-        T.StructField("files", T.LongType()),
+        T.StructField("file_id", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
+LATE = "late lines"
 
 
-def _batch_key() -> F.Column:
-    # batches follow delivery order: one batch per month of delivery (UTC)
-    return F.date_format(F.date_trunc("month", F.col("delivered_at")), "yyyy-MM")
-
-
-def committed_batches(spark: SparkSession, location: str) -> DataFrame:
+def commits(spark: SparkSession, location: str) -> DataFrame:
+    """One row for each file and batch that has been committed."""
     return catalog.read_parquet_or_empty(spark, os.path.join(location, "_commits"), COMMIT_SCHEMA)
 
 
 def read_committed(spark: SparkSession, location: str) -> DataFrame:
     """The resumable table: rows of committed batches only."""
-    paths = [r["data_path"] for r in committed_batches(spark, location).select("data_path").collect()]
     schema = S.table_schema(FAMILY)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(p).select(*schema.names) for p in paths]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
+    paths = [r["data_path"] for r in commits(spark, location).select("data_path").distinct().collect()]
+    out = spark.createDataFrame([], schema)
+    for path in sorted(paths):
+        out = out.unionByName(spark.read.schema(schema).parquet(path).select(*schema.names))
     return out
 
 
-def resumable_load(
-    spark: SparkSession, root: str, location: str, max_batches: int | None = None
-) -> DataFrame:
+def _kept_of_files(inputs: Inputs, files: DataFrame) -> DataFrame:
+    lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
+    return parse.bind_kept(parse.classify(parse.lines_with_layout(lines, files)), FAMILY)
+
+
+def _commit(spark: SparkSession, location: str, batch: str, rows: DataFrame, files: DataFrame) -> None:
+    """Write a batch to a new folder, then record its files in one file of the log."""
+    data_path = os.path.join(location, "data", f"attempt={uuid.uuid4().hex}")
+    catalog.partitioned(rows).write.partitionBy(*S.PARTITION_BY).parquet(data_path)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record = files.select(F.lit(batch).alias("batch"), F.lit(data_path).alias("data_path"), "file_id", F.lit(now).alias("committed_at"))
+    record.coalesce(1).write.mode("append").parquet(os.path.join(location, "_commits"))
+    log.info("committed batch %s", batch)
+
+
+def resumable_load(spark: SparkSession, root: str, location: str, max_batches: int | None = None) -> DataFrame:
     """Load temperature files batch by batch in delivery order.
 
-    Each batch (the files delivered in one month) is written to a new folder
-    and then recorded in the commit log under ``location/_commits``.  When
-    the job stops -- for any reason, or after ``max_batches`` batches -- a
-    later call continues after the last committed batch.  Returns the rows
-    of all committed batches.
+    A batch is the files delivered in one month that no commit names, so a
+    file added to a month loaded before makes a batch of its own.  When the
+    job stops -- for any reason, or after ``max_batches`` batches -- a later
+    call continues after the last commit.  Lines that landed since their file
+    was committed are one last batch.  Returns the rows of all commits.
     """
     inputs = Inputs.read(spark, root)
-    files = files_of(inputs, FAMILY).withColumn("batch", _batch_key())
-    done = {r["batch"] for r in committed_batches(spark, location).select("batch").collect()}
+    month = F.date_format(F.date_trunc("month", F.col("delivered_at")), "yyyy-MM")
+    files = files_of(inputs, FAMILY).withColumn("batch", F.coalesce(month, F.lit("unknown")))
+    done = commits(spark, location).select("file_id").distinct()
+    had_commits = not done.isEmpty()
+    pending = files.join(done, "file_id", "left_anti")
     # one row per month of the delivery period: bounded by the calendar
-    batches = [r["batch"] for r in files.select("batch").distinct().orderBy("batch").collect()]
-    ran = 0
-    for batch in batches:
-        if batch in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        chosen = files.where(F.col("batch") == batch)
-        # a lower bound with a margin, whatever the session's time zone
-        month_start = dt.datetime.strptime(batch, "%Y-%m") - dt.timedelta(days=2)
-        rows = _kept_of_files(inputs, chosen, landed_from=month_start)
-        data_path = os.path.join(location, "data", f"batch={batch}", f"attempt={uuid.uuid4().hex}")
-        catalog.partitioned(rows).write.partitionBy(*S.PARTITION_BY).parquet(data_path)
-        n_files = chosen.count()
-        record = spark.createDataFrame(
-            [(batch, data_path, n_files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(os.path.join(location, "_commits"))
-        log.info("committed batch %s (%d files)", batch, n_files)
-        ran += 1
+    batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
+    for batch in batches[:max_batches]:
+        # looked up anew: the plan above would read the log as it was
+        chosen = files.where(F.col("batch") == batch).join(commits(spark, location).select("file_id").distinct(), "file_id", "left_anti")
+        _commit(spark, location, batch, _kept_of_files(inputs, chosen), chosen)
+    if had_commits and (max_batches is None or len(batches) < max_batches):
+        late = _kept_of_files(inputs, files).join(read_committed(spark, location).select(*LINE_KEY), LINE_KEY, "left_anti")
+        touched = late.select("file_id").distinct()
+        if not touched.isEmpty():
+            _commit(spark, location, LATE, late, touched)
     return read_committed(spark, location)
 
 
-RESUMABLE_LOCATION = "air_temperature_resumable"
-
-
 def resume_load_after_stop(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Run (or continue) the resumable temperature load to completion."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-    location = location or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir"), f"{S.DATABASE}.db", RESUMABLE_LOCATION, key
-    )
+    location = location or os.path.join(catalog.default_location(spark, f"{S.TEMPERATURE_TABLE}_resumable"), archive_key(root))
     return resumable_load(spark, root, location)
-

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.functions import lines as L
 from almanac.operators import audit, parse
@@ -143,15 +144,21 @@ def refused_files(inputs: Inputs) -> DataFrame:
     return files_of(inputs).where(F.col("family").isNull()).select("file_id", "site_id", "layout", "path")
 
 
-REFUSED_TABLE = f"{S.DATABASE}.refused_files"
+def refused_table(family: str) -> str:
+    """Table of the files that a family's last load refused."""
+    return f"{S.DATABASE}.refused_{family}_files"
 
 
-def list_refused_files(spark: SparkSession, inputs: Inputs, location: str | None = None) -> int:
-    """Write the refused files as a table beside the loaded ones; returns how many."""
-    location = location or catalog.default_location(spark, REFUSED_TABLE)
+def list_refused_files(spark: SparkSession, inputs: Inputs, family: str) -> int:
+    """Write the refused files as a table beside the loaded one; returns how many."""
+    name = refused_table(family)
+    location = catalog.fresh_location(spark, name)
+    refused_files(inputs).write.parquet(location)
     catalog.create_database(spark)
-    refused_files(inputs).write.format("parquet").mode("overwrite").option("path", location).saveAsTable(REFUSED_TABLE)
-    return catalog.read_table(spark, REFUSED_TABLE).count()
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    listed = spark.read.parquet(location)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=listed.schema)
+    return listed.count()
 
 
 def load_family(
@@ -165,18 +172,18 @@ def load_family(
 ) -> DataFrame:
     """Load every text line of ``family`` into its published table.
 
-    Creates ``weather_analysis_db`` and the external table if absent, then
-    replaces the whole table.  Returns the one-row report and raises
-    :class:`~almanac.operators.audit.IntegrityError` when the rows kept
-    differ from the rows written.  With ``on_malformed="fail"`` every line is
-    validated before any write and a blank, short or bad-key line raises
+    Replaces the whole table.  Without a ``location`` the rows go to a fresh
+    folder, to which the table is then switched.  Returns the one-row report
+    and raises :class:`~almanac.operators.audit.IntegrityError` when the rows
+    kept differ from the rows written.  With ``on_malformed="fail"`` every line
+    is validated before any write and a blank, short or bad-key line raises
     :class:`MalformedLinesError`, leaving the published table untouched.
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
     name = S.table_name(family)
-    location = location or catalog.default_location(spark, name)
-    catalog.check_location(location, [root])
+    if location is not None:
+        catalog.check_location(location, [root])
     inputs = inputs or Inputs.read(spark, root)
 
     if on_malformed == "fail":
@@ -184,31 +191,34 @@ def load_family(
         if not fatal.isEmpty():
             raise MalformedLinesError(f"{name}: malformed lines found; nothing was written", fatal)
 
-    n_refused = list_refused_files(spark, inputs)
+    n_refused = list_refused_files(spark, inputs, family)
     if n_refused:
-        log.warning("%s: %d files with a NULL or unknown layout were refused (see %s)", name, n_refused, REFUSED_TABLE)
+        log.warning("%s: %d files with a NULL or unknown layout were refused (see %s)", name, n_refused, refused_table(family))
+    return publish_classified(family_rows(inputs, family, typed), name, S.table_schema(family, typed), location)
 
-    catalog.create_external_table(spark, name, S.table_schema(family, typed), location)
-    observation = Observation(f"load_{family}")
-    rows = catalog.partitioned(family_rows(inputs, family, typed))
-    rows = rows.observe(observation, *audit.outcome_metrics(F.col(parse.OUTCOME)))
+
+def publish_classified(rows: DataFrame, name: str, schema: T.StructType, location: str | None = None) -> DataFrame:
+    """Publish the kept ones of ``rows``, which carry their outcome, as the table ``name``.
+
+    Returns the report of :func:`load_family`.  Lines are counted as they are
+    written, and the rows written are counted in this load's own folder.
+    """
+    spark = rows.sparkSession
+    observation = Observation(f"load_{name.split('.')[-1]}")
+    rows = catalog.partitioned(rows).observe(observation, *audit.outcome_metrics(F.col(parse.OUTCOME)))
     kept = rows.where(F.col(parse.OUTCOME) == L.KEPT).drop(parse.OUTCOME)
     with catalog.metrics_survive_empty_input(spark):
-        catalog.overwrite_table(kept, name, location)
+        if location is None:
+            written_to = catalog.publish(kept, name, schema)
+        else:
+            written_to = location
+            catalog.create_external_table(spark, name, schema, location)
+            catalog.overwrite_table(kept, name, location)
     metrics = observation.get
-    written = catalog.read_table(spark, name).count()
-    read = int(metrics.get("rows_read") or 0)
-    rejected = int(metrics.get("rows_rejected") or 0)
-    kept_n = int(metrics.get("rows_kept") or 0)
-    log.info(
-        "%s: read %d, rejected %d (%s), kept %d, written %d",
-        name,
-        read,
-        rejected,
-        ", ".join(f"{r} {int(metrics.get(r) or 0)}" for r in L.LINE_REASONS),
-        kept_n,
-        written,
-    )
+    written = spark.read.schema(schema).parquet(written_to).count()
+    read, rejected, kept_n = (int(metrics.get(m) or 0) for m in ("rows_read", "rows_rejected", "rows_kept"))
+    reasons = ", ".join(f"{r} {int(metrics.get(r) or 0)}" for r in L.LINE_REASONS)
+    log.info("%s: read %d, rejected %d (%s), kept %d, written %d", name, read, rejected, reasons, kept_n, written)
     result = audit.report(spark, name, read, rejected, kept_n, written)
     if kept_n != written or read != rejected + kept_n:
         raise audit.IntegrityError(f"{name}: kept {kept_n} rows but the table holds {written}")

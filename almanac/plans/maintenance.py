@@ -10,8 +10,6 @@ still scanning it (and for the operator to remove later).
 from __future__ import annotations
 
 import logging
-import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,35 +70,10 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return partition_sizes(spark)
 
 
-def _new_version(location: str) -> str:
-    parent = os.path.dirname(location.rstrip("/"))
-    base = os.path.basename(location.rstrip("/"))
-    return os.path.join(parent, f"{base}.v{uuid.uuid4().hex[:12]}")
-
-
-def _table_location(spark: SparkSession, name: str) -> str:
-    return catalog.table_location(spark, name)
-
-
-def _switch_location(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}") if _tracks_partitions(spark, name) else None
-    spark.catalog.refreshTable(name)
-
-
-def _tracks_partitions(spark: SparkSession, name: str) -> bool:
-    try:
-        spark.sql(f"SHOW PARTITIONS {name}").limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def compact_table(
     spark: SparkSession,
     name: str = S.TEMPERATURE_TABLE,
     partition_by: list[str] = S.PARTITION_BY,
-    max_records_per_file: int = 5_000_000,
 ) -> DataFrame:
     """Rewrite a partitioned table so each partition holds few files.
 
@@ -112,16 +85,7 @@ def compact_table(
     or doubled.
     """
     table = catalog.read_table(spark, name)
-    current = _table_location(spark, name)
-    target = _new_version(current)
-    (
-        catalog.partitioned(table, partition_by)
-        .write.format("parquet")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_by)
-        .save(target)
-    )
-    _switch_location(spark, name, target)
+    catalog.publish(catalog.partitioned(table, partition_by), name, table.schema, partition_by)
     return catalog.read_table(spark, name)
 
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.functions import lines as L
 from almanac.operators import conform, parse
 from almanac.operators.joins import broadcast_if_small
+from almanac.plans import load
+from almanac.sources import schemas as S
 from almanac.sources import tables
 
 
@@ -86,6 +89,29 @@ def read_layout(
     return kept_text_rows(lines, layouts, found[0]["family"], ids=[], typed=typed).drop("layout")
 
 
+def load_text(
+    spark: SparkSession,
+    paths: dict[str, str],
+    layouts: DataFrame,
+    family: str,
+    name: str | None = None,
+    location: str | None = None,
+    typed: bool = True,
+) -> DataFrame:
+    """Load one text path per layout into a published table; returns the load's report.
+
+    ``paths`` is checked before anything is read.  Text files name no files or
+    line numbers, so the table has the day's columns only.  By default it is
+    the family's text table, which stands beside the one loaded from landed lines.
+    """
+    # a dozen rows: the archive's eras
+    known = [r["layout"] for r in layouts.where(F.col("family") == family).select("layout").collect()]
+    check_paths(paths, known)
+    schema = T.StructType([f for f in S.table_schema(family, typed).fields if f.name not in S.LINE_ID])
+    rows = parse_text_lines(read_era_sources(spark, paths), layouts, family, ids=[], typed=typed).drop("layout")
+    return load.publish_classified(rows, name or f"{S.table_name(family)}_from_text", schema, location)
+
+
 def outcome_counts(classified: DataFrame, family: Column | str) -> DataFrame:
     """Lines per (family, outcome), with every reason listed even at zero, plus
     the outcome ``read`` holding all lines."""

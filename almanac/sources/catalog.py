@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import contextlib
 import os
+import uuid
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from almanac.sources import schemas as S
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
 # Adaptive rule that would drop an empty write stage along with its metrics.
 _EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
@@ -28,6 +32,11 @@ def default_location(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse, f"{database}.db", table)
 
 
+def fresh_location(spark: SparkSession, name: str) -> str:
+    """A folder of its own beside the table's default location, for one complete write."""
+    return f"{default_location(spark, name)}.v{uuid.uuid4().hex[:12]}"
+
+
 def create_database(spark: SparkSession, database: str = S.DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
@@ -43,13 +52,54 @@ def create_external_table(
     location: str,
     partition_by: list[str] = S.PARTITION_BY,
 ) -> None:
-    """Declare a partitioned external Parquet table at ``location`` if absent."""
+    """Declare a partitioned external Parquet table at ``location`` if absent.
+
+    Partitions that the location already holds belong to the table.
+    """
     create_database(spark, name.split(".")[0])
     parts = ", ".join(partition_by)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING PARQUET "
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"
     )
+    recover_partitions(spark, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any storage that Spark can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Make the catalog list the partitions found at the table's location.
+
+    A catalog that keeps no partitions looks for them at every read.
+    """
+    if not path_exists(spark, table_location(spark, name)):
+        return
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except AnalysisException as error:
+        if "partition" not in str(error).lower():
+            raise
+    spark.catalog.refreshTable(name)
+
+
+def publish(df: DataFrame, name: str, schema: T.StructType, partition_by: list[str] = S.PARTITION_BY) -> str:
+    """Write ``df`` to a fresh folder, then make it the table ``name``; returns the folder.
+
+    Nothing else writes to that folder, so loads may run at the same time, and
+    one that fails leaves the table as it was.  Earlier folders stay for
+    readers that are still scanning them.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(location)
+    create_database(spark, name.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    create_external_table(spark, name, schema, location, partition_by)
+    return location
 
 
 def partitioned(df: DataFrame, partition_by: list[str] = S.PARTITION_BY) -> DataFrame:
@@ -98,7 +148,7 @@ def overwrite_table(
     name: str,
     location: str,
     partition_by: list[str] = S.PARTITION_BY,
-    max_records_per_file: int = 5_000_000,
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Replace the whole external table ``name`` at ``location`` with ``df``.
 
@@ -157,8 +207,6 @@ def qualified(path: str) -> str:
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType):
     """Parquet at ``path`` (any Hadoop URI) with ``schema``; empty when the path
     does not exist yet."""
-    from pyspark.errors import AnalysisException
-
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()

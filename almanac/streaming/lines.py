@@ -1,28 +1,26 @@
 """Structured Streaming jobs over landed lines.
 
-``obs_lines`` is read as a file stream; deliveries and layouts are static
-tables joined to each micro-batch (broadcast when proven small).  Every job
-keeps its progress and state in a checkpoint folder under the session's
-shared checkpoint directory, so a restart resumes where the last committed
-micro-batch ended, and every sink commits a micro-batch atomically:
-
-* file sinks record committed files in their ``_spark_metadata`` log, which
-  readers of the output folder honour, so a batch's rows appear all at once;
-* table merges write a complete new version and switch the catalog to it.
-
-Landed copies of a line are identical rows (same ``received_at``), so they
-are removed with ``dropDuplicatesWithinWatermark``: state for a line is kept
-until the event-time watermark passes its landing time plus ``copy_delay``,
-after which no copy of it can still arrive.  Each job runs with the
-``availableNow`` trigger: it processes everything that has landed, in as
-many micro-batches as needed, and stops.
+``obs_lines`` is read as a file stream, a bounded number of files at a time;
+deliveries and layouts are static tables joined to each micro-batch (broadcast
+when proven small).  Every job runs with the ``availableNow`` trigger: it
+processes what has landed, in as many micro-batches as needed, and stops; a
+restart resumes after the last completed one.
+
+A line may land twice, and lines may land in any order and years late, so no
+watermark decides what is a copy.  Each job compares a micro-batch with the
+lines it has stored, a join between tables and not state in memory:
+
+* logs have a folder for each micro-batch, and a replayed one replaces its own;
+* the load appends only lines that its table doesn't hold, so an append that
+  stopped half-way is completed by the replay;
+* the current table is a maximum by delivery, which copies don't change.
 """
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,184 +29,154 @@ from pyspark.sql import types as T
 from almanac.operators import parse
 from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import merge_into_table
+from almanac.plans.incremental import append_missing
 from almanac.plans.load import Inputs, files_of
 from almanac.session import ensure_checkpoint_dir
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
-# How long after a line lands its copies may still arrive.
-COPY_DELAY = "30 days"
+FILES_PER_TRIGGER = 200
+LINE_KEY = ["file_id", "line_no"]
 
 
-def table_stream_path(root: str, name: str) -> str:
-    """Path to stream a table's Parquet files from: its folder, or a pattern
-    matching just its file when the table is a single file."""
-    path = os.path.join(root, f"{name}.parquet")
-    if os.path.isdir(path):
-        return path
-    return os.path.join(root, f"{glob.escape(name[:-1])}[{name[-1]}].parquet")
+def source_key(root: str) -> str:
+    """Short name of an input folder, the same from whatever directory it is used."""
+    return hashlib.sha1(catalog.qualified(root).encode()).hexdigest()[:16]
 
 
-def stream_obs_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines as a stream, with the declared schema."""
-    reader = spark.readStream.schema(S.OBS_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_stream_path(root, "obs_lines"))
-
-
-def distinct_stream(lines: DataFrame, copy_delay: str = COPY_DELAY) -> DataFrame:
-    """Drop landed copies of a line (same file_id, line_no) from a stream."""
-    return lines.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Stable folder for a job's checkpoint and output, keyed by its source."""
+    return os.path.join(ensure_checkpoint_dir(spark), "streams", job, source_key(root))
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for a job's checkpoint and output, keyed by its source."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(ensure_checkpoint_dir(spark), "streams", job, key)
+def stream_obs_lines(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed lines as a stream, with the declared schema."""
+    # a pattern that matches only the table, be it one file or a folder of them
+    path = f"{root.rstrip('/')}/obs_lines.parque[t]"
+    return spark.readStream.schema(S.OBS_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _run(query) -> None:
+def _run(spark: SparkSession, root: str, base: str, handle: Callable[[DataFrame, int], None], files_per_trigger: int) -> None:
+    query = (
+        stream_obs_lines(spark, root, files_per_trigger)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(base, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _classified_stream(spark: SparkSession, root: str, family: str | None, copy_delay: str) -> DataFrame:
-    inputs = Inputs.read(spark, root)
-    lines = distinct_stream(stream_obs_lines(spark, root), copy_delay).select(
-        "file_id", "line_no", "site_id", "value", "received_at"
-    )
+def _log_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
+def log_new_lines(batch: DataFrame, epoch: int, log_dir: str, columns: T.StructType) -> DataFrame:
+    """Store the lines of a micro-batch that no earlier one had; returns them, read back."""
+    spark = batch.sparkSession
+    seen = catalog.read_parquet_or_empty(spark, log_dir, _log_schema(columns)).where(F.col("batch") < epoch)
+    seen = seen.select(*[F.col(c).alias(f"_{c}") for c in LINE_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE_KEY]
+    new = batch.select(*columns.names).dropDuplicates(LINE_KEY).join(seen, same, "left_anti")
+    own = os.path.join(log_dir, f"batch={epoch}")
+    new.write.mode("overwrite").parquet(own)
+    return spark.read.schema(columns).parquet(own)
+
+
+def _classified(lines: DataFrame, inputs: Inputs, family: str | None) -> DataFrame:
     files = files_of(inputs, family).select("file_id", "delivered_at", *parse.LAYOUT_ATTRS, *parse.POSITION_ATTRS)
-    how = "left" if family is None else "inner"
-    return parse.classify(lines.join(broadcast_if_small(files), "file_id", how))
+    return parse.classify(lines.join(broadcast_if_small(files), "file_id", "left" if family is None else "inner"))
 
 
 def stream_dedup_landed_lines(
-    spark: SparkSession, root: str, out_dir: str | None = None, copy_delay: str = COPY_DELAY
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Each landed line once: the distinct rows of obs_lines, via a stream."""
     base = out_dir or job_dir(spark, "dedup_landed_lines", root)
-    out = os.path.join(base, "data")
-    query = (
-        distinct_stream(stream_obs_lines(spark, root), copy_delay)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    _run(query)
-    return spark.read.schema(S.OBS_LINES).parquet(out)
+    data = os.path.join(base, "data")
+    _run(spark, root, base, lambda batch, epoch: log_new_lines(batch, epoch, data, S.OBS_LINES) and None, files_per_trigger)
+    return catalog.read_parquet_or_empty(spark, data, _log_schema(S.OBS_LINES)).select(*S.OBS_LINES.names)
 
 
 def stream_load_lines(
-    spark: SparkSession, root: str, out_dir: str | None = None, copy_delay: str = COPY_DELAY
+    spark: SparkSession, root: str, out_dir: str | None = None, name: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Streaming temperature load: landed lines are parsed by the load's rules
-    and appended to a table partitioned by year and month."""
+    """Streaming temperature load: landed lines are parsed by the load's rules and
+    appended to ``name``, a table partitioned by year and month.
+
+    By default each archive has a streamed table of its own.
+    """
     base = out_dir or job_dir(spark, "load_lines", root)
-    out = os.path.join(base, "table")
-    rows = parse.bind_kept(_classified_stream(spark, root, "temperature", copy_delay), "temperature")
-    query = (
-        rows.writeStream.format("parquet")
-        .partitionBy(*S.PARTITION_BY)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    _run(query)
-    return spark.read.schema(S.table_schema("temperature")).parquet(out).select(*S.table_columns("temperature"))
+    name = name or f"{S.TEMPERATURE_TABLE}_stream_{source_key(base)}"
+    inputs = Inputs.read(spark, root)
+    catalog.create_external_table(spark, name, S.table_schema("temperature"), os.path.join(base, "table"))
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        lines = batch.select(*LINE_KEY, "site_id", "value").dropDuplicates(LINE_KEY)
+        append_missing(spark, parse.bind_kept(_classified(lines, inputs, "temperature"), "temperature"), name)
+
+    _run(spark, root, base, append, files_per_trigger)
+    return catalog.read_table(spark, name).select(*S.table_columns("temperature"))
+
+
+COUNTS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
 
 
 def stream_reject_counts(
-    spark: SparkSession, root: str, out_dir: str | None = None, copy_delay: str = COPY_DELAY
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Kept and rejected lines per landing hour, family and outcome.
 
-    The counts are a complete-mode aggregate whose state holds one row per
-    (hour, family, outcome), so late lines still count in their own hour.
-    Each micro-batch replaces the published counts with the full table.
+    Each micro-batch stores the counts of its new lines, and the result adds
+    them up, so a late line counts in its own hour however late it is.
     """
     base = out_dir or job_dir(spark, "reject_counts", root)
-    out = os.path.join(base, "counts")
-    classified = _classified_stream(spark, root, None, copy_delay)
+    counts_dir, inputs = os.path.join(base, "counts"), Inputs.read(spark, root)
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
-    counts = classified.groupBy(hour.alias("window_start"), "family", F.col(parse.OUTCOME).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    by = [hour.alias("window_start"), "family", F.col(parse.OUTCOME).alias("outcome")]
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def count(batch: DataFrame, epoch: int) -> None:
+        new = log_new_lines(batch, epoch, os.path.join(base, "lines"), S.OBS_LINES)
+        counts = _classified(new, inputs, None).groupBy(*by).agg(F.count(F.lit(1)).alias("lines"))
+        counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch={epoch}"))
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(out).select("window_start", "family", "outcome", "lines")
+    _run(spark, root, base, count, files_per_trigger)
+    stored = catalog.read_parquet_or_empty(spark, counts_dir, _log_schema(COUNTS))
+    return stored.groupBy("window_start", "family", "outcome").agg(F.sum("lines").alias("lines"))
 
 
 def stream_current_upsert(
-    spark: SparkSession,
-    root: str,
-    name: str = f"{S.DATABASE}.current_temperature_stream",
-    out_dir: str | None = None,
-    copy_delay: str = COPY_DELAY,
+    spark: SparkSession, root: str, name: str | None = None, out_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Keep a current temperature table up to date as revised lines land.
 
     Each micro-batch's kept rows are merged into the table (latest delivery
-    wins).  The merge is an idempotent maximum, so replaying a batch after a
-    restart changes nothing, and each merge switches the table to a complete
-    new version in one catalog step.
+    wins).  The merge is an idempotent maximum, so neither copies nor a
+    replayed batch change anything, and each merge switches the table to a
+    complete new version.
     """
     base = out_dir or job_dir(spark, "current_upsert", root)
-    rows = parse.bind_kept(
-        _classified_stream(spark, root, "temperature", copy_delay), "temperature", keep=["delivered_at"]
-    )
-
-    table_base = os.path.join(base, "table")
+    name = name or f"{S.DATABASE}.current_temperature_stream_{source_key(base)}"
+    table, inputs = os.path.join(base, "table"), Inputs.read(spark, root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        # a table left by another job's checkpoint is not this stream's state
-        fresh = not (
-            catalog.table_exists(spark, name) and catalog.table_location(spark, name).startswith(
-                catalog.qualified(table_base)
-            )
-        )
-        merge_into_table(spark, batch, "temperature", name, table_base, fresh=fresh)
+        lines = batch.select(*LINE_KEY, "site_id", "value")
+        rows = parse.bind_kept(_classified(lines, inputs, "temperature"), "temperature", keep=["delivered_at"])
+        merge_into_table(spark, rows, "temperature", name, table)
 
-    query = (
-        rows.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.table(name)
-
-
-
-LANDINGS = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("lines", T.LongType()),
-    ]
-)
-COMPLETED = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("declared_lines", T.LongType()),
-        T.StructField("landed", T.LongType()),
-        T.StructField("complete", T.BooleanType()),
-        T.StructField("completed_at", T.TimestampType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
+    _run(spark, root, base, merge, files_per_trigger)
+    # a session without the catalog entry finds the table as the last merge left it
+    nothing = parse.bind_kept(_classified(inputs.obs_lines.limit(0), inputs, "temperature"), "temperature", keep=["delivered_at"])
+    return catalog.read_table(spark, name) if catalog.table_exists(spark, name) else merge_into_table(spark, nothing, "temperature", name, table)
 
 
 # Bucket widths in microseconds, coarse to fine: hour, minute, second, ms, us.
@@ -273,38 +241,41 @@ def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> Data
     )
 
 
+LANDED = T.StructType([f for f in S.OBS_LINES.fields if f.name in (*LINE_KEY, "received_at")])
+COMPLETED = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("declared_lines", T.LongType()),
+        T.StructField("landed", T.LongType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("completed_at", T.TimestampType()),
+    ]
+)
+
+
 def stream_file_completion(
-    spark: SparkSession, root: str, out_dir: str | None = None, copy_delay: str = COPY_DELAY
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Detect, as lines land, when each delivered file is complete.
 
-    Each micro-batch adds its distinct lines' counts per (file, landing time)
-    to a landing log (rewritten per batch id, so a replayed batch replaces
-    itself), then publishes the files that completed in that batch.  Returns
-    the final state of every delivery with a declared line count.
+    Each micro-batch logs its new lines' landing times, then publishes the
+    files that completed in it (a folder for each batch, so a replay replaces
+    its own).  Returns the state of every delivery with a declared line count.
     """
     base = out_dir or job_dir(spark, "file_completion", root)
-    landings_dir = os.path.join(base, "landings")
-    completed_dir = os.path.join(base, "completed")
+    landed_dir, completed_dir = os.path.join(base, "landed"), os.path.join(base, "completed")
     deliveries = Inputs.read(spark, root).deliveries
-    lines = distinct_stream(stream_obs_lines(spark, root), copy_delay).select("file_id", "line_no", "received_at")
 
-    def record(batch: DataFrame, epoch: int) -> None:
-        counts = batch.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
-        counts.write.mode("overwrite").parquet(os.path.join(landings_dir, f"batch={epoch}"))
-        touched = spark.read.parquet(os.path.join(landings_dir, f"batch={epoch}")).select("file_id").distinct()
-        landings = spark.read.schema(LANDINGS).parquet(landings_dir).join(touched, "file_id", "left_semi")
-        state = completion_from_landings(landings, deliveries.join(touched, "file_id", "left_semi"))
-        before = catalog.read_parquet_or_empty(spark, completed_dir, COMPLETED).select("file_id")
-        newly = state.where("complete").join(before, "file_id", "left_anti")
-        newly.withColumn("batch", F.lit(epoch).cast("long")).write.mode("append").parquet(completed_dir)
+    def landings() -> DataFrame:
+        lines = catalog.read_parquet_or_empty(spark, landed_dir, _log_schema(LANDED))
+        return lines.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
 
-    query = (
-        lines.writeStream.foreachBatch(record)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    landings = catalog.read_parquet_or_empty(spark, landings_dir, LANDINGS)
-    return completion_from_landings(landings.select("file_id", "received_at", "lines"), deliveries)
+    def record(batch: DataFrame, epoch: int) -> None:
+        touched = log_new_lines(batch, epoch, landed_dir, LANDED).select("file_id").distinct()
+        before = catalog.read_parquet_or_empty(spark, completed_dir, _log_schema(COMPLETED)).where(F.col("batch") < epoch)
+        open_files = deliveries.join(touched, "file_id", "left_semi").join(before.select("file_id"), "file_id", "left_anti")
+        state = completion_from_landings(landings().join(touched, "file_id", "left_semi"), open_files)
+        state.where("complete").write.mode("overwrite").parquet(os.path.join(completed_dir, f"batch={epoch}"))
+
+    _run(spark, root, base, record, files_per_trigger)
+    return completion_from_landings(landings(), deliveries)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from almanac.operators import audit
+from pyspark.sql import functions as F
+
+from almanac.functions import lines as L
+from almanac.operators import audit, daily
 from almanac.plans import load, load_sql, text_load
 from almanac.sources import schemas as S
 from tests.compare import assert_same_rows, duckdb_rows
@@ -209,9 +213,39 @@ def test_text_sources_need_known_layouts_and_paths():
 
 def test_refused_files_are_listed(spark, tmp_path):
     mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # the smallest size with a misspelt layout
-    load.list_refused_files(spark, load.Inputs.read(spark, mid_dir), str(tmp_path / "refused"))
-    listed = spark.table(load.REFUSED_TABLE)
+    load.list_refused_files(spark, load.Inputs.read(spark, mid_dir), "temperature")
+    listed = spark.table(load.refused_table("temperature"))
     _, expected = duckdb_rows(
         mid_dir, "SELECT count(*) FROM deliveries d LEFT JOIN layouts l ON d.layout = l.layout WHERE l.layout IS NULL"
     )
     assert listed.count() == expected[0][0] > 0
+
+
+def test_loads_that_run_at_once_do_not_disturb_each_other(spark, small_dir):
+    with ThreadPoolExecutor(2) as pool:
+        temperature, pressure = pool.map(lambda job: job(spark, small_dir), [load.load_temperature, load.load_pressure])
+    assert_same_rows(temperature, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
+    assert_same_rows(pressure, small_dir, load_sql.LOAD_PRESSURE, key=["file_id", "line_no"])
+
+
+def test_text_files_load_into_a_partitioned_table(spark, small_dir, tmp_path):
+    """Twenty made-up lines, three of them without a usable day."""
+    good = [f"1990 1 {day} -1.5 2.0 NaN 3.1 -2.0 0.4" for day in range(1, 18)]
+    (tmp_path / "lines.txt").write_text("\n".join([*good, "", "NaN 1 2 1 1 1 1 1 1", "19x0 1 2 1 1 1 1 1 1"]) + "\n")
+    layouts = spark.read.parquet(f"{small_dir}/layouts.parquet")
+    paths = {"temperature_1961_2012": str(tmp_path / "lines.txt")}
+    name = "weather_analysis_db.text_test"
+    report = text_load.load_text(spark, paths, layouts, "temperature", name).first()
+    assert (report.rows_read, report.rows_kept, report.rows_written) == (20, 17, 17)
+    rows = spark.table(name).orderBy("day").collect()
+    assert [r.day for r in rows] == list(range(1, 18)) and rows[0].evening_temperature_observation_in_deg_C is None
+    with pytest.raises(KeyError):
+        text_load.load_text(spark, {"temperature_1790": "nowhere"}, layouts, "temperature", name)
+
+
+def test_a_line_terminator_in_a_key_and_huge_values_abort_nothing(spark):
+    tokens = spark.createDataFrame([("1790\u0085",), ("1790",), ("17900",)], "t string")
+    assert [r[0] for r in tokens.select(L.is_key_token(F.col("t"))).collect()] == [False, True, False]
+    assert [r[0] for r in tokens.select(L.key_int(F.col("t"))).collect()] == [None, 1790, None]
+    values = spark.createDataFrame([(1e30,), (2.0,), (4.0,), (None,)], "v double")
+    assert values.agg(daily.mean(F.col("v"))).first()[0] == 3.0

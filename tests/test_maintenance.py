@@ -37,7 +37,7 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_partition(spark, small_di
     before = _bag(spark.table(S.TEMPERATURE_TABLE))
     after_df = maintenance.compact_table(spark, S.TEMPERATURE_TABLE)
     assert _bag(after_df) == before
-    new_location = maintenance._table_location(spark, S.TEMPERATURE_TABLE).replace("file:", "")
+    new_location = maintenance.catalog.table_location(spark, S.TEMPERATURE_TABLE).replace("file:", "")
     assert new_location.rstrip("/") != location
     for part in glob.glob(os.path.join(new_location, "year=*", "month=*")):
         assert len(glob.glob(os.path.join(part, "*.parquet"))) == 1

@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from almanac.plans import climate_sql, load_sql
 from almanac.streaming import lines as streaming
@@ -13,32 +14,35 @@ from almanac.streaming import lines_sql
 from tests.compare import assert_same_rows
 
 
-def test_dedup_stream(spark, small_dir, tmp_path):
-    out = streaming.stream_dedup_landed_lines(spark, small_dir, out_dir=str(tmp_path / "d"))
-    assert_same_rows(out, small_dir, lines_sql.STREAM_DEDUP_LANDED_LINES, key=["file_id", "line_no"])
+JOBS = {
+    "dedup": (streaming.stream_dedup_landed_lines, lines_sql.STREAM_DEDUP_LANDED_LINES, ["file_id", "line_no"]),
+    "load": (streaming.stream_load_lines, load_sql.LOAD_TEMPERATURE, ["file_id", "line_no"]),
+    "counts": (streaming.stream_reject_counts, lines_sql.STREAM_REJECT_COUNTS, ["window_start", "family", "outcome"]),
+    "current": (streaming.stream_current_upsert, climate_sql.UPSERT_TEMPERATURE_REVISIONS, ["site_id", "year", "month", "day"]),
+    "completion": (streaming.stream_file_completion, lines_sql.STREAM_FILE_COMPLETION, ["file_id"]),
+}
 
 
-def test_stream_load(spark, small_dir, tmp_path):
-    out = streaming.stream_load_lines(spark, small_dir, out_dir=str(tmp_path / "l"))
-    assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
-
-
-def test_stream_reject_counts(spark, small_dir, tmp_path):
-    out = streaming.stream_reject_counts(spark, small_dir, out_dir=str(tmp_path / "r"))
-    assert_same_rows(out, small_dir, lines_sql.STREAM_REJECT_COUNTS, key=["window_start", "family", "outcome"])
-
-
-def test_stream_current_upsert(spark, small_dir, tmp_path):
-    out = streaming.stream_current_upsert(spark, small_dir, out_dir=str(tmp_path / "u"))
-    assert_same_rows(out, small_dir, climate_sql.UPSERT_TEMPERATURE_REVISIONS, key=["site_id", "year", "month", "day"])
+@pytest.mark.parametrize("job", JOBS)
+def test_old_lines_that_arrive_after_new_ones_are_not_lost(spark, small_dir, tmp_path, job):
+    run, sql, key = JOBS[job]
+    root = str(tmp_path / "in")
+    later, earlier = _split_input(small_dir, root, 2, newest_first=True)
+    os.rename(later + ".pending", later)
+    run(spark, root, out_dir=str(tmp_path / "job"))
+    os.rename(earlier + ".pending", earlier)
+    out = run(spark, root, out_dir=str(tmp_path / "job"))
+    assert_same_rows(out, small_dir, sql, key=key)
 
 
-def _split_input(small_dir: str, root: str, parts: int) -> list[str]:
+def _split_input(small_dir: str, root: str, parts: int, newest_first: bool = False) -> list[str]:
     """Copy the small tables to ``root``, with obs_lines split into ``parts`` files."""
     os.makedirs(os.path.join(root, "obs_lines.parquet"))
     for name in ("deliveries", "layouts"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     table = pq.read_table(os.path.join(small_dir, "obs_lines.parquet"))
+    if newest_first:
+        table = table.sort_by([("received_at", "descending")])
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -58,8 +62,3 @@ def test_restart_continues_without_loss_or_repeat(spark, small_dir, tmp_path):
         os.rename(path + ".pending", path)
     out = streaming.stream_load_lines(spark, root, out_dir=out_dir)
     assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
-
-
-def test_stream_file_completion(spark, small_dir, tmp_path):
-    out = streaming.stream_file_completion(spark, small_dir, out_dir=str(tmp_path / "c"))
-    assert_same_rows(out, small_dir, lines_sql.STREAM_FILE_COMPLETION, key=["file_id"])
