@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from almanac.session import ensure_checkpoint_dir
+
 
 def with_previous(
     rows: DataFrame, key: list[str], order: list[str], values: list[str], ranges: int | None = None
@@ -22,7 +24,9 @@ def with_previous(
     spark = rows.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [*key, *order]
-    ranged = rows.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
+    # written out, as both uses below must see the same ranges
+    ensure_checkpoint_dir(spark)
+    ranged = rows.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_range").orderBy(*sort)
     same_key = [F.lag(k).over(within).eqNullSafe(F.col(k)) for k in key]
     local = ranged.select(

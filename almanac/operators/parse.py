@@ -138,11 +138,14 @@ def key_token(index: int) -> Column:
     return L.token_at(F.col(TOKENS), index)
 
 
-def bound_columns(family: str, typed: bool = True, ids: list[str] | None = None) -> list[Column]:
+def bound_columns(
+    family: str | None, typed: bool = True, ids: list[str] | None = None, body: list[str] | None = None
+) -> list[Column]:
     """Table columns of ``family`` bound from a classified line.
 
     ``ids`` are the identity columns copied in front (by default the line
-    identity ``file_id, line_no, site_id``).
+    identity ``file_id, line_no, site_id``).  ``body`` names the columns after
+    them, of either family; by default they are all those of ``family``.
 
     Typed: keys as INT, measures as DOUBLE (finite decimals, else NULL), labels
     from the layout (NULL where none).  Text: tokens verbatim and the string
@@ -150,7 +153,7 @@ def bound_columns(family: str, typed: bool = True, ids: list[str] | None = None)
     """
     ids = S.LINE_ID if ids is None else ids
     out: list[Column] = []
-    for name in ids + S.body_columns(family):
+    for name in ids + (S.body_columns(family) if body is None else body):
         if name in ids:
             expr = F.col(name)
         elif name in S.KEYS:
@@ -187,10 +190,11 @@ def bind_rows(
 
 def bind_kept(
     classified: DataFrame,
-    family: str,
+    family: str | None,
     typed: bool = True,
     keep: list[str] | None = None,
     ids: list[str] | None = None,
+    body: list[str] | None = None,
 ) -> DataFrame:
     """Bound rows of the kept lines only.
 
@@ -199,6 +203,6 @@ def bind_kept(
     push below the tokenizing projection and so tokenize each line again
     for every reference, this keeps the tokens computed once per line.
     """
-    cols = bound_columns(family, typed, ids) + [F.col(c) for c in (keep or [])]
+    cols = bound_columns(family, typed, ids, body) + [F.col(c) for c in (keep or [])]
     row = F.when(F.col(OUTCOME) == L.KEPT, F.array(F.struct(*cols))).otherwise(F.array())
     return classified.select(F.inline(row))

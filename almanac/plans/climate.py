@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from almanac.functions import calendar, units
 from almanac.operators import daily
 from almanac.operators.daily import DAY_MAX, DAY_MIN, NOON, mean
-from almanac.plans.current import current_of
-from almanac.plans.load import Inputs, kept_rows
+from almanac.plans.current import current_of, current_of_both
+from almanac.plans.load import Inputs, kept_of_both, kept_rows
 from almanac.sources import schemas as S
 
 SERIES = ["site_id", S.STATION]
@@ -366,12 +366,7 @@ def fill_short_gaps(spark: SparkSession, root: str, max_gap: int = 3) -> DataFra
 
 def site_yearly_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Share of calendar days present per family, site, station type and year."""
-    inputs = Inputs.read(spark, root)
-    frames = []
-    for family in S.FAMILIES:
-        cur = daily.with_date(current_of(inputs, family))
-        frames.append(cur.select(F.lit(family).alias("family"), *SERIES, "year", "obs_date"))
-    rows = frames[0].unionByName(frames[1])
+    rows = daily.with_date(kept_of_both(Inputs.read(spark, root)))
     out = rows.groupBy("family", *SERIES, "year").agg(F.count_distinct("obs_date").cast("int").alias("days_present"))
     out = out.withColumn("days_in_year", calendar.days_in_year(F.col("year")))
     return out.withColumn("completeness", F.col("days_present") / F.col("days_in_year"))
@@ -396,20 +391,17 @@ def pressure_drop_days(spark: SparkSession, root: str, drop: float = 10.0) -> Da
 def temperature_pressure_correlation(spark: SparkSession, root: str, min_pairs: int = 30) -> DataFrame:
     """Pearson correlation of daily mean temperature and daily mean pressure
     (hPa) per site and calendar month."""
-    inputs = Inputs.read(spark, root)
-    temp = daily.with_daily_mean(current_of(inputs, "temperature")).where(F.col("daily_mean").isNotNull())
-    pres = daily.with_date(current_of(inputs, "pressure"))
+    columns = [*S.TEMPERATURE_MEASURES[:3], *S.PRESSURE_MEASURES[:3], "air_pressure_unit"]
+    both = daily.with_daily_mean(current_of_both(Inputs.read(spark, root), columns))
     unit = F.col("air_pressure_unit")
     hpa = [units.to_hpa(F.col(c), unit) for c in S.PRESSURE_MEASURES[:3]]
     present = [F.when(h.isNotNull(), 1).otherwise(0) for h in hpa]
     total = sum((F.coalesce(h, F.lit(0.0)) for h in hpa), F.lit(0.0))
     count = present[0] + present[1] + present[2]
-    pres = pres.select(*SERIES, "obs_date", F.when(count > 0, total / count).alias("pressure")).where(
-        F.col("pressure").isNotNull()
-    )
-    t = temp.select(*SERIES, "obs_date", "month", "daily_mean")
-    cond = [t[c].eqNullSafe(pres[c]) for c in SERIES + ["obs_date"]]
-    pairs = t.join(pres, cond).select(t["site_id"], t["month"], "daily_mean", "pressure")
+    values = both.select(*SERIES, "obs_date", "month", "daily_mean", F.when(count > 0, total / count).alias("pressure"))
+    # a day has at most one row of each family
+    pairs = values.groupBy(*SERIES, "obs_date", "month").agg(F.max("daily_mean").alias("daily_mean"), F.max("pressure").alias("pressure"))
+    pairs = pairs.where(F.col("daily_mean").isNotNull() & F.col("pressure").isNotNull())
     out = pairs.groupBy("site_id", "month").agg(
         F.count(F.lit(1)).alias("pairs"), F.corr("daily_mean", "pressure").alias("r")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import revisions
 from almanac.plans.incremental import archive_key
-from almanac.plans.load import Inputs, kept_rows
+from almanac.plans.load import Inputs, kept_of_both, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
@@ -39,6 +39,11 @@ def current_of(inputs: Inputs, family: str) -> DataFrame:
     return revisions.current_rows(kept_with_delivery(inputs, family), family)
 
 
+def current_of_both(inputs: Inputs, columns: list[str]) -> DataFrame:
+    """Current rows of both families, with their ``family`` and ``columns``, from one scan."""
+    return revisions.latest_per_key(kept_of_both(inputs, columns, keep=["delivered_at"]), key=["family", *revisions.NATURAL_KEY])
+
+
 def upsert_revisions(spark: SparkSession, root: str, family: str, name: str | None = None) -> DataFrame:
     """Merge the kept rows of ``root`` into the family's current table, by default
     the published one.
@@ -84,8 +89,14 @@ def merge_into_table(
         merged = revisions.current_rows(updates.select(*cols), family)
     else:
         merged = revisions.merge(spark.read.parquet(last), updates, family)
+    return publish_version(spark, merged.select(*cols), name, base_location)
+
+
+def publish_version(spark: SparkSession, rows: DataFrame, name: str, base_location: str | None = None) -> DataFrame:
+    """Write ``rows`` as a complete new version of the current table ``name`` and switch to it."""
+    base_location = base_location or catalog.default_location(spark, name)
     version = os.path.join(base_location, f"version={uuid.uuid4().hex}")
-    merged.select(*cols).write.mode("errorifexists").parquet(version)
+    rows.write.mode("errorifexists").parquet(version)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(version, now)], VERSIONS).coalesce(1).write.mode("append").parquet(os.path.join(base_location, "_versions"))
     catalog.create_database(spark, name.split(".")[0])

@@ -90,6 +90,19 @@ def kept_rows(inputs: Inputs, family: str, typed: bool = True, keep: list[str] |
     return parse.bind_kept(classified_lines(inputs, family), family, typed, keep=keep)
 
 
+def kept_of_both(inputs: Inputs, columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Typed rows that either load keeps, with their ``family``, from one scan of the lines.
+
+    Each row has its line identity, the day, the station type and ``columns``:
+    measures and unit labels of either table, NULL where the row's layout has none.
+    """
+    files = files_of(inputs).where(F.col("family").isNotNull())
+    lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
+    classified = parse.classify(parse.lines_with_layout(lines, files))
+    body = [*S.KEYS, S.STATION, *(columns or [])]
+    return parse.bind_kept(classified, None, keep=["family", *(keep or [])], body=body)
+
+
 def kept_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows the temperature load keeps, without writing them."""
     return kept_rows(Inputs.read(spark, root), "temperature")
@@ -151,14 +164,7 @@ def refused_table(family: str) -> str:
 
 def list_refused_files(spark: SparkSession, inputs: Inputs, family: str) -> int:
     """Write the refused files as a table beside the loaded one; returns how many."""
-    name = refused_table(family)
-    location = catalog.fresh_location(spark, name)
-    refused_files(inputs).write.parquet(location)
-    catalog.create_database(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    listed = spark.read.parquet(location)
-    spark.catalog.createTable(name, path=location, source="parquet", schema=listed.schema)
-    return listed.count()
+    return catalog.publish_flat(refused_files(inputs), refused_table(family)).count()
 
 
 def load_family(

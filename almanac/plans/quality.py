@@ -16,23 +16,13 @@ from almanac.functions import calendar, units
 from almanac.functions import lines as L
 from almanac.operators import daily, parse
 from almanac.operators.ordered import with_previous
-from almanac.plans.load import Inputs, classified_lines, files_of, kept_rows
+from almanac.plans.load import Inputs, classified_lines, files_of, kept_of_both, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
 NATURAL_KEY = ["site_id", "year", "month", "day", S.STATION]
 
 
-def _both_families(inputs: Inputs, keep: list[str] | None = None) -> DataFrame:
-    """Kept rows of both loads with ``family``, line identity, keys and the
-    given extra columns (NULL where a family lacks a column)."""
-    frames = []
-    for family in S.FAMILIES:
-        rows = kept_rows(inputs, family, keep=keep)
-        frames.append(rows.withColumn("family", F.lit(family)))
-    return frames[0].unionByName(frames[1], allowMissingColumns=True)
-
-
 # ------------------------------------------------------------------ lines
 
 
@@ -125,31 +115,24 @@ def late_landed_lines(spark: SparkSession, root: str, late_seconds: int = 3600)
 
 def duplicate_days(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys held by more than one kept row, with how many variants."""
-    inputs = Inputs.read(spark, root)
-    frames = []
-    for family in S.FAMILIES:
-        rows = kept_rows(inputs, family)
-        measures = F.struct(*[F.col(c) for c in S.measure_columns(family)])
-        frames.append(rows.select(F.lit(family).alias("family"), *NATURAL_KEY, "file_id", F.to_json(measures).alias("_m")))
-    rows = frames[0].unionByName(frames[1])
-    out = rows.groupBy("family", *NATURAL_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("file_id").alias("files"),
-        F.count_distinct("_m").alias("variants"),
+    key = ["family", *NATURAL_KEY]
+    rows = kept_of_both(Inputs.read(spark, root), parse.ALL_MEASURES).select(*key, "file_id", F.struct(*parse.ALL_MEASURES).alias("_m"))
+    out = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("files"), F.count_distinct("_m").alias("variants")
     )
     return out.where(F.col("rows") >= 2)
 
 
 def impossible_dates(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows whose year, month and day are not a real Gregorian date."""
-    rows = _both_families(Inputs.read(spark, root))
+    rows = kept_of_both(Inputs.read(spark, root))
     bad = ~calendar.is_real_date(F.col("year"), F.col("month"), F.col("day"))
     return rows.where(bad).select("file_id", "line_no", "family", "site_id", "year", "month", "day")
 
 
 def out_of_era_lines(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows whose year lies outside their declared layout's years."""
-    rows = _both_families(Inputs.read(spark, root), keep=["layout", "first_year", "last_year"])
+    rows = kept_of_both(Inputs.read(spark, root), keep=["layout", "first_year", "last_year"])
     out = rows.where((F.col("year") < F.col("first_year")) | (F.col("year") > F.col("last_year")))
     return out.select("file_id", "line_no", "site_id", "layout", "year", "first_year", "last_year")
 
@@ -160,7 +143,7 @@ def missing_day_runs(spark: SparkSession, root: str) -> DataFrame:
     Dates are first reduced to distinct dates per series (bounded by the
     calendar), then consecutive dates are paired with ``lead``.
     """
-    rows = daily.with_date(_both_families(Inputs.read(spark, root)))
+    rows = daily.with_date(kept_of_both(Inputs.read(spark, root)))
     dates = rows.select("family", "site_id", S.STATION, "obs_date").distinct()
     w = Window.partitionBy("family", "site_id", S.STATION).orderBy("obs_date")
     pairs = dates.withColumn("_next", F.lead("obs_date").over(w))
@@ -203,20 +186,10 @@ def era_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_value_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of missing readings per layout, year and measure the layout lists."""
-    inputs = Inputs.read(spark, root)
-    frames = []
-    for family in S.FAMILIES:
-        rows = kept_rows(inputs, family, keep=["layout", "fields"])
-        cells = F.array(
-            *[F.struct(F.lit(c).alias("measure"), F.col(c).isNull().alias("missing")) for c in S.measure_columns(family)]
-        )
-        exploded = rows.select("layout", "year", "fields", F.explode(cells).alias("c"))
-        frames.append(
-            exploded.where(F.array_contains(F.col("fields"), F.col("c.measure"))).select(
-                "layout", "year", F.col("c.measure").alias("measure"), F.col("c.missing").alias("missing")
-            )
-        )
-    cells = frames[0].unionByName(frames[1])
+    rows = kept_of_both(Inputs.read(spark, root), parse.ALL_MEASURES, keep=["layout", "fields"])
+    cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).isNull().alias("missing")) for c in parse.ALL_MEASURES])
+    listed = F.filter(cells, lambda c: F.array_contains(F.col("fields"), c["measure"]))
+    cells = rows.select("layout", "year", F.inline(listed))
     out = cells.groupBy("layout", "year", "measure").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("missing"), 1)).alias("missing")
     )
@@ -260,25 +233,20 @@ def _measure_unit(name: str) -> Column:
 
 def observations_long(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-NULL reading of both loaded tables."""
-    inputs = Inputs.read(spark, root)
-    frames = []
-    for family in S.FAMILIES:
-        rows = kept_rows(inputs, family)
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("measure"),
-                    F.lit(_time_of_day(c)).alias("time_of_day"),
-                    F.col(c).alias("value"),
-                    _measure_unit(c).alias("unit"),
-                )
-                for c in S.measure_columns(family)
-            ]
-        )
-        frames.append(
-            rows.select("file_id", "line_no", "site_id", "year", "month", "day", S.STATION, F.inline(cells))
-        )
-    out = frames[0].unionByName(frames[1]).where(F.col("value").isNotNull())
+    rows = kept_of_both(Inputs.read(spark, root), parse.ALL_MEASURES + S.UNIT_LABELS)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("measure"),
+                F.lit(_time_of_day(c)).alias("time_of_day"),
+                F.col(c).alias("value"),
+                _measure_unit(c).alias("unit"),
+            )
+            for c in parse.ALL_MEASURES
+        ]
+    )
+    read = F.filter(cells, lambda c: c["value"].isNotNull())
+    out = rows.select("file_id", "line_no", "site_id", "year", "month", "day", S.STATION, F.inline(read))
     return out.select(
         "file_id", "line_no", "measure", "site_id", "year", "month", "day", S.STATION, "time_of_day", "value", "unit"
     )

@@ -102,6 +102,18 @@ def publish(df: DataFrame, name: str, schema: T.StructType, partition_by: list[s
     return location
 
 
+def publish_flat(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder, make it the unpartitioned table ``name`` and return what was written."""
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(location)
+    create_database(spark, name.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    written = spark.read.parquet(location)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=written.schema)
+    return written
+
+
 def partitioned(df: DataFrame, partition_by: list[str] = S.PARTITION_BY) -> DataFrame:
     """Route rows to their partition before the write.
 
