@@ -5,8 +5,9 @@ Sites are bucketed in a latitude/longitude grid; each site looks only at
 the 3 x 3 block of cells around its own.  The search is exact: a site is
 settled at a level when its k-th candidate is closer than the nearest point
 outside the searched block (a great-circle bound), otherwise it moves on to
-the next, coarser level.  The coarsest level covers the whole sphere, so
-every site is settled.  Sites sharing exact coordinates are thinned first
+the next, coarser level.  The first level is the coarsest without crowded
+cells, so most sites are settled at once; the coarsest covers the whole
+sphere, so every site is settled.  Sites sharing exact coordinates are thinned first
 to the k+1 smallest ids per location, which are the only ones any site
 can rank.
 """
@@ -23,13 +24,14 @@ from almanac.functions.geo import EARTH_RADIUS_KM, haversine_km
 from almanac.operators import daily
 from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_of
-from almanac.plans.load import Inputs, kept_rows
+from almanac.plans.load import Inputs, kept_of_both
 from almanac.session import ensure_checkpoint_dir
 from almanac.sources import catalog, tables
 from almanac.sources import schemas as S
 
 # Grid cell sizes in degrees, fine to coarse; each divides 180 and 360.
-GRID_LEVELS = (0.1, 0.5, 2.0, 10.0, 45.0, 180.0)
+GRID_LEVELS = (0.004, 0.02, 0.1, 0.5, 2.0, 10.0, 45.0, 180.0)
+CROWD = 256  # sites a cell of the first level may hold
 OFFSETS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
 
 
@@ -62,34 +64,35 @@ def _covered_km(size: float) -> Column:
 def _locations(sites: DataFrame, keep: int) -> DataFrame:
     """At most ``keep`` smallest site ids per exact location.
 
-    ``keep`` rounds each take the smallest remaining id per location with a
-    partially aggregated ``min`` and remove it with an anti join, so a
-    location shared by very many sites is never gathered into one task.
+    Spark applies the limit on the rank before the shuffle too, so a location
+    shared by very many sites sends only a few of each task's rows.
     """
     loc = ["latitude", "longitude"]
-    remaining = sites.select("site_id", *loc)
-    picked: list[DataFrame] = []
-    for _ in range(keep):
-        smallest = remaining.groupBy(*loc).agg(F.min("site_id").alias("site_id"))
-        picked.append(smallest)
-        remaining = remaining.join(smallest.select("site_id"), "site_id", "left_anti")
-    out = picked[0]
-    for frame in picked[1:]:
-        out = out.unionByName(frame)
-    return out.select("site_id", *loc)
+    rank = F.row_number().over(Window.partitionBy(*loc).orderBy("site_id"))
+    return sites.select("site_id", *loc, rank.alias("_rank")).where(F.col("_rank") <= keep).drop("_rank")
+
+
+def _first_level(points: DataFrame) -> int:
+    """The coarsest level at which no cell holds more than ``CROWD`` sites."""
+    sizes = F.explode(F.array(*[F.lit(s) for s in GRID_LEVELS])).alias("size")
+    cell = [F.floor((F.col("latitude") + 90.0) / F.col("size")), F.floor((F.col("longitude") + 180.0) / F.col("size"))]
+    held = points.select("latitude", "longitude", sizes).groupBy("size", *[c.alias(n) for c, n in zip(cell, "ij")]).count()
+    crowded = held.where(F.col("count") > CROWD).agg(F.min("size")).first()[0]
+    free = [level for level, size in enumerate(GRID_LEVELS) if crowded is None or size < crowded]
+    return free[-1] if free else 0
 
 
 def nearest_neighbours(sites: DataFrame, k: int = 3) -> DataFrame:
     """``site_id, rank, neighbour_id, distance_km`` for the k nearest other sites."""
     spark = sites.sparkSession
     ensure_checkpoint_dir(spark)
-    points = _locations(sites.select("site_id", "latitude", "longitude"), k + 1)
+    points = _locations(sites, k + 1).checkpoint()
     pending = sites.select(
         F.col("site_id").alias("q_id"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")
     )
     settled: list[DataFrame] = []
-    for level, size in enumerate(GRID_LEVELS):
-        last = level == len(GRID_LEVELS) - 1
+    for size in GRID_LEVELS[_first_level(points) :]:
+        last = size == GRID_LEVELS[-1]
         ncols = int(round(360 / size))
         q = _cells(pending, size, "q_lat", "q_lon", "q")
         p = _cells(points, size, "latitude", "longitude", "p")
@@ -120,6 +123,8 @@ def nearest_neighbours(sites: DataFrame, k: int = 3) -> DataFrame:
         if last:
             break
         pending = pending.join(done, "q_id", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
     out = settled[0]
     for frame in settled[1:]:
         out = out.unionByName(frame)
@@ -175,9 +180,7 @@ SITE_CATALOG_TABLE = f"{S.DATABASE}.site_catalog"
 
 def site_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Clean site directory with the span of kept observations per site."""
-    inputs = Inputs.read(spark, root)
-    frames = [kept_rows(inputs, family).select("site_id", "year") for family in S.FAMILIES]
-    spans = frames[0].unionByName(frames[1]).groupBy("site_id").agg(
+    spans = kept_of_both(Inputs.read(spark, root)).groupBy("site_id").agg(
         F.count(F.lit(1)).alias("kept_rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
     sites = tables.read_sites(spark, root).withColumn("site_name", clean_name(F.col("site_name")))
