@@ -20,6 +20,7 @@ from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_of
 from almanac.plans.load import Inputs
 from almanac.plans.sites import nearest_neighbours
+from almanac.plans.weather import daily_temperatures, daily_weather
 from almanac.sources import schemas as S
 from almanac.sources import tables
 
@@ -105,170 +106,194 @@ def forecast_next_day_noon(spark: SparkSession, root: str, split_year: int = 200
 
 # ------------------------------------------------------------ imputation
 
+READINGS = ["morning_temp", "noon_temp", "evening_temp", "max_temp", "min_temp"]
 
-def _neighbour_noon(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
-    """Per site and date: mean noon of the site's three nearest sites (over
-    their station types), and how many of them reported."""
-    near = broadcast_if_small(nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id"))
-    theirs = days.groupBy(F.col("site_id").alias("neighbour_id"), "obs_date").agg(F.avg("noon").alias("_their"))
-    return (
-        near.join(theirs, "neighbour_id")
-        .groupBy("site_id", "obs_date")
-        .agg(F.avg("_their").alias("neighbour_noon"), F.count(F.lit(1)).cast("int").alias("neighbours_used"))
+
+def site_anomalies(days: DataFrame) -> DataFrame:
+    """Each reading of a site and day as ``anomaly`` from the site's ``normal`` for it and the calendar month.
+
+    ``days`` has ``site_id``, ``obs_date`` and the readings; station types are averaged.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in READINGS])
+    read = days.select("site_id", "obs_date", F.inline(cells)).where(F.col("value").isNotNull())
+    values = read.groupBy("site_id", "obs_date", "measure").agg(F.avg("value").alias("value")).withColumn("month", F.month("obs_date"))
+    normals = values.groupBy("site_id", "measure", "month").agg(F.avg("value").alias("normal"))
+    return values.join(normals, ["site_id", "measure", "month"]).withColumn("anomaly", F.col("value") - F.col("normal"))
+
+
+def with_predictors(days: DataFrame, near: DataFrame) -> DataFrame:
+    """Every reading of every day that its site or a neighbour reported, missing ones
+    included, with ``own``, the mean anomaly of the site's other readings that day,
+    and ``theirs``, that of the same reading at its neighbours."""
+    known = site_anomalies(days)
+    # up to five readings a site and day
+    by_day = known.groupBy("site_id", "obs_date").agg(F.sum("anomaly").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    theirs = (
+        known.select(F.col("site_id").alias("neighbour_id"), "obs_date", "measure", "anomaly")
+        .join(near, "neighbour_id")
+        .groupBy("site_id", "obs_date", "measure")
+        .agg(F.avg("anomaly").alias("theirs"))
     )
+    reported = by_day.select("site_id", "obs_date", F.explode(F.array(*map(F.lit, READINGS))).alias("measure"))
+    grid = reported.join(theirs, ["site_id", "obs_date", "measure"], "full").join(by_day, ["site_id", "obs_date"], "left")
+    rows = grid.join(known.select("site_id", "obs_date", "measure", "value", "anomaly"), ["site_id", "obs_date", "measure"], "left")
+    others = F.coalesce("_n", F.lit(0)) - F.when(F.col("anomaly").isNull(), 0).otherwise(1)
+    own = (F.col("_sum") - F.coalesce("anomaly", F.lit(0.0))) / others
+    return rows.withColumn("own", F.when(others > 0, own)).drop("_sum", "_n")
 
 
-def impute_missing_readings_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fill missing noon readings from the site's neighbours.
+def impute(days: DataFrame, near: DataFrame) -> DataFrame:
+    """Missing readings, predicted from the site's other readings of that day and its neighbours.
 
-    Per site, noon is regressed on the mean noon of its nearest sites on the
-    same date (grouped ``regr_slope`` / ``regr_intercept``, one distributed
-    aggregate).  Every current row whose noon is NULL and whose neighbours
-    reported that day gets ``imputed_noon``; ``fit_days`` and ``r2`` describe
-    the site's model.
+    Per site and reading a least-squares fit weighs both predictors; where only
+    one is there, a fit to that one alone is used.  Readings that the site did not
+    take at all that year are left missing.
     """
-    cur = _series_key(daily.with_date(current_of(Inputs.read(spark, root), "temperature")))
-    days = cur.where(F.col(NOON).isNotNull()).select(*SERIES, "obs_date", F.col(NOON).alias("noon"))
-    neighbours = _neighbour_noon(spark, root, days)
-    training = days.join(neighbours, ["site_id", "obs_date"])
-    models = training.groupBy("site_id").agg(
-        F.regr_slope("noon", "neighbour_noon").alias("slope"),
-        F.regr_intercept("noon", "neighbour_noon").alias("intercept"),
-        F.regr_r2("noon", "neighbour_noon").alias("r2"),
+    rows = with_predictors(days, near).withColumn("year", F.year("obs_date"))
+    a, b, y = F.col("own"), F.col("theirs"), F.col("anomaly")
+    pair = a.isNotNull() & b.isNotNull()
+    sums = {"aa": a * a, "ab": a * b, "bb": b * b, "ay": a * y, "by": b * y}
+    fits = rows.where(y.isNotNull()).groupBy("site_id", "measure").agg(
+        *[F.sum(F.when(pair, product)).alias(name) for name, product in sums.items()],
+        (F.sum(a * y) / F.nullif(F.sum(F.when(y.isNotNull(), a * a)), F.lit(0.0))).alias("own_alone"),
+        (F.sum(b * y) / F.nullif(F.sum(F.when(y.isNotNull(), b * b)), F.lit(0.0))).alias("theirs_alone"),
         F.count(F.lit(1)).alias("fit_days"),
-    ).where(F.col("slope").isNotNull())
-    missing = cur.where(F.col(NOON).isNull()).select(*SERIES, "obs_date")
-    out = missing.join(neighbours, ["site_id", "obs_date"]).join(models, "site_id")
-    return out.select(
-        *SERIES,
-        "obs_date",
-        (F.col("intercept") + F.col("slope") * F.col("neighbour_noon")).alias("imputed_noon"),
-        "neighbour_noon",
-        "neighbours_used",
+    )
+    # predictors that move together don't tell their weights apart
+    det = F.col("aa") * F.col("bb") - F.col("ab") * F.col("ab")
+    apart = F.when(det > 1e-6 * F.col("aa") * F.col("bb"), det)
+    weights = fits.select(
+        "site_id",
+        "measure",
         "fit_days",
-        "r2",
+        "own_alone",
+        "theirs_alone",
+        ((F.col("bb") * F.col("ay") - F.col("ab") * F.col("by")) / apart).alias("own_weight"),
+        ((F.col("aa") * F.col("by") - F.col("ab") * F.col("ay")) / apart).alias("theirs_weight"),
     )
+    years = rows.where(y.isNotNull()).select("site_id", "measure", "year").distinct()
+    missing = rows.where(y.isNull()).join(years, ["site_id", "measure", "year"]).join(weights, ["site_id", "measure"])
+    normals = site_anomalies(days).select("site_id", "measure", "month", "normal").distinct()
+    placed = missing.withColumn("month", F.month("obs_date")).join(normals, ["site_id", "measure", "month"])
+    anomaly = F.coalesce(F.col("own_weight") * a + F.col("theirs_weight") * b, F.col("theirs_alone") * b, F.col("own_alone") * a)
+    return placed.withColumn("imputed", F.col("normal") + anomaly).where(F.col("imputed").isNotNull()).select(
+        "site_id", "obs_date", "measure", "imputed", F.col("own").alias("own_anomaly"), F.col("theirs").alias("neighbour_anomaly"), "fit_days"
+    )
+
+
+def _near(spark: SparkSession, root: str) -> DataFrame:
+    return broadcast_if_small(nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id"))
+
+
+def impute_missing_readings_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fill missing temperature readings of all times of day (see :func:`impute`)."""
+    return impute(daily_temperatures(spark, root).checkpoint(), _near(spark, root))
 
 
 # -------------------------------------------------------- homogenization
 
 
-def homogenize_series(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
-    """Annual means adjusted for breaks at changes of delivery format.
+def homogenize(months: DataFrame, near: DataFrame, min_months: int = 12) -> DataFrame:
+    """Annual means adjusted for breaks between the ``segment``s of a site's series.
+
+    ``months`` has one row per site, year and month: ``segment``, ``days`` and
+    ``level``.  A segment's offset from the site's latest one is measured against
+    each neighbour on its own, over months that both reported, and then averaged;
+    so a neighbour that comes or goes isn't taken for a break.  A pair of segments
+    needs ``min_months`` such months each, or the segment stays as it is.  A break
+    that all neighbours share at the same time can't be told from a change of climate.
 
-    A site's series is cut into segments by the layout its files declared
-    (format eras mark instrument, station and format changes).  In each
-    segment the mean difference between the site and its nearest sites is
-    compared with that of the site's latest segment; the difference is the
-    segment's offset and is removed from its annual means, so decades
-    measured with different set-ups compare fairly.
+    Anomalies from the calendar month's normal are averaged, so a year with
+    missing months isn't colder or warmer for it.  One row per site and year.
     """
-    inputs = Inputs.read(spark, root)
-    cur = daily.with_daily_mean(current_of(inputs, "temperature")).where(F.col("daily_mean").isNotNull())
-    files = inputs.deliveries.select("file_id", "layout")
-    days = cur.join(broadcast_if_small(files), "file_id").select("site_id", "obs_date", "year", "layout", "daily_mean")
-    site_days = days.groupBy("site_id", "obs_date", "year").agg(
-        F.avg("daily_mean").alias("site_mean"), F.max("layout").alias("layout")
-    )
-    near = broadcast_if_small(nearest_neighbours(tables.read_sites(spark, root)).select("site_id", "neighbour_id"))
-    theirs = site_days.select(F.col("site_id").alias("neighbour_id"), "obs_date", F.col("site_mean").alias("_their"))
-    diffs = (
-        site_days.join(near, "site_id")
-        .join(theirs, ["neighbour_id", "obs_date"])
-        .groupBy("site_id", "obs_date", "year", "layout", "site_mean")
-        .agg(F.avg("_their").alias("neighbour_mean"))
-        .withColumn("diff", F.col("site_mean") - F.col("neighbour_mean"))
-    )
-    segments = diffs.groupBy("site_id", "layout").agg(
-        F.avg("diff").alias("segment_diff"), F.max("year").alias("segment_end"), F.count_distinct("year").alias("segment_years")
-    )
-    latest = Window.partitionBy("site_id").orderBy(F.col("segment_end").desc(), F.col("layout").desc())
-    reference = segments.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(
-        "site_id", F.col("segment_diff").alias("reference_diff")
+    normals = Window.partitionBy("site_id", "month")  # one row a year
+    months = months.withColumn("_normal", F.avg("level").over(normals)).withColumn("_a", F.col("level") - F.col("_normal"))
+    theirs = months.select(F.col("site_id").alias("neighbour_id"), "year", "month", F.col("_a").alias("_b"))
+    pairs = months.join(near, "site_id").join(theirs, ["neighbour_id", "year", "month"])
+    segments = pairs.groupBy("site_id", "neighbour_id", "segment").agg(F.avg(F.col("_a") - F.col("_b")).alias("_diff"), F.count(F.lit(1)).alias("_n"))
+    segments = segments.where(F.col("_n") >= min_months)
+    last = months.groupBy("site_id").agg(F.max_by("segment", F.struct("year", "month")).alias("segment"))
+    reference = segments.join(last, ["site_id", "segment"]).select("site_id", "neighbour_id", F.col("_diff").alias("_reference"))
+    offsets = segments.join(reference, ["site_id", "neighbour_id"]).groupBy("site_id", "segment").agg(F.avg(F.col("_reference") - F.col("_diff")).alias("_offset"))
+    adjusted = months.join(offsets, ["site_id", "segment"], "left").withColumn("_offset", F.coalesce("_offset", F.lit(0.0)))
+    usual = months.groupBy("site_id", "month").agg(F.first("_normal").alias("_normal")).groupBy("site_id").agg(F.avg("_normal").alias("_usual"))
+    years = adjusted.groupBy("site_id", "year").agg(
+        F.sum("days").alias("days"), F.avg("_a").alias("_a"), F.avg("_offset").alias("adjustment"), F.max_by("segment", "days").alias("segment")
     )
-    offsets = segments.join(reference, "site_id").withColumn(
-        "adjustment",
-        F.when(F.col("segment_years") >= min_years, F.col("reference_diff") - F.col("segment_diff")).otherwise(F.lit(0.0)),
+    annual = F.col("_usual") + F.col("_a")
+    return years.join(usual, "site_id").select(
+        "site_id", "year", "segment", "days", annual.alias("annual_mean"), "adjustment", (annual + F.col("adjustment")).alias("homogenized_mean")
     )
-    annual = site_days.groupBy("site_id", "year", "layout").agg(
-        daily.mean(F.col("site_mean")).alias("annual_mean"), F.count(F.lit(1)).alias("days")
-    )
-    out = annual.join(offsets.select("site_id", "layout", "adjustment"), ["site_id", "layout"], "left")
-    out = out.withColumn("adjustment", F.coalesce(F.col("adjustment"), F.lit(0.0)))
-    return out.select(
-        "site_id",
-        "year",
-        F.col("layout").alias("segment"),
-        "days",
-        "annual_mean",
-        "adjustment",
-        (F.col("annual_mean") + F.col("adjustment")).alias("homogenized_mean"),
+
+
+def homogenize_series(spark: SparkSession, root: str) -> DataFrame:
+    """Annual mean temperatures of each site, adjusted where the layout of its files changed.
+
+    A layout stands for a format era, and so for its instruments and station
+    type.  A month's segment is the layout that gave most of its days.
+    """
+    inputs = Inputs.read(spark, root)
+    cur = daily.with_daily_mean(current_of(inputs, "temperature")).where(F.col("daily_mean").isNotNull())
+    days = cur.join(broadcast_if_small(inputs.deliveries.select("file_id", "layout")), "file_id")
+    parts = days.groupBy("site_id", "year", "month", "layout").agg(F.sum("daily_mean").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    months = parts.groupBy("site_id", "year", "month").agg(
+        F.max_by("layout", F.struct("_n", "layout")).alias("segment"), F.sum("_n").alias("days"), (F.sum("_sum") / F.sum("_n")).alias("level")
     )
+    return homogenize(months.checkpoint(), _near(spark, root))
 
 
 # ---------------------------------------------------------- change points
 
-# Smallest shift reported, per family, in the family's stored units.
+# Smallest shift reported: degrees, and hPa.
 SHIFT_THRESHOLD = {"temperature": 1.5, "pressure": 3.0}
 
 
-def _monthly_levels(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs.read(spark, root)
-    temp = daily.with_daily_mean(current_of(inputs, "temperature")).where(F.col("daily_mean").isNotNull())
-    pres = daily.with_date(current_of(inputs, "pressure"))
-    readings = F.array(*[F.col(c) for c in S.PRESSURE_MEASURES[:3]])
-    pres = pres.select(*SERIES, "year", "month", "air_pressure_unit", F.explode(readings).alias("value")).where(
-        F.col("value").isNotNull()
-    )
-    t = temp.select(F.lit("temperature").alias("family"), *SERIES, "year", "month", F.lit("deg C").alias("unit"), F.col("daily_mean").alias("value"))
-    p = pres.select(F.lit("pressure").alias("family"), *SERIES, "year", "month", F.col("air_pressure_unit").alias("unit"), "value")
-    monthly = t.unionByName(p).groupBy("family", *SERIES, "unit", "year", "month").agg(daily.mean(F.col("value")).alias("level"))
-    normal = F.avg("level").over(Window.partitionBy("family", *SERIES, "unit", "month"))
-    joined = monthly.select("family", *SERIES, "unit", "year", "month", (F.col("level") - normal).alias("anomaly"))
-    return joined.withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
-
-
-def detect_change_points(spark: SparkSession, root: str, span_months: int = 24) -> DataFrame:
-    """Months where a series' level shifts.
-
-    Monthly anomalies (level minus the series' normal for the calendar
-    month) are compared across each month boundary: the mean of the
-    ``span_months`` months after it minus the mean of those before it.
-    Boundaries where that shift exceeds the family's threshold and is the
-    largest within ``span_months`` either side are reported.  Series are
-    split by unit, so unit changes never count as shifts.
+def change_points(months: DataFrame, span_months: int = 24) -> DataFrame:
+    """Months in which a series' level shifts.
+
+    ``months`` has ``family``, ``site_id``, ``year``, ``month`` and ``level``.
+    Levels are compared with the normal of their calendar month.  For each month
+    the mean of the ``span_months`` from it on is set against that of those
+    before it; a shift is reported where it exceeds the family's threshold and is
+    the largest within ``span_months`` either side.
     """
-    levels = _monthly_levels(spark, root)
-    key = ["family", *SERIES, "unit"]
-    order = Window.partitionBy(*key).orderBy("_m")
-    before = order.rangeBetween(-span_months, -1)
-    after = order.rangeBetween(0, span_months - 1)
-    scored = levels.select(
+    key = ["family", "site_id"]
+    order = Window.partitionBy(*key).orderBy("_m")  # a row a month
+    before, after = order.rangeBetween(-span_months, -1), order.rangeBetween(0, span_months - 1)
+    anomaly = F.col("level") - F.avg("level").over(Window.partitionBy(*key, "month"))
+    scored = months.withColumn("anomaly", anomaly).withColumn("_m", F.col("year") * 12 + F.col("month") - 1).select(
         *key,
         "year",
         "month",
         "_m",
         F.avg("anomaly").over(before).alias("before_mean"),
         F.avg("anomaly").over(after).alias("after_mean"),
-        F.count("anomaly").over(before).alias("months_before"),
-        F.count("anomaly").over(after).alias("months_after"),
+        F.count("anomaly").over(before).cast("int").alias("months_before"),
+        F.count("anomaly").over(after).cast("int").alias("months_after"),
     ).withColumn("shift", F.col("after_mean") - F.col("before_mean"))
-    threshold = F.when(F.col("family") == "temperature", F.lit(SHIFT_THRESHOLD["temperature"])).otherwise(
-        F.lit(SHIFT_THRESHOLD["pressure"])
-    )
-    local = order.rangeBetween(-span_months, span_months)
-    enough = (F.col("months_before") >= span_months // 2) & (F.col("months_after") >= span_months // 2)
-    candidates = scored.where(enough).withColumn("_peak", F.max(F.abs("shift")).over(local))
-    found = candidates.where((F.abs(F.col("shift")) >= threshold) & (F.abs(F.col("shift")) == F.col("_peak")))
+    least = F.coalesce(*[F.when(F.col("family") == family, F.lit(limit)) for family, limit in SHIFT_THRESHOLD.items()])
+    enough = F.least("months_before", "months_after") >= span_months // 2
+    peak = F.max(F.abs("shift")).over(order.rangeBetween(-span_months, span_months))
+    found = scored.where(enough).withColumn("_peak", peak).where((F.abs("shift") >= least) & (F.abs("shift") == F.col("_peak")))
     return found.select(
-        *key,
-        F.make_date("year", "month", F.lit(1)).alias("change_date"),
-        "before_mean",
-        "after_mean",
-        "shift",
-        F.col("months_before").cast("int").alias("months_before"),
-        F.col("months_after").cast("int").alias("months_after"),
+        *key, F.make_date("year", "month", F.lit(1)).alias("change_date"), "before_mean", "after_mean", "shift", "months_before", "months_after"
+    )
+
+
+def detect_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a site's temperature or air pressure shifts (see :func:`change_points`).
+
+    Readings of all eras and station types make one series a site: temperatures
+    in degrees and pressures in hPa, those of the early barometer included.
+    """
+    days = daily_weather(spark, root)
+    hpa = F.array_compact(F.array("morning_hpa", "noon_hpa", "evening_hpa"))
+    pressure = F.aggregate(hpa, F.lit(0.0), lambda total, v: total + v) / F.nullif(F.size(hpa), F.lit(0))
+    levels = F.array(
+        F.struct(F.lit("temperature").alias("family"), F.col("mean_temp").alias("value")), F.struct(F.lit("pressure").alias("family"), pressure.alias("value"))
     )
+    values = days.select("site_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), F.inline(levels)).where(F.col("value").isNotNull())
+    return change_points(values.groupBy("family", "site_id", "year", "month").agg(daily.mean(F.col("value")).alias("level")))
 
 
 # ------------------------------------------------------------- clusters
