@@ -26,12 +26,12 @@ def union_eras(frames: list[DataFrame]) -> DataFrame:
     return conform.union_eras(frames)
 
 
-def check_paths(paths: dict[str, str], layout_names: list[str], family: str | None = None) -> None:
-    """Raise unless every key names a layout and every path is given."""
+def check_paths(paths: dict[str, str], layout_names: list[str]) -> None:
+    """Raise unless every layout has a path and every key names a layout."""
     unknown = sorted(set(paths) - set(layout_names))
     if unknown:
         raise KeyError(f"unknown layouts: {unknown}")
-    empty = sorted(name for name, path in paths.items() if not path)
+    empty = sorted(name for name in layout_names if not paths.get(name))
     if empty:
         raise ValueError(f"no path for layouts: {empty}")
 
@@ -100,9 +100,10 @@ def load_text(
 ) -> DataFrame:
     """Load one text path per layout into a published table; returns the load's report.
 
-    ``paths`` is checked before anything is read.  Text files name no files or
-    line numbers, so the table has the day's columns only.  By default it is
-    the family's text table, which stands beside the one loaded from landed lines.
+    Every layout of the family needs a path that exists; this is checked before
+    anything is written.  Text files name no files or line numbers, so the table
+    has the day's columns only.  By default it is the family's text table, which
+    stands beside the one loaded from landed lines.
     """
     # a dozen rows: the archive's eras
     known = [r["layout"] for r in layouts.where(F.col("family") == family).select("layout").collect()]

@@ -209,6 +209,8 @@ def test_text_sources_need_known_layouts_and_paths():
         text_load.check_paths({"temperature_1500_1600": "/x"}, ["temperature_1756_1858"])
     with pytest.raises(ValueError):
         text_load.check_paths({"temperature_1756_1858": ""}, ["temperature_1756_1858"])
+    with pytest.raises(ValueError):
+        text_load.check_paths({}, ["temperature_1756_1858"])
 
 
 def test_refused_files_are_listed(spark, tmp_path):
@@ -233,7 +235,9 @@ def test_text_files_load_into_a_partitioned_table(spark, small_dir, tmp_path):
     good = [f"1990 1 {day} -1.5 2.0 NaN 3.1 -2.0 0.4" for day in range(1, 18)]
     (tmp_path / "lines.txt").write_text("\n".join([*good, "", "NaN 1 2 1 1 1 1 1 1", "19x0 1 2 1 1 1 1 1 1"]) + "\n")
     layouts = spark.read.parquet(f"{small_dir}/layouts.parquet")
-    paths = {"temperature_1961_2012": str(tmp_path / "lines.txt")}
+    (tmp_path / "none.txt").write_text("")
+    eras = [r.layout for r in layouts.where("family = 'temperature'").collect()]
+    paths = {era: str(tmp_path / ("lines.txt" if era == "temperature_1961_2012" else "none.txt")) for era in eras}
     name = "weather_analysis_db.text_test"
     report = text_load.load_text(spark, paths, layouts, "temperature", name).first()
     assert (report.rows_read, report.rows_kept, report.rows_written) == (20, 17, 17)
