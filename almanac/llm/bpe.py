@@ -43,7 +43,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = r"\p{White_Space}"
 WORDS = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", SPACE))
 
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 24_000_000
 ANSWER_WORDS = 500_000  # words, or positions, that are put together at a time
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
