@@ -32,8 +32,9 @@ import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.llm.batches import bound_batches
 
@@ -210,30 +211,34 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc
     return found.withColumnRenamed("doc", id_col)
 
 
-def decode(ids: Column, ranks: bytes) -> Column:
-    """The bytes of an array of token ids: the table of token bytes, which the
-    vocabulary bounds, is joined to the ids and the rows put together in order.
-    Null counts as empty."""
+def decode(coded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
+    """``coded`` plus ``decoded``, the bytes of its arrays of token ids.
 
-    @F.arrow_udf("binary")
-    def decoded(rows: pa.Array) -> pa.Array:
-        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
-        joined = _token_bytes(ranks).take(pc.list_flatten(rows))
-        _, starts, data = joined.buffers()
-        starts = np.frombuffer(starts, np.int64)[: len(joined) + 1]
-        ends = starts[np.append(0, np.cumsum(lengths))]
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+    The table of token bytes, which the vocabulary bounds, is joined to the ids
+    and each row put together in order.  Null counts as empty.
+    """
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch[ids]
+            lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+            tokens = _token_bytes(ranks).take(pc.list_flatten(rows))
+            _, starts, data = tokens.buffers()
+            starts = np.frombuffer(starts, np.int64)[: len(tokens) + 1]
+            ends = starts[np.append(0, np.cumsum(lengths))]
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    return decoded(ids)
+    return coded.mapInArrow(joined, T.StructType([*coded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
 def round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes decoded from them."""
     ranks = read_ranks(ranks_path)
-    coded = encode(spark.read.parquet(f"{root}/documents.parquet"), ranks)
+    coded = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), ranks), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

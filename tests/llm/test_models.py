@@ -136,13 +136,13 @@ def odd_texts() -> list[str | None]:
 def test_tokens_equal_those_of_the_whole_text(spark, monkeypatch):
     ranks, texts = bpe.read_ranks(), odd_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "x"), (3, texts[3], "x")], "doc_id long, text string, ids string")
-    coded = bpe.encode(df.repartition(3), ranks).withColumn("back", bpe.decode(F.col("ids"), ranks)).collect()
+    coded = bpe.decode(bpe.encode(df.repartition(3), ranks), ranks).collect()
     whole = bpe._encoder(ranks)
     assert len(coded) == len(texts) + 2
     for r in coded:
         text = "no id" if r.doc_id is None else texts[r.doc_id] or ""
         assert r.ids == whole.encode_ordinary(text), repr(text)
-        assert bytes(r.back) == text.encode()
+        assert bytes(r.decoded) == text.encode()
     assert bpe.encode(df.limit(0), ranks).count() == 0
     assert [r.ids for r in bpe.encode(spark.createDataFrame([(1, None)], "doc_id long, text string"), ranks).collect()] == [[]]
 
