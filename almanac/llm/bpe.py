@@ -192,11 +192,30 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first = last
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def _decode_batches(ranks: bytes, ids: str):
+    """For ``mapInArrow``: rows plus ``decoded``, the bytes of their arrays of token ids."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch[ids]
+            lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+            tokens = _token_bytes(ranks).take(pc.list_flatten(rows))
+            _, starts, data = tokens.buffers()
+            starts = np.frombuffer(starts, np.int64)[: len(tokens) + 1]
+            ends = starts[np.append(0, np.cumsum(lengths))]
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+    return decode
+
+
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc_id", decoded: bool = False) -> DataFrame:
     """The id and ``ids array<int>`` of each row of ``docs``, without special tokens.
 
-    Null and empty texts have no ids.  Rows that repeat an id are each
-    returned, and null ids are kept.  An empty table gives an empty result.
+    With ``decoded`` also what :func:`decode` adds, from the same Python worker
+    that puts the ids together: a task then needs one worker, not two.  Null and
+    empty texts have no ids.  Rows that repeat an id are each returned, and null
+    ids are kept.  An empty table gives an empty result.
     """
     bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -207,7 +226,12 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", id_col: str = "doc
     coded = coded.mapInArrow(_encode_sorted(ranks), "block long, numbers binary, sizes binary, ids binary")
     answers = coded.groupBy("block").agg(F.collect_list(F.struct("numbers", "sizes", "ids")).alias("answers"))
     # a block of empty texts has no words, and still its documents
-    found = blocks.join(answers, "block", "left").mapInArrow(_assemble, f"doc {kind}, ids array<int>")
+    met, columns = blocks.join(answers, "block", "left"), f"doc {kind}, ids array<int>"
+    if decoded:
+        decode_batches = _decode_batches(ranks, "ids")
+        found = met.mapInArrow(lambda batches: decode_batches(_assemble(batches)), f"{columns}, decoded binary")
+    else:
+        found = met.mapInArrow(_assemble, columns)
     return found.withColumnRenamed("doc", id_col)
 
 
@@ -218,24 +242,13 @@ def decode(coded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     and each row put together in order.  Null counts as empty.
     """
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch[ids]
-            lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
-            tokens = _token_bytes(ranks).take(pc.list_flatten(rows))
-            _, starts, data = tokens.buffers()
-            starts = np.frombuffer(starts, np.int64)[: len(tokens) + 1]
-            ends = starts[np.append(0, np.cumsum(lengths))]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), data]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
-
-    return coded.mapInArrow(joined, T.StructType([*coded.schema.fields, T.StructField("decoded", T.BinaryType())]))
+    return coded.mapInArrow(_decode_batches(ranks, ids), T.StructType([*coded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
 def round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes decoded from them."""
     ranks = read_ranks(ranks_path)
-    coded = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), ranks), ranks)
+    coded = encode(spark.read.parquet(f"{root}/documents.parquet"), ranks, decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
