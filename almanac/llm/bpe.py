@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,8 +42,28 @@ from almanac.llm.batches import bound_batches
 # The pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode has it; `\s` of the regex module also takes four separators of ASCII.
-SPACE = r"\p{White_Space}"
-WORDS = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", SPACE))
+CLASSES = (r"\p{L}", r"\p{N}", r"\p{White_Space}")
+
+
+def _split_pattern(letters: str, numbers: str, space: str) -> str:
+    """``SPLIT`` with its classes of characters written as given."""
+    written = {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{space}]",
+        r"\S": f"[^{space}]",
+    }
+    return re.sub("|".join(map(re.escape, written)), lambda found: written[found[0]], SPLIT)
+
+
+def _in_latin(kind: str) -> str:
+    """The characters of a class among the first 256."""
+    return "".join(re.escape(c) for c in map(chr, range(256)) if regex.match(kind, c))
+
+
+WORDS = regex.compile(_split_pattern(*CLASSES))
+LATIN_WORDS = re.compile(_split_pattern(*map(_in_latin, CLASSES)))
 
 BLOCK_CHARS = 24_000_000
 ANSWER_WORDS = 500_000  # words, or positions, that are put together at a time
@@ -72,6 +93,19 @@ def _token_bytes(ranks: bytes) -> pa.Array:
     return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
 
 
+def split_words(text: str) -> list[str]:
+    """The pre-tokens of a text.
+
+    Python's own matcher is about three times as fast as the regex module's.  It
+    knows no Unicode classes, but for texts in Latin-1 those are short lists.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORDS.findall(text)
+    return LATIN_WORDS.findall(text)
+
+
 def _packed(column: pa.Array) -> bytes:
     sink, schema = pa.BufferOutputStream(), pa.schema([("c", column.type)])
     with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -110,7 +144,7 @@ def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = 0
         for row, text in enumerate(batch.column(1)):
             text = text.as_py() or ""
-            places.append(np.fromiter(map(words.__getitem__, WORDS.findall(text)), np.uint32))
+            places.append(np.fromiter(map(words.__getitem__, split_words(text)), np.uint32))
             chars += len(text)
             if chars >= BLOCK_CHARS:
                 yield _block(number, [*ids, batch.column(0)[first : row + 1]], words, places)
@@ -249,9 +283,11 @@ def round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) ->
     """Every document's number of tokens, and digests of its ids and of the bytes decoded from them."""
     ranks = read_ranks(ranks_path)
     coded = encode(spark.read.parquet(f"{root}/documents.parquet"), ranks, decoded=True)
+    # as JSON: [1,2,3]
+    listed = F.replace(F.replace(F.to_json("ids"), F.lit("[")), F.lit("]"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -143,8 +144,30 @@ def test_tokens_equal_those_of_the_whole_text(spark, monkeypatch):
         text = "no id" if r.doc_id is None else texts[r.doc_id] or ""
         assert r.ids == whole.encode_ordinary(text), repr(text)
         assert bytes(r.decoded) == text.encode()
+    at_once = bpe.encode(df.repartition(3), ranks, decoded=True)
+    by_text = lambda rows: sorted((r.doc_id or -1, r.ids, bytes(r.decoded)) for r in rows)
+    assert by_text(at_once.collect()) == by_text(coded)
     assert bpe.encode(df.limit(0), ranks).count() == 0
-    assert [r.ids for r in bpe.encode(spark.createDataFrame([(1, None)], "doc_id long, text string"), ranks).collect()] == [[]]
+    nothing = spark.createDataFrame([(1, None)], "doc_id long, text string")
+    assert [(r.ids, bytes(r.decoded)) for r in bpe.encode(nothing, ranks, decoded=True).collect()] == [([], b"")]
+    assert [r.ids for r in bpe.encode(nothing, ranks).collect()] == [[]]
+
+
+def test_both_patterns_split_latin_texts_alike():
+    random = np.random.default_rng(5)
+    for chars in ([chr(i) for i in range(256)], list(" \n'strevdml1a\xa0\x1c\x85")):
+        for _ in range(3000):
+            text = "".join(random.choice(chars, 30))
+            assert bpe.split_words(text) == bpe.WORDS.findall(text), repr(text)
+
+
+def test_token_digests_are_those_of_the_ids(spark, tmp_path):
+    ranks, texts = bpe.read_ranks(), ["", None, "one", "some words, and \u00fcber \u4e2d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in bpe.round_trip(spark, str(tmp_path)).collect():
+        ids = bpe._encoder(ranks).encode_ordinary(texts[r.doc_id] or "")
+        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
 
 
 def test_blocks_end_at_their_size(monkeypatch):
