@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,23 +131,26 @@ def reload_months(
     if not catalog.table_exists(spark, name):
         raise ValueError(f"{name} does not exist; run a full load first")
     months = sorted(set((int(y), int(m)) for y, m in months))
-    inputs = Inputs.read(spark, root)
-    classified = load.classified_lines(inputs, "temperature")
-    year = L.key_int(parse.key_token(L.YEAR))
-    month = L.key_int(parse.key_token(L.MONTH))
-    in_scope = classified.withColumn("year", year).withColumn("month", month).where(_in_months(months))
-    counts = in_scope.agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count(F.when(F.col(parse.OUTCOME) == L.KEPT, 1)).alias("rows_kept")
-    ).collect()[0]
-    rows = parse.bind_kept(load.classified_lines(inputs, "temperature"), "temperature").where(_in_months(months))
+    # the lines are parsed once: they are counted as the new rows are written
+    kept = F.col(parse.OUTCOME) == L.KEPT
+    of_month = {(y, m): f"kept_{i}" for i, (y, m) in enumerate(months)}
+    observation = Observation("reload_months")
+    rows = load.family_rows(Inputs.read(spark, root), "temperature").observe(
+        observation,
+        F.count_if(_in_months(months)).alias("rows_read"),
+        *[F.count_if(kept & (F.col("year") == y) & (F.col("month") == m)).alias(alias) for (y, m), alias in of_month.items()],
+    )
     table_cols = catalog.read_table(spark, name).columns
     # months with new rows: replaced by a dynamic partition overwrite
-    catalog.overwrite_partitions(spark, rows.select(*table_cols), name)
+    with catalog.metrics_survive_empty_input(spark):
+        catalog.overwrite_partitions(spark, rows.where(kept & _in_months(months)).select(*table_cols), name)
+    metrics = observation.get
+    kept_in = {month: int(metrics.get(alias) or 0) for month, alias in of_month.items()}
+    counts = (int(metrics.get("rows_read") or 0), sum(kept_in.values()))
     # selected months without any kept line must end up empty
-    present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
     body = [f for f in catalog.read_table(spark, name).schema.fields if f.name not in S.PARTITION_BY]
     for y, m in months:
-        if (y, m) not in present:
+        if not kept_in[y, m]:
             empty = spark.createDataFrame([], T.StructType(body))
             empty.createOrReplaceTempView("_almanac_empty_month")
             spark.sql(
@@ -157,7 +160,7 @@ def reload_months(
     written = catalog.read_table(spark, name).where(_in_months(months)).count()
     log.info("%s: reloaded %d months; read %d, kept %d, written %d", name, len(months), counts[0], counts[1], written)
     return spark.createDataFrame(
-        [(name, int(counts[0]), int(counts[1]), int(written))],
+        [(name, *counts, written)],
         "table_name string, rows_read bigint, rows_kept bigint, rows_written bigint",
     )
 

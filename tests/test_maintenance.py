@@ -69,3 +69,4 @@ def test_reload_selected_months_touches_only_those(spark, small_dir, tmp_path):
     assert _bag(after.where((F.col("year") == other["year"]) & (F.col("month") == other["month"]))) == other_rows
     assert after.count() == table.count()
     assert report["rows_written"] == after.where(F.struct("year", "month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in chosen])).count()
+    assert report["rows_kept"] == report["rows_written"] and report["rows_read"] >= report["rows_kept"] > 0
