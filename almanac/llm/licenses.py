@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # Known sentences by identifier; {v} stands for each version listed under VERSIONS.
 SENTENCES = {
     "apache-notice-{v}": "Licensed under the Apache License, Version {v}",
+    "apache-file-{v}": 'under the Apache License, Version {v} (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-law": (
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
@@ -28,6 +29,8 @@ SENTENCES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation, either version {v} of the License, or (at your option) any later version"
     ),
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "or-later-{v}": "either version {v} of the License, or (at your option) any later version",
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
     "cc-by-notice-{v}": "Licensed under CC BY {v}",
@@ -44,20 +47,26 @@ SENTENCES = {
 }
 VERSIONS = {
     "apache-notice": ("1.1", "2.0"),
+    "apache-file": ("1.1", "2.0"),
     "gpl-notice": ("1", "2", "3"),
     "gpl-program": ("1", "2", "3"),
+    "or-later": ("1", "2", "3"),
     "cc-by-notice": ("2.0", "3.0", "4.0"),
     "cc-by-sa-notice": ("2.0", "3.0", "4.0"),
     "cc-by-nc-notice": ("2.0", "3.0", "4.0"),
 }
 
 # Licences, kind of evidence and the sentences that show it in order; {v} as above.
+# Sentences joined by a comma follow each other with no known one between them.
 # Of the rules that fit, one whose sentences are all in a longer one's is not listed.
 RULES = [
     ("Apache-{v}", "header", ("apache-notice-{v}", "apache-comply", "apache-law")),
+    ("Apache-{v}", "header", ("apache-file-{v}", "apache-comply", "apache-law")),
     ("Apache-{v}", "notice", ("apache-notice-{v}",)),
+    ("Apache-{v}", "notice", ("apache-file-{v}",)),
     ("GPL-{v}", "notice", ("gpl-notice-{v}",)),
     ("GPL-{v}-or-later", "header", ("gpl-program-{v}",)),
+    ("GPL-{v}-or-later", "header", ("gpl-terms,or-later-{v}",)),
     ("MIT", "text", ("mit-reserve",)),
     ("MIT", "notice", ("mit-notice",)),
     ("MIT", "notice", ("mit-licensed",)),
@@ -72,13 +81,14 @@ SENTENCE_END = r"[.!?;]+(?:\s+|$)|\n\s*\n"
 
 
 def _versions(name: str) -> tuple[str, ...]:
-    return VERSIONS[name.removesuffix("-{v}")] if "{v}" in name else ("",)
+    return VERSIONS[name.split(",")[-1].removesuffix("-{v}")] if "{v}" in name else ("",)
 
 
 def known_sentences() -> dict[str, str]:
-    """Normalised sentence of each identifier, versions written out."""
+    """Normalised sentence of each identifier, versions written out; the longest first, as some end like others."""
     plain = lambda s: re.sub("[^a-z0-9]+", " ", s.lower()).strip()
-    return {key.replace("{v}", v): plain(s.replace("{v}", v)) for key, s in SENTENCES.items() for v in _versions(key)}
+    known = {key.replace("{v}", v): plain(s.replace("{v}", v)) for key, s in SENTENCES.items() for v in _versions(key)}
+    return dict(sorted(known.items(), key=lambda item: -len(item[1])))
 
 
 def licence_rules() -> list[tuple[str, str, tuple[str, ...]]]:

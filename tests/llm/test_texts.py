@@ -114,7 +114,19 @@ def test_licence_rules(spark):
     apache = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not\n# use this file except in compliance with the License.\n'
     )
+    apache_law = (
+        "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# Unless required by applicable law or agreed to in writing, software\n"
+        '# distributed under the License is distributed on an "AS IS" BASIS,\n# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\n'
+    )
+    gpl = (
+        " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n"
+    )
     texts = {
+        apache: [("Apache-2.0", "notice")],
+        "# " + apache + apache_law: [("Apache-2.0", "header")],
+        gpl: [("GPL-2-or-later", "header")],
+        gpl.replace("Foundation; either version 2", "Foundation, either version 3"): [("GPL-3-or-later", "header")],
         "Some words.\nReleased under the MIT License.": [("MIT", "notice")],
         "x\nLicensed under CC BY-NC 4.0. More. This work is licensed under the GNU General Public License, version 3.": [("GPL-3", "notice"), ("CC-BY-NC-4.0", "notice")],
         "The licence is under review.": [],
@@ -126,4 +138,4 @@ def test_licence_rules(spark):
         "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License. " + licenses.SENTENCES["apache-law"] + ".": [("Apache-2.0", "header")],
     }
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert apache and {r.doc_id: [tuple(x) for x in r.licences] for r in licenses.scan(df).collect()} == dict(enumerate(texts.values()))
+    assert {r.doc_id: [tuple(x) for x in r.licences] for r in licenses.scan(df).collect()} == dict(enumerate(texts.values()))
