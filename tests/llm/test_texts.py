@@ -139,3 +139,39 @@ def test_licence_rules(spark):
     }
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: [tuple(x) for x in r.licences] for r in licenses.scan(df).collect()} == dict(enumerate(texts.values()))
+
+
+def test_common_licences_have_rules_and_longer_ones_win(spark):
+    source, binary, endorse = (licenses.SENTENCES[f"bsd-{part}"] + ".\n" for part in ("source", "binary", "endorse"))
+    endorse = "3. Neither the name of Example Inc. nor the names of its contributors may " + endorse
+    advert = "All advertising materials mentioning features or use of this software must display the following acknowledgement: by X.\n"
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} version {} of the License, or (at your option) any later version."
+    title = "        GNU GENERAL PUBLIC LICENSE\n           Version 2, June 1991\n\n Copyright (C) 1989, 1991\n\n"
+    gpl_2 = "This program is free software; " + gnu.format("General Public License", "; either", "2")
+    texts = {
+        source + binary + endorse: [("BSD-3-Clause", "text")],
+        source + binary + "Other.\n" + source + binary + endorse: [("BSD-2-Clause", "text"), ("BSD-3-Clause", "text")],
+        source + binary + endorse + source + binary: [("BSD-2-Clause", "text"), ("BSD-3-Clause", "text")],
+        source + binary + advert + endorse: [("BSD-4-Clause", "text")],
+        "This library is free software; " + gnu.format("Lesser General Public License", "; either", "2.1"): [("LGPL-2.1-or-later", "header")],
+        "It is free software: " + gnu.format("Affero General Public License", ", either", "3"): [("AGPL-3-or-later", "header")],
+        gpl_2 + "\n" + "This library is free software; " + gnu.format("Lesser General Public License", "; either", "3"): [("GPL-2-or-later", "header"), ("LGPL-3-or-later", "header")],
+        title + gpl_2: [("GPL-2", "text")],
+        title + gpl_2 + "\n" + gpl_2: [("GPL-2", "text"), ("GPL-2-or-later", "header")],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed": [("MPL-2.0", "header")],
+        licenses.SENTENCES["isc-grant"] + ".": [("ISC", "text")],
+        "To the extent possible under law, A. Author has waived all copyright and related or neighboring rights to This Work.": [("CC0-1.0", "notice")],
+        "This is free and unencumbered software released into the public domain.": [("Unlicense", "text")],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": [("MIT", "notice")],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": [("CC-BY-SA-4.0", "notice")],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: sorted(tuple(x) for x in r.licences) for r in licenses.scan(df).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_every_known_sentence_is_found(spark):
+    known = {k: s for k, (s, _) in licenses.known_sentences().items()}
+    df = spark.createDataFrame(list(known.items()), "key string, text string")
+    found = {r.key: r.sentence_ids for r in df.withColumn("sentence_ids", licenses.sentence_ids(licenses.F.col("text"))).collect()}
+    assert {k: [known[i] for i in ids] for k, ids in found.items()} == {k: [s] for k, s in known.items()}
