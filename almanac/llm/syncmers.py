@@ -5,12 +5,14 @@ substrings is the first or the last.  That depends on the k-mer alone, not on
 what surrounds it, so an unchanged passage keeps all its syncmers however the
 rest of the text is edited.  They serve as anchors: a fingerprint holds those
 with the smallest hashes, each with its place in the text, and two texts are as
-alike as the share of anchors that both have at the same places, up to one
-shift of the whole.
+alike as the share of anchors that both have in the same order.  Words put in,
+left out or changed move what follows them, but don't change its order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -75,6 +77,15 @@ def fingerprint_text(text: str | None) -> str:
     return anchors.tobytes().hex()
 
 
+def _longest_rise(places: list[int]) -> int:
+    """Length of the longest strictly increasing subsequence."""
+    ends: list[int] = []  # smallest last place of a rise of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
 def compare(a: str | None, b: str | None) -> float:
     """Likeness of two fingerprints, from 0 to 1; 0 if one is null."""
     if a is None or b is None:
@@ -88,8 +99,8 @@ def compare(a: str | None, b: str | None) -> float:
     kept = both <= sample[-1]
     if not kept.any():
         return 0.0
-    shifts = a["place"][in_a[kept]].astype(np.int64) - b["place"][in_b[kept]]
-    return float(np.unique(shifts, return_counts=True)[1].max() / sample.size)
+    order = np.argsort(a["place"][in_a[kept]])
+    return _longest_rise(b["place"][in_b[kept]][order].tolist()) / sample.size
 
 
 def fingerprint(text: Column) -> Column:

@@ -203,3 +203,15 @@ def test_syncmers_and_likeness(monkeypatch):
     assert 0.3 < syncmers.compare(whole, print_of(base[:2000] + other[:1000])) < 0.7
     assert syncmers.compare(whole, print_of("moved by a heading\n" + base)) > 0.9
     assert syncmers.compare(None, whole) == 0
+
+
+def test_likeness_stands_words_changed_throughout_a_text():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 10)))
+    words = [word() for _ in range(2000)]
+    longer = [w + " " + word() if i % 50 == 0 else w for i, w in enumerate(words)]
+    mixed = [word() if i % 50 == 0 else w for i, w in enumerate(words) if i % 50 != 25]
+    whole, *edited = (syncmers.fingerprint_text(" ".join(w)) for w in (words, longer, mixed))
+    assert all(syncmers.compare(whole, e) == syncmers.compare(e, whole) > 0.7 for e in edited)
+    halves = syncmers.fingerprint_text(" ".join(words[1000:] + words[:1000]))
+    assert 0.3 < syncmers.compare(whole, halves) < 0.8
