@@ -24,6 +24,7 @@ TRACKING = r"(?:utm_\w+|ref|fbclid|gclid)=[^&]*"
 FRONTS = r"^(?:www|m|amp)\."
 
 LINK = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -62,33 +63,83 @@ def canonical(url: Column) -> Column:
     return F.concat(F.regexp_replace(host(url), FRONTS, ""), page, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out."""
+    up = lambda done: F.when(F.size(done) > 1, F.slice(done, F.lit(1), F.size(done) - 1)).otherwise(done)
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    parts = F.split(path, "/")
+    kept = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.slice(parts, 1, 1), step)
+    plain = F.concat(F.array_join(kept, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), plain).otherwise(path)
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The full address of a link's target on the page ``base``; null for an empty
+    target, one that is no web page (``mailto:``), or a relative one without a full base."""
+    part = lambda full, pattern: F.regexp_extract(full, pattern, 1)
+    tidy = lambda full: F.concat(
+        part(full, "^([^:/?#]+://[^/?#]*)"), _once(path(full), _without_dots), part(full, r"(?s)^[^?#]*(.*)$")
+    )
+    return _once(_joined(base, target), tidy)
+
+
+def _joined(base: Column, target: Column) -> Column:
+    scheme, site = F.regexp_extract(base, "^([^:/?#]+:)//", 1), F.regexp_extract(base, "^([^:/?#]+://[^/?#]*)", 1)
+    file, folder = F.concat(site, path(base)), F.concat(site, F.regexp_extract(path(base), "(?s)^(.*/)", 1))
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+        .when(F.startswith(target, F.lit("?")), F.concat(file, target))
+        .when(F.startswith(target, F.lit("#")), base)
+        .otherwise(F.concat(F.when(folder == site, F.concat(site, F.lit("/"))).otherwise(folder), target))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``a, b`` between aliases: a URL and its canonical form, and the
-    targets of a page's canonical link and refresh, where it has them."""
-    own = canonical(F.col("url"))
-    absolute = lambda pattern: F.filter(F.array(F.regexp_extract(F.coalesce("html", F.lit("")), pattern, 1)), lambda t: F.contains(t, F.lit("://")))
-    return pages.where(F.col("url").isNotNull()).select(
-        F.col("url").alias("a"),
-        F.explode(F.concat(F.array(own), F.transform(F.concat(absolute(LINK), absolute(REFRESH)), canonical))).alias("b"),
-    )
+    canonical forms of the targets of a page's canonical link and refresh, where
+    it has them.  ``target`` is such a target's full address, null for the URL's own form.
+    """
+    url, html = F.col("url"), F.coalesce("html", F.lit(""))
+    base = F.coalesce(resolve(url, F.regexp_extract(html, BASE, 1)), url)
+    found = F.filter(F.array(F.regexp_extract(html, LINK, 1), F.regexp_extract(html, REFRESH, 1)), lambda t: t != "")
+    # most pages have no such link, and then their base is not looked for
+    targets = F.when(F.size(found) > 0, _once(base, lambda base: F.transform(found, lambda t: resolve(base, t))))
+    ends = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.array_compact(targets), F.array().cast("array<string>")))
+    links = pages.where(url.isNotNull()).select(url.alias("a"), F.explode(ends).alias("target"))
+    # an address without a host has no other form
+    return links.select("a", canonical(F.coalesce("target", "a")).alias("b"), "target").where("b <> ''")
 
 
 def filter_urls(pages: DataFrame, links: DataFrame, rules=RULES, id_col: str = "page_id") -> DataFrame:
     """One row per row of ``pages``: id, ``host, path, rule, verdict`` and ``decided_by``.
 
-    ``links`` has the aliases, ``a`` and ``b``.  ``decided_by`` is ``rule``,
+    ``links`` has the aliases, ``a`` and ``b``; the rules judge both, whether they are
+    rows of ``pages`` or not.  Where ``b`` is a shortened form, the column ``target``
+    may hold the full address to judge.  ``decided_by`` is ``rule``,
     ``alias`` or ``default``.  A null URL, or one without ``://``, has an empty
-    host and path and is allowed.  Repeated rows are each returned.
+    host and path and is allowed unless an alias decides.  Repeated rows are each returned.
     """
     judged = pages.select(
         F.col(id_col), "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")
     ).withColumn("own", decide(F.col("host"), F.col("path"), rules))
     members = connected_components(links)
+    ruling = lambda url: decide(host(url), path(url), rules).getField("verdict").alias("verdict")
+    # a shortened form has no scheme, but its query may hold another page's address
+    ruled = members.where(F.col("node").rlike("^[^/?#]*://")).select("component", ruling(F.col("node")))
     # allow sorts before block, so the smallest verdict is the one that takes precedence
-    ruled = judged.where("own is not null").groupBy("url").agg(F.min("own.verdict").alias("verdict"))
-    decided = (
-        members.join(ruled, F.col("node") == F.col("url")).groupBy("component").agg(F.min("verdict").alias("alias_verdict"))
-    )
+    if "target" in links.columns:
+        aimed = links.where("target is not null").select(F.col("b").alias("node"), ruling(F.col("target")))
+        aimed = aimed.where("verdict is not null").groupBy("node").agg(F.min("verdict").alias("verdict"))
+        ruled = ruled.union(members.join(aimed, "node").select("component", "verdict"))
+    decided = ruled.where("verdict is not null").groupBy("component").agg(F.min("verdict").alias("alias_verdict"))
     aliases = members.join(decided, "component").select(F.col("node").alias("url"), "alias_verdict")
     out = spread_join(judged, aliases, ["url"], F.col(id_col))
     verdict = F.coalesce("own.verdict", "alias_verdict", F.lit("allow"))

@@ -67,6 +67,37 @@ def test_canonical_links_are_read_from_pages(spark):
     assert got == {("http://m.c.de/z?ref=1&p=2#t", b) for b in ("c.de/z?p=2", "a.de/x", "b.de/y")} | {("http://d.de/", "d.de")}
 
 
+def test_redirects_to_blocked_addresses_that_are_no_pages(spark):
+    # made-up pages; none of the targets is a page itself
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = {
+        ("http://a.de/1", refresh("https://bad.net/")): "block",
+        ("http://b.de/1", '<link rel="canonical" href="http://www.bad.net/x/">'): "block",
+        ("http://example.com/old", refresh("/de/")): "block",
+        ("http://example.com/en/old", refresh("../de/./new?x=1")): "block",
+        ("http://c.de/1", refresh("//bad.net/y")): "block",
+        ("http://d.de/1", '<base href="http://example.com/de/">' + refresh("z")): "block",
+        ("http://e.de/1", refresh("/fr/?u=http://bad.net/")): "allow",
+        ("no address", refresh("http://bad.net/z")): "block",
+        ("no address either", None): "allow",
+    }
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(df, url_filter.page_links(df)).collect()}
+    assert got == dict(enumerate(pages.values()))
+    links = spark.createDataFrame([("http://a.de/1", "http://bad.net/")], "a string, b string")
+    assert url_filter.filter_urls(df.where("page_id = 0"), links).first().verdict == "block"
+
+
+def test_relative_targets_resolve_like_in_browsers(spark):
+    base, F = "http://a/b/c/d;p?q", url_filter.F
+    want = {
+        "g": "http://a/b/c/g", "./g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g", "?y": "http://a/b/c/d;p?y", "g#s": "http://a/b/c/g#s",
+        ".": "http://a/b/c/", "..": "http://a/b/", "../../g": "http://a/g", "../../../g": "http://a/g", "mailto:x": None, "": None, "g?y=./x": "http://a/b/c/g?y=./x",
+    }
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.full for r in df.select("t", url_filter.resolve(F.lit(base), F.col("t")).alias("full")).collect()} == want
+
+
 def plain_spans(text: str) -> list[tuple]:
     rules = [
         (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8, re.I | re.A),
