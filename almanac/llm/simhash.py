@@ -166,9 +166,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, block: int =
     return dealt.mapInArrow(_link_sorted(max_bits), "a long, b long")
 
 
-def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text: str = "text", id_col: str = "doc_id", also: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: its id, ``fp`` and ``component_id``, the
-    smallest id that it reaches through links.
+    smallest id that it reaches through links, and the columns named in ``also``.
 
     Texts without words (null, empty, white space) have fingerprint 0 and are
     linked like any other.  A null id is never a component's name unless all
@@ -176,22 +176,25 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX
     """
     ensure_checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
-    prints = docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text), words).alias("fp")).checkpoint()
+    prints = docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text), words).alias("fp"), *also).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("_id").alias("first")).checkpoint()
     joined = connected_components(close_fingerprints(distinct.select("fp"), max_bits))
     placed = distinct.join(joined.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     names = placed.join(smallest, "component").select("fp", "component_id").checkpoint()
-    return prints.join(names, "fp").select(F.col("_id").alias(id_col), "fp", "component_id")
+    return prints.join(names, "fp").select(F.col("_id").alias(id_col), "fp", "component_id", *also)
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with the document of the smallest id of each near-duplicate group.
 
-    Rows with a null id are kept: nothing tells them from each other.
+    Rows with a null id are kept: nothing tells them from each other.  Of rows that
+    share an id only those whose own text is a near copy go.
     """
-    gone = near_groups(docs, words, max_bits, text, id_col).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(gone.select(id_col).distinct().checkpoint(), id_col, "left_anti").select(docs.columns)
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text))
+    gone = near_groups(hashed, words, max_bits, text, id_col, ("_text_hash",)).where(F.col(id_col) != F.col("component_id"))
+    row = [id_col, "_text_hash"]
+    return hashed.join(gone.select(row).distinct().checkpoint(), row, "left_anti").select(docs.columns)
 
 
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -113,3 +113,12 @@ def test_near_copies_keep_the_smallest_id(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert {r.doc_id: r.component_id for r in simhash.near_groups(docs).collect()} == {5: 2, 2: 2, 9: 9, 7: 6, 6: 6}
     assert sorted(r.doc_id for r in simhash.drop_near_copies(docs).collect()) == [2, 6, 9]
+
+
+def test_a_repeated_id_loses_only_its_near_copy(spark):
+    # made-up texts; id 2 stands for a near copy of 1 and for a text of its own
+    words = [f"word{i}" for i in range(400)]
+    copy, other = " ".join([*words[:-1], "end"]), " ".join(f"other{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, copy), (2, other)], "doc_id long, text string")
+    kept = simhash.drop_near_copies(docs, max_bits=6).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, " ".join(words)), (2, other)]
