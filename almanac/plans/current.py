@@ -2,32 +2,34 @@
 
 A site may deliver the same days again; a later delivery revises the values.
 The current series keeps, per site, date and station type, the row of the
-latest delivery.  ``merge_into_table`` maintains such a table incrementally:
-each merge writes a complete new version under the table's base location,
-records it there, and then points the catalog at it, so readers see the old
-version or the new one, never a half-written table.
+latest delivery.  ``merge_into_table`` maintains such a table incrementally.
+The table is kept in buckets of sites and years (see
+:mod:`almanac.sources.buckets`): a merge rewrites only those in which a row
+changes, and readers see the table before or after it, never half-written.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.operators import revisions
+from almanac.operators.joins import broadcast_if_small
 from almanac.plans.incremental import archive_key
 from almanac.plans.load import Inputs, kept_of_both, kept_rows
+from almanac.session import ensure_checkpoint_dir
 from almanac.sources import catalog
 from almanac.sources import schemas as S
+from almanac.sources.buckets import BucketedTable
 
 CURRENT_TABLES = {
     "temperature": f"{S.DATABASE}.current_temperature",
     "pressure": f"{S.DATABASE}.current_pressure",
 }
-VERSIONS = "version string, written_at timestamp"
+# One site's year is a few hundred rows, and a delivery touches the years that it covers.
+BUCKET_BY = ("site_id", "year")
 
 
 def kept_with_delivery(inputs: Inputs, family: str) -> DataFrame:
@@ -67,42 +69,31 @@ def upsert_pressure_revisions(spark: SparkSession, root: str) -> DataFrame:
     return upsert_revisions(spark, root, "pressure", f"{CURRENT_TABLES['pressure']}_{archive_key(root)}")
 
 
-def _last_version(spark: SparkSession, base_location: str) -> str | None:
-    versions = catalog.read_parquet_or_empty(spark, os.path.join(base_location, "_versions"), spark.createDataFrame([], VERSIONS).schema)
-    return versions.agg(F.max_by("version", "written_at")).first()[0]
+def current_table(spark: SparkSession, family: str, name: str | None = None, location: str | None = None) -> BucketedTable:
+    """A family's current table, by default the published one; it need not exist yet."""
+    name = name or CURRENT_TABLES[family]
+    types = {f.name: f for f in [*S.table_schema(family).fields, T.StructField("delivered_at", T.TimestampType())]}
+    schema = T.StructType([types[c] for c in revisions.current_columns(family)])
+    ensure_checkpoint_dir(spark)
+    return BucketedTable(spark, name, schema, BUCKET_BY, location or catalog.default_location(spark, name))
+
+
+def withdrawn_files(table: BucketedTable) -> DataFrame:
+    """``file_id`` of the deliveries that were taken out of a current table for good."""
+    log = catalog.read_parquet_or_empty(table.spark, os.path.join(table.location, "withdrawn"), T.StructType([T.StructField("file_id", T.LongType())]))
+    return log.distinct()
 
 
 def merge_into_table(
-    spark: SparkSession, updates: DataFrame, family: str, name: str | None = None, base_location: str | None = None
+    spark: SparkSession, updates: DataFrame, family: str, name: str | None = None, location: str | None = None
 ) -> DataFrame:
     """Merge ``updates`` into a current table; returns the table after the merge.
 
     New keys are inserted and older rows replaced; rerunning the same merge
-    changes nothing.  What the table holds is what its last recorded version
-    holds, also in a session whose catalog has no entry for it.
+    changes nothing.  Rows of withdrawn deliveries stay out.  The table is what
+    its folder holds, also in a session whose catalog has no entry for it.
     """
-    name = name or CURRENT_TABLES[family]
-    base_location = base_location or catalog.default_location(spark, name)
-    cols = revisions.current_columns(family)
-    last = _last_version(spark, base_location)
-    if last is None:
-        merged = revisions.current_rows(updates.select(*cols), family)
-    else:
-        merged = revisions.merge(spark.read.parquet(last), updates, family)
-    return publish_version(spark, merged.select(*cols), name, base_location)
-
-
-def publish_version(spark: SparkSession, rows: DataFrame, name: str, base_location: str | None = None) -> DataFrame:
-    """Write ``rows`` as a complete new version of the current table ``name`` and switch to it."""
-    base_location = base_location or catalog.default_location(spark, name)
-    version = os.path.join(base_location, f"version={uuid.uuid4().hex}")
-    rows.write.mode("errorifexists").parquet(version)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(version, now)], VERSIONS).coalesce(1).write.mode("append").parquet(os.path.join(base_location, "_versions"))
-    catalog.create_database(spark, name.split(".")[0])
-    if catalog.table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=version, source="parquet", schema=spark.read.parquet(version).schema)
-    return catalog.read_table(spark, name)
+    table = current_table(spark, family, name, location)
+    rows = updates.join(broadcast_if_small(withdrawn_files(table)), "file_id", "left_anti")
+    table.upsert(revisions.current_rows(rows, family), revisions.NATURAL_KEY, revisions.RECENCY)
+    return table.read()

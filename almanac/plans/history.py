@@ -8,6 +8,9 @@ their layout.
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +19,12 @@ from almanac.operators.joins import broadcast_if_small
 from almanac.operators.ordered import with_previous
 from almanac.operators.revisions import NATURAL_KEY, current_columns, current_rows, latest_per_key
 from almanac.plans import load
-from almanac.plans.current import CURRENT_TABLES, kept_with_delivery, publish_version, upsert_revisions
+from almanac.plans.current import CURRENT_TABLES, current_table, kept_with_delivery, upsert_revisions, withdrawn_files
 from almanac.plans.incremental import append_missing, archive_key
 from almanac.plans.load import Inputs, files_of, kept_of_both, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
+from almanac.sources.buckets import BucketedTable
 
 HISTORY_TABLE = f"{S.DATABASE}.temperature_history"
 
@@ -95,30 +99,83 @@ def temperature_revision_history(spark: SparkSession, root: str, name: str = HIS
 # ------------------------------------------------------------- withdrawals
 
 
+def surplus_rows(table: DataFrame, withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Rows of ``table`` that only withdrawn deliveries account for, each as often as it is too many.
+
+    For tables whose rows don't say which file they came from.  All three have
+    the same columns.  A row that a withdrawn delivery has too may stay as often
+    as the remaining deliveries have it, so a second withdrawal takes nothing more.
+    """
+    tags = {"_held": table, "_due": remaining, "_gone": withdrawn}
+    counted = [
+        rows.select(*table.columns, *[F.lit(int(tag == own)).alias(tag) for tag in tags]) for own, rows in tags.items()
+    ]
+    both = counted[0].unionByName(counted[1]).unionByName(counted[2])
+    totals = both.groupBy(*table.columns).agg(*[F.sum(tag).alias(tag) for tag in tags])
+    many = totals.where("_gone > 0 and _held > _due")
+    return many.select(*table.columns, F.explode(F.expr("sequence(1, _held - _due)")).alias("_nth")).drop("_nth")
+
+
+def withdraw_from_current(inputs: Inputs, files: DataFrame, table: BucketedTable, family: str) -> None:
+    """Take deliveries out of a current table, now and in every later merge.
+
+    Their ids are noted beside the table first, so a withdrawal that stopped is
+    completed by the next one.
+    """
+    spark = files.sparkSession
+    version, folders = table.last()
+    if not folders:
+        return
+    known = withdrawn_files(table)
+    new = files.select("file_id").where("file_id is not null").distinct().join(known, "file_id", "left_anti")
+    new.coalesce(1).write.mode("append").parquet(os.path.join(table.location, "withdrawn"))
+    gone = broadcast_if_small(withdrawn_files(table))
+    lost = table.read().join(gone, "file_id", "left_semi").select(*NATURAL_KEY, table.bucket(len(folders)).alias("_bucket")).checkpoint()
+    touched = sorted(r[0] for r in lost.select("_bucket").distinct().collect())
+    if not touched:
+        return
+    # only the lines of sites that lose a day are parsed again
+    sites = broadcast_if_small(lost.select("site_id").distinct())
+    others = inputs.deliveries.join(sites, "site_id", "left_semi").join(gone, "file_id", "left_anti").select(*inputs.deliveries.columns)
+    days = lost.select(*[F.col(c).alias(f"_{c}") for c in NATURAL_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in NATURAL_KEY]
+    remaining = kept_with_delivery(replace(inputs, deliveries=others), family)
+    fallback = current_rows(remaining.join(days, same, "left_semi"), family)
+    stay = table.read(touched).join(gone, "file_id", "left_anti").select(*current_columns(family))
+    table.write(stay.unionByName(fallback), touched, version)
+
+
+def withdraw_from_loaded(inputs: Inputs, files: DataFrame, name: str, family: str) -> None:
+    """Take the rows of deliveries out of a published table."""
+    table = catalog.read_table(files.sparkSession, name)
+    if "file_id" in table.columns:
+        if table.join(files, "file_id", "left_semi").isEmpty():
+            return
+        left = table.join(files, "file_id", "left_anti")
+    else:
+        kept = kept_rows(inputs, family, typed=table.schema["year"].dataType.typeName() != "string")
+        own, others = (kept.join(files, "file_id", how).select(*table.columns) for how in ("left_semi", "left_anti"))
+        surplus = surplus_rows(table, own, others).checkpoint()
+        if surplus.isEmpty():
+            return
+        left = table.exceptAll(surplus)
+    catalog.publish(catalog.partitioned(left.select(*table.columns)), name, table.schema)
+
+
 def withdraw(inputs: Inputs, files: DataFrame, family: str, current: str | None = None, loaded: str | None = None) -> None:
     """Take the deliveries in ``files`` (column ``file_id``) out of a family's tables.
 
     In the ``current`` table a day that came from one of them falls back to the
-    latest row of the remaining deliveries, or goes when none has it.  The
+    latest row of the deliveries never withdrawn, or goes when none has it.  The
     ``loaded`` table loses their rows.  A table that doesn't exist is passed over.
-    Both are switched to a new version, and a repeated run changes nothing.
+    Both change at once for their readers, and a repeated run changes nothing.
     """
     spark = files.sparkSession
-    current, loaded = current or CURRENT_TABLES[family], loaded or S.table_name(family)
     files = broadcast_if_small(files.select("file_id").distinct())
-    if catalog.table_exists(spark, current):
-        table = catalog.read_table(spark, current)
-        days = table.join(files, "file_id", "left_semi").select(*[F.col(c).alias(f"_{c}") for c in NATURAL_KEY])
-        remaining = kept_with_delivery(inputs, family).join(files, "file_id", "left_anti")
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in NATURAL_KEY]
-        fallback = current_rows(remaining.join(days, same, "left_semi"), family)
-        stay = table.join(files, "file_id", "left_anti").select(*current_columns(family))
-        publish_version(spark, stay.unionByName(fallback), current)
+    withdraw_from_current(inputs, files, current_table(spark, family, current), family)
+    loaded = loaded or S.table_name(family)
     if catalog.table_exists(spark, loaded):
-        table = catalog.read_table(spark, loaded)
-        if not table.join(files, "file_id", "left_semi").isEmpty():
-            left = table.join(files, "file_id", "left_anti")
-            catalog.publish(catalog.partitioned(left), loaded, table.schema)
+        withdraw_from_loaded(inputs, files, loaded, family)
 
 
 def last_temperature_files(inputs: Inputs) -> DataFrame:
@@ -131,7 +188,8 @@ def withdraw_deliveries(spark: SparkSession, root: str, file_ids: list[int] | No
     """Bring this archive's own current table up to date, withdraw deliveries from it
     and from the published tables, and return it.
 
-    By default each site's last temperature file is withdrawn.
+    By default each site's last temperature file is withdrawn.  Files withdrawn
+    by earlier runs stay out.
     """
     inputs = Inputs.read(spark, root)
     files = last_temperature_files(inputs) if file_ids is None else spark.createDataFrame([(i,) for i in file_ids], "file_id long")
@@ -140,7 +198,7 @@ def withdraw_deliveries(spark: SparkSession, root: str, file_ids: list[int] | No
         if family == "temperature" or file_ids is not None:
             upsert_revisions(spark, root, family, name)
             withdraw(inputs, files, family, name)
-    return catalog.read_table(spark, f"{CURRENT_TABLES['temperature']}_{archive_key(root)}_less")
+    return current_table(spark, "temperature", f"{CURRENT_TABLES['temperature']}_{archive_key(root)}_less").read()
 
 
 # ------------------------------------------------------------ refused files

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import contextlib
 import os
+import threading
 import uuid
 from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,6 +21,9 @@ from almanac.sources import schemas as S
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Tables are created one at a time, as that needs a setting of the session.
+_CREATING = threading.Lock()
+
 # Adaptive rule that would drop an empty write stage along with its metrics.
 _EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
@@ -42,7 +45,7 @@ def create_database(spark: SparkSession, database: str = S.DATABASE) -> None:
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def create_external_table(
@@ -52,17 +55,16 @@ def create_external_table(
     location: str,
     partition_by: list[str] = S.PARTITION_BY,
 ) -> None:
-    """Declare a partitioned external Parquet table at ``location`` if absent.
+    """Declare an external Parquet table at ``location`` if absent.
 
-    Partitions that the location already holds belong to the table.
+    Partitions are looked up at the location, not kept in the catalog: those
+    that are there belong to the table, and one change of the location switches
+    them all.
     """
     create_database(spark, name.split(".")[0])
-    parts = ", ".join(partition_by)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING PARQUET "
-        f"PARTITIONED BY ({parts}) LOCATION '{location}'"
-    )
-    recover_partitions(spark, name)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    with _CREATING, session_conf(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING PARQUET {parts}LOCATION '{location}'")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -71,18 +73,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
 def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Make the catalog list the partitions found at the table's location.
+    """Make a catalog that keeps this table's partitions list those found at its location.
 
-    A catalog that keeps no partitions looks for them at every read.
+    Other tables look for them at every read.
     """
-    if not path_exists(spark, table_location(spark, name)):
-        return
-    try:
+    if _described(spark, name).get("Partition Provider") == "Catalog" and path_exists(spark, table_location(spark, name)):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    except AnalysisException as error:
-        if "partition" not in str(error).lower():
-            raise
+    spark.catalog.refreshTable(name)
+
+
+def _is_declared_as(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str]) -> bool:
+    """Whether a table has these columns and partitions, and looks for the latter at its location."""
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    order = [c for c in schema.names if c not in partition_by] + partition_by
+    found = spark.table(name).schema
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    same = [(f.name, f.dataType.simpleString()) for f in found.fields] == [(c, types[c]) for c in order]
+    return same and parts == partition_by and _described(spark, name).get("Partition Provider") != "Catalog"
+
+
+def switch_table(spark: SparkSession, name: str, schema: T.StructType, location: str, partition_by: list[str]) -> None:
+    """Make the files at ``location`` the table ``name``.
+
+    The catalog changes the location in one operation, so readers find the old
+    table or the new one, and of two loads at once the later one stays.  Only a
+    table whose columns change is dropped and declared anew.
+    """
+    if table_exists(spark, name) and not _is_declared_as(spark, name, schema, partition_by):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    create_external_table(spark, name, schema, location, partition_by)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
 
 
@@ -93,12 +118,9 @@ def publish(df: DataFrame, name: str, schema: T.StructType, partition_by: list[s
     one that fails leaves the table as it was.  Earlier folders stay for
     readers that are still scanning them.
     """
-    spark = df.sparkSession
-    location = fresh_location(spark, name)
+    location = fresh_location(df.sparkSession, name)
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(location)
-    create_database(spark, name.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_external_table(spark, name, schema, location, partition_by)
+    switch_table(df.sparkSession, name, schema, location, partition_by)
     return location
 
 
@@ -107,10 +129,8 @@ def publish_flat(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     location = fresh_location(spark, name)
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(location)
-    create_database(spark, name.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     written = spark.read.parquet(location)
-    spark.catalog.createTable(name, path=location, source="parquet", schema=written.schema)
+    switch_table(spark, name, written.schema, location, [])
     return written
 
 
@@ -207,8 +227,7 @@ def check_location(location: str, inputs: list[str]) -> None:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a catalog table, as a URI."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+    return _described(spark, name)["Location"]
 
 
 def qualified(path: str) -> str:
@@ -216,14 +235,7 @@ def qualified(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else "file:" + os.path.abspath(path)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType):
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet at ``path`` (any Hadoop URI) with ``schema``; empty when the path
     does not exist yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from almanac.operators import parse
 from almanac.operators.joins import broadcast_if_small
-from almanac.plans.current import merge_into_table
+from almanac.plans.current import current_table, merge_into_table
 from almanac.plans.incremental import append_missing
 from almanac.plans.load import Inputs, files_of
 from almanac.session import ensure_checkpoint_dir
@@ -161,8 +161,8 @@ def stream_current_upsert(
 
     Each micro-batch's kept rows are merged into the table (latest delivery
     wins).  The merge is an idempotent maximum, so neither copies nor a
-    replayed batch change anything, and each merge switches the table to a
-    complete new version.
+    replayed batch change anything, and it reads and writes only the buckets
+    of the sites and years that the batch holds.
     """
     base = out_dir or job_dir(spark, "current_upsert", root)
     name = name or f"{S.DATABASE}.current_temperature_stream_{source_key(base)}"
@@ -174,9 +174,7 @@ def stream_current_upsert(
         merge_into_table(spark, rows, "temperature", name, table)
 
     _run(spark, root, base, merge, files_per_trigger)
-    # a session without the catalog entry finds the table as the last merge left it
-    nothing = parse.bind_kept(_classified(inputs.obs_lines.limit(0), inputs, "temperature"), "temperature", keep=["delivered_at"])
-    return catalog.read_table(spark, name) if catalog.table_exists(spark, name) else merge_into_table(spark, nothing, "temperature", name, table)
+    return current_table(spark, "temperature", name, table).read()
 
 
 # Bucket widths in microseconds, coarse to fine: hour, minute, second, ms, us.

@@ -98,7 +98,7 @@ def test_merge_keeps_the_latest_delivery_whatever_the_order(spark, small_dir, tm
     rows = current.kept_with_delivery(Inputs.read(spark, small_dir), "temperature")
     cutoff = rows.approxQuantile("file_id", [0.5], 0.0)[0]
     name = "weather_analysis_db.current_temperature_check"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
     base = str(tmp_path / "cur")
     # merge the later half of the files first, then the earlier half
     current.merge_into_table(spark, rows.where(F.col("file_id") > cutoff), "temperature", name, base)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import statistics
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators import ranks
 from almanac.plans import current, history, history_sql, load, weather, weather_sql
+from almanac.sources import catalog
 from almanac.sources import schemas as S
 from tests.compare import assert_same_rows
 
@@ -38,17 +40,45 @@ def test_refused_files_are_recovered_once(spark, odd_dir):
     assert before + spark.table(S.TEMPERATURE_TABLE).count() == kept + found
 
 
+def _last_files_of_one_site(inputs):
+    """Two files of one site and layout that share days, the later one last."""
+    rows = current.kept_with_delivery(inputs, "temperature").select("site_id", "file_id", "delivered_at", *S.KEYS).distinct()
+    a, b = rows.alias("a"), rows.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("site_id", *S.KEYS)]
+    older = F.struct("a.delivered_at", "a.file_id") < F.struct("b.delivered_at", "b.file_id")
+    shared = a.join(b, [*same, older]).groupBy("a.file_id", "b.file_id").count().orderBy(F.desc("count"), "a.file_id", "b.file_id")
+    return list(shared.first()[:2])
+
+
 def test_withdrawing_one_by_one_or_together_is_the_same(spark, small_dir):
     inputs = load.Inputs.read(spark, small_dir)
-    files = [r.file_id for r in history.last_temperature_files(inputs).orderBy("file_id").limit(2).collect()]
-    groups = {"weather_analysis_db.less_a": [files, [-1]], "weather_analysis_db.less_b": [files[1:], files[:1], files]}
-    for name, steps in groups.items():
+    older, newer = _last_files_of_one_site(inputs)
+    ways = {"weather_analysis_db.less_a": [[older, newer, -1]], "weather_analysis_db.less_b": [[newer], [older]], "weather_analysis_db.less_c": [[older], [newer], [newer]]}
+    found = {}
+    for name, steps in ways.items():
         current.upsert_revisions(spark, small_dir, "temperature", name)
         for step in steps:
             history.withdraw(inputs, spark.createDataFrame([(f,) for f in step], "file_id long"), "temperature", name, "weather_analysis_db.none")
-    a, b = (spark.table(name) for name in groups)
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    assert a.where(F.col("file_id").isin(files)).isEmpty() and not a.isEmpty()
+        # a later merge of all deliveries doesn't bring them back
+        found[name] = [sorted(map(repr, df.collect())) for df in (spark.table(name), current.upsert_revisions(spark, small_dir, "temperature", name))]
+    rest = replace(inputs, deliveries=inputs.deliveries.where(~F.col("file_id").isin(older, newer)))
+    want = sorted(map(repr, current.current_of(rest, "temperature").collect()))
+    assert want and all(rows == want for pair in found.values() for rows in pair)
+
+
+@pytest.mark.parametrize("typed", [True, False])
+def test_withdrawal_from_a_table_without_file_ids(spark, small_dir, typed):
+    inputs = load.Inputs.read(spark, small_dir)
+    files = _last_files_of_one_site(inputs)
+    body, name = S.body_columns("temperature"), f"weather_analysis_db.loaded_text_{typed}".lower()
+    rows = load.kept_rows(inputs, "temperature", typed)
+    catalog.publish(rows.select(*body), name, rows.select(*body).schema)
+    gone, rest = spark.createDataFrame([(f,) for f in files], "file_id long"), rows.where(~F.col("file_id").isin(files))
+    for _ in range(2):
+        history.withdraw(inputs, gone, "temperature", "weather_analysis_db.none", name)
+        left, want = (sorted(repr(r).replace("=-0.0", "=0.0") for r in df.select(*body).collect()) for df in (spark.table(name), rest))
+        assert left == want
+    spark.sql(f"DROP TABLE {name}")
 
 
 def test_median_of_many_few_and_no_values(spark):

@@ -87,6 +87,6 @@ def test_merges_from_two_folders_equal_one_merge(spark, small_dir, tmp_path, ord
         merged = current.upsert_revisions(spark, roots[i], "temperature", name)
     assert_same_rows(merged, small_dir, climate_sql.UPSERT_TEMPERATURE_REVISIONS, key=["site_id", "year", "month", "day"])
     # a session without the catalog entry goes on from the last version
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP VIEW {name}")
     merged = current.upsert_revisions(spark, roots[0], "temperature", name)
     assert_same_rows(merged, small_dir, climate_sql.UPSERT_TEMPERATURE_REVISIONS, key=["site_id", "year", "month", "day"])
