@@ -218,7 +218,6 @@ def publish_classified(rows: DataFrame, name: str, schema: T.StructType, locatio
             written_to = catalog.publish(kept, name, schema)
         else:
             written_to = location
-            catalog.create_external_table(spark, name, schema, location)
             catalog.overwrite_table(kept, name, location)
     metrics = observation.get
     written = spark.read.schema(schema).parquet(written_to).count()

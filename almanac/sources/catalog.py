@@ -185,16 +185,11 @@ def overwrite_table(
     """Replace the whole external table ``name`` at ``location`` with ``df``.
 
     Static overwrite: partitions absent from ``df`` are removed too, so a
-    rerun on the same input gives the same table.  The mode is set on the
-    session for this write only; a writer option would be stored with the
-    table and silently turn later partition reloads into full overwrites.
+    rerun on the same input gives the same table, whatever the session's mode.
     """
-    with session_conf(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "static"), session_conf(
-        df.sparkSession, "spark.sql.files.maxRecordsPerFile", str(max_records_per_file)
-    ):
-        df.write.format("parquet").mode("overwrite").option("path", location).partitionBy(*partition_by).saveAsTable(
-            name
-        )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(*partition_by).parquet(location)
+    switch_table(df.sparkSession, name, df.schema, location, partition_by)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
