@@ -8,7 +8,7 @@ weight, and the weighted mean of the passages' representations is scored.  Both
 are learned from document labels alone.
 
 The network is fitted on the Spark driver to a bounded sample of labelled
-documents; what is collected are their passages' features, not their texts.
+documents and passages; what is collected are features, not texts.
 Scoring runs on the executors over whole texts, a few megabytes at a time.
 """
 
@@ -23,10 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.batches import bound_batches
+from almanac.llm.samples import collect_labelled, held_out
 
 PASSAGE_BYTES = 512
 PIECE = 4096  # passages encoded at a time
 SAMPLE = 6000  # labelled documents that the network is fitted to, at most
+PASSAGES = 200_000  # and their passages, 12 MB of features
 ACCEPT = 0.3
 
 # Kinds of byte; the last two are those of other languages' letters and everything else.
@@ -144,20 +146,12 @@ def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int
     return model
 
 
-def held_out(doc_id: Column) -> Column:
-    """The fifth of all documents whose labels are never learned from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passages: int = PASSAGES, text: str = "text", id_col: str = "doc_id") -> AttentionModel:
+    """Fit the network to at most ``sample`` labelled documents with at most ``passages`` passages.
 
-
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str = "text", id_col: str = "doc_id") -> AttentionModel:
-    """Fit the network to at most ``sample`` labelled documents, picked by the hash of their id.
-
-    ``labels`` has the id and ``quality``, 0 or 1.  Null labels are left out; of
-    several for one id the highest counts.
+    ``labels`` has the id and ``quality``, 0 or 1; see :func:`samples.collect_labelled`.
     """
     bound_batches(docs.sparkSession)
-    usable = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col(id_col)))
-    picked = usable.groupBy(id_col).agg(F.max("quality").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(sample)
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -165,10 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str =
         ends = np.cumsum(counts)
         return pa.array([features[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary())
 
-    # at most `sample` ids are sent to the executors
-    rows = docs.select(id_col, text).join(F.broadcast(picked), id_col).select(id_col, "_label", encoded(F.col(text)).alias("features")).collect()
-    rows.sort(key=lambda r: (r[id_col], r["features"]))
-    parts = [np.frombuffer(r["features"], np.float32).reshape(-1, N_FEATURES) for r in rows]
+    rows = collect_labelled(docs.select(id_col, text), labels, "quality", encoded(F.col(text)), sample, passages * N_FEATURES * 4, id_col)
+    parts = [np.frombuffer(r["_features"], np.float32).reshape(-1, N_FEATURES) for r in rows]
     features = np.concatenate(parts) if parts else np.zeros((0, N_FEATURES), np.float32)
     return fit(features, np.array([len(p) for p in parts], np.int64), np.array([float(r["_label"]) for r in rows]))
 
