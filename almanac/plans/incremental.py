@@ -34,17 +34,22 @@ FAMILY = "temperature"
 LINE_KEY = ["file_id", "line_no"]
 
 
-def append_missing(spark: SparkSession, rows: DataFrame, name: str) -> int:
-    """Append those ``rows`` whose line the table ``name`` doesn't hold; returns how many."""
-    table = catalog.read_table(spark, name)
-    new = rows.select(*table.columns).join(table.select(*LINE_KEY), LINE_KEY, "left_anti")
+def append_rows(spark: SparkSession, rows: DataFrame, name: str) -> int:
+    """Append ``rows`` to the partitioned table ``name``; returns how many."""
     appended = Observation("appended")
+    columns = catalog.read_table(spark, name).columns
     with catalog.metrics_survive_empty_input(spark):
-        catalog.partitioned(new.select(*table.columns)).observe(appended, F.count(F.lit(1)).alias("rows")).write.insertInto(name)
+        catalog.partitioned(rows.select(*columns)).observe(appended, F.count(F.lit(1)).alias("rows")).write.insertInto(name)
     catalog.recover_partitions(spark, name)
     return int(appended.get.get("rows") or 0)
 
 
+def append_missing(spark: SparkSession, rows: DataFrame, name: str) -> int:
+    """Append those ``rows`` whose line the table ``name`` doesn't hold; returns how many."""
+    held = catalog.read_table(spark, name).select(*LINE_KEY)
+    return append_rows(spark, rows.join(held, LINE_KEY, "left_anti"), name)
+
+
 def ingest(spark: SparkSession, root: str, location: str | None = None, name: str = S.TEMPERATURE_TABLE) -> int:
     """Append every kept line that the table doesn't hold yet; returns how many.
 

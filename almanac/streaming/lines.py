@@ -7,13 +7,18 @@ processes what has landed, in as many micro-batches as needed, and stops; a
 restart resumes after the last completed one.
 
 A line may land twice, and lines may land in any order and years late, so no
-watermark decides what is a copy.  Each job compares a micro-batch with the
-lines it has stored, a join between tables and not state in memory:
+watermark decides what is a copy.  Spark's state store keeps the key of every
+line that has landed, on the executors' disks (RocksDB) with its changes in the
+checkpoint.  A micro-batch so costs what its own lines cost, however many came
+before.  What a job writes can be repeated:
 
 * logs have a folder for each micro-batch, and a replayed one replaces its own;
-* the load appends only lines that its table doesn't hold, so an append that
-  stopped half-way is completed by the replay;
+* the load compares the first micro-batch of a run, which may be a replay that
+  stopped half-way, with its table, and appends all others as they come;
 * the current table is a maximum by delivery, which copies don't change.
+
+The state is dealt over ``spark.sql.shuffle.partitions`` as they are when a job
+first starts; later runs keep that number.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import types as T
 from almanac.operators import parse
 from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_table, merge_into_table
-from almanac.plans.incremental import append_missing
+from almanac.plans.incremental import append_missing, append_rows
 from almanac.plans.load import Inputs, files_of
 from almanac.session import ensure_checkpoint_dir
 from almanac.sources import catalog
@@ -37,6 +42,7 @@ from almanac.sources import schemas as S
 
 FILES_PER_TRIGGER = 200
 LINE_KEY = ["file_id", "line_no"]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def source_key(root: str) -> str:
@@ -46,7 +52,7 @@ def source_key(root: str) -> str:
 
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
     """Stable folder for a job's checkpoint and output, keyed by its source."""
-    return os.path.join(ensure_checkpoint_dir(spark), "streams", job, source_key(root))
+    return os.path.join(ensure_checkpoint_dir(spark), "line-streams", job, source_key(root))
 
 
 def stream_obs_lines(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -56,14 +62,19 @@ def stream_obs_lines(spark: SparkSession, root: str, files_per_trigger: int = FI
     return spark.readStream.schema(S.OBS_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _run(spark: SparkSession, root: str, base: str, handle: Callable[[DataFrame, int], None], files_per_trigger: int) -> None:
-    query = (
-        stream_obs_lines(spark, root, files_per_trigger)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(
+    spark: SparkSession, root: str, base: str, handle: Callable[[DataFrame, int], None], files_per_trigger: int, once: bool = True
+) -> None:
+    """Handle what has landed, one micro-batch after the other; ``once`` leaves out lines that landed before.
+
+    A handler of such a stream may run only one action on its micro-batch.
+    """
+    lines = stream_obs_lines(spark, root, files_per_trigger)
+    writer = (lines.dropDuplicates(LINE_KEY) if once else lines).writeStream.foreachBatch(handle)
+    with catalog.session_conf(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), catalog.session_conf(
+        spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+    ):
+        query = writer.option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -73,16 +84,11 @@ def _log_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
 
 
-def log_new_lines(batch: DataFrame, epoch: int, log_dir: str, columns: T.StructType) -> DataFrame:
-    """Store the lines of a micro-batch that no earlier one had; returns them, read back."""
-    spark = batch.sparkSession
-    seen = catalog.read_parquet_or_empty(spark, log_dir, _log_schema(columns)).where(F.col("batch") < epoch)
-    seen = seen.select(*[F.col(c).alias(f"_{c}") for c in LINE_KEY])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE_KEY]
-    new = batch.select(*columns.names).dropDuplicates(LINE_KEY).join(seen, same, "left_anti")
+def log_lines(batch: DataFrame, epoch: int, log_dir: str, columns: T.StructType) -> DataFrame:
+    """Store a micro-batch's lines in a folder of its own; returns them, read back."""
     own = os.path.join(log_dir, f"batch={epoch}")
-    new.write.mode("overwrite").parquet(own)
-    return spark.read.schema(columns).parquet(own)
+    batch.select(*columns.names).write.mode("overwrite").parquet(own)
+    return batch.sparkSession.read.schema(columns).parquet(own)
 
 
 def _classified(lines: DataFrame, inputs: Inputs, family: str | None) -> DataFrame:
@@ -96,7 +102,7 @@ def stream_dedup_landed_lines(
     """Each landed line once: the distinct rows of obs_lines, via a stream."""
     base = out_dir or job_dir(spark, "dedup_landed_lines", root)
     data = os.path.join(base, "data")
-    _run(spark, root, base, lambda batch, epoch: log_new_lines(batch, epoch, data, S.OBS_LINES) and None, files_per_trigger)
+    _run(spark, root, base, lambda batch, epoch: log_lines(batch, epoch, data, S.OBS_LINES) and None, files_per_trigger)
     return catalog.read_parquet_or_empty(spark, data, _log_schema(S.OBS_LINES)).select(*S.OBS_LINES.names)
 
 
@@ -113,9 +119,12 @@ def stream_load_lines(
     inputs = Inputs.read(spark, root)
     catalog.create_external_table(spark, name, S.table_schema("temperature"), os.path.join(base, "table"))
 
+    first = []
+
     def append(batch: DataFrame, epoch: int) -> None:
-        lines = batch.select(*LINE_KEY, "site_id", "value").dropDuplicates(LINE_KEY)
-        append_missing(spark, parse.bind_kept(_classified(lines, inputs, "temperature"), "temperature"), name)
+        rows = parse.bind_kept(_classified(batch.select(*LINE_KEY, "site_id", "value"), inputs, "temperature"), "temperature")
+        (append_rows if first else append_missing)(spark, rows, name)
+        first.append(epoch)
 
     _run(spark, root, base, append, files_per_trigger)
     return catalog.read_table(spark, name).select(*S.table_columns("temperature"))
@@ -145,7 +154,7 @@ def stream_reject_counts(
     by = [hour.alias("window_start"), "family", F.col(parse.OUTCOME).alias("outcome")]
 
     def count(batch: DataFrame, epoch: int) -> None:
-        new = log_new_lines(batch, epoch, os.path.join(base, "lines"), S.OBS_LINES)
+        new = log_lines(batch, epoch, os.path.join(base, "lines"), S.OBS_LINES)
         counts = _classified(new, inputs, None).groupBy(*by).agg(F.count(F.lit(1)).alias("lines"))
         counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch={epoch}"))
 
@@ -173,7 +182,7 @@ def stream_current_upsert(
         rows = parse.bind_kept(_classified(lines, inputs, "temperature"), "temperature", keep=["delivered_at"])
         merge_into_table(spark, rows, "temperature", name, table)
 
-    _run(spark, root, base, merge, files_per_trigger)
+    _run(spark, root, base, merge, files_per_trigger, once=False)
     return current_table(spark, "temperature", name, table).read()
 
 
@@ -239,7 +248,8 @@ def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> Data
     )
 
 
-LANDED = T.StructType([f for f in S.OBS_LINES.fields if f.name in (*LINE_KEY, "received_at")])
+SLOTS = 256  # files are dealt to so many parts of the log
+LANDED = T.StructType([f for f in S.OBS_LINES.fields if f.name in ("file_id", "received_at")] + [T.StructField("lines", T.LongType())])
 COMPLETED = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -256,23 +266,30 @@ def stream_file_completion(
 ) -> DataFrame:
     """Detect, as lines land, when each delivered file is complete.
 
-    Each micro-batch logs its new lines' landing times, then publishes the
-    files that completed in it (a folder for each batch, so a replay replaces
-    its own).  Returns the state of every delivery with a declared line count.
+    Each micro-batch logs how many lines landed when, then publishes the files
+    that completed in it (a folder for each batch, so a replay replaces its own).
+    The log is parted by file, and a micro-batch reads only the parts of its own
+    files.  Returns the state of every delivery with a declared line count.
     """
     base = out_dir or job_dir(spark, "file_completion", root)
     landed_dir, completed_dir = os.path.join(base, "landed"), os.path.join(base, "completed")
     deliveries = Inputs.read(spark, root).deliveries
+    log_schema = T.StructType([*LANDED.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
 
     def landings() -> DataFrame:
-        lines = catalog.read_parquet_or_empty(spark, landed_dir, _log_schema(LANDED))
-        return lines.groupBy("file_id", "received_at").agg(F.count(F.lit(1)).alias("lines"))
+        return catalog.read_parquet_or_empty(spark, landed_dir, log_schema)
 
     def record(batch: DataFrame, epoch: int) -> None:
-        touched = log_new_lines(batch, epoch, landed_dir, LANDED).select("file_id").distinct()
+        own = os.path.join(landed_dir, f"batch={epoch}")
+        slot = F.pmod(F.xxhash64("file_id"), F.lit(SLOTS)).cast("int").alias("slot")
+        counted = batch.groupBy("file_id", "received_at", slot).agg(F.count(F.lit(1)).alias("lines"))
+        counted.write.mode("overwrite").partitionBy("slot").parquet(own)
+        touched = landings().where(F.col("batch") == epoch).select("file_id", "slot").distinct()
+        slots = [r[0] for r in touched.select("slot").distinct().collect()]
         before = catalog.read_parquet_or_empty(spark, completed_dir, _log_schema(COMPLETED)).where(F.col("batch") < epoch)
         open_files = deliveries.join(touched, "file_id", "left_semi").join(before.select("file_id"), "file_id", "left_anti")
-        state = completion_from_landings(landings().join(touched, "file_id", "left_semi"), open_files)
+        known = landings().where(F.col("slot").isin(slots) & (F.col("batch") <= epoch)).join(open_files, "file_id", "left_semi")
+        state = completion_from_landings(known, open_files)
         state.where("complete").write.mode("overwrite").parquet(os.path.join(completed_dir, f"batch={epoch}"))
 
     _run(spark, root, base, record, files_per_trigger)

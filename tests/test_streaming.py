@@ -62,3 +62,14 @@ def test_restart_continues_without_loss_or_repeat(spark, small_dir, tmp_path):
         os.rename(path + ".pending", path)
     out = streaming.stream_load_lines(spark, root, out_dir=out_dir)
     assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
+
+
+def test_later_batches_read_no_stored_lines(spark, small_dir, tmp_path, monkeypatch):
+    root, seen = str(tmp_path / "in"), []
+    for path in _split_input(small_dir, root, 3):
+        os.rename(path + ".pending", path)
+    compare = streaming.append_missing
+    monkeypatch.setattr(streaming, "append_missing", lambda *args: seen.append(1) or compare(*args))
+    out = streaming.stream_load_lines(spark, root, out_dir=str(tmp_path / "job"), files_per_trigger=1)
+    assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
+    assert len(seen) == 1 and len(os.listdir(tmp_path / "job" / "checkpoint" / "commits")) >= 3
