@@ -18,12 +18,14 @@ import hashlib
 import logging
 import os
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.operators import parse
+from almanac.operators.joins import broadcast_if_small
 from almanac.plans.load import Inputs, files_of, kept_rows
 from almanac.sources import catalog
 from almanac.sources import schemas as S
@@ -98,10 +100,10 @@ def read_committed(spark: SparkSession, location: str) -> DataFrame:
     """The resumable table: rows of committed batches only."""
     schema = S.table_schema(FAMILY)
     paths = [r["data_path"] for r in commits(spark, location).select("data_path").distinct().collect()]
-    out = spark.createDataFrame([], schema)
-    for path in sorted(paths):
-        out = out.unionByName(spark.read.schema(schema).parquet(path).select(*schema.names))
-    return out
+    if not paths:
+        return spark.createDataFrame([], schema)
+    attempts = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+    return spark.read.schema(attempts).option("basePath", os.path.join(location, "data")).parquet(*sorted(paths)).select(*schema.names)
 
 
 def _kept_of_files(inputs: Inputs, files: DataFrame) -> DataFrame:
@@ -109,6 +111,14 @@ def _kept_of_files(inputs: Inputs, files: DataFrame) -> DataFrame:
     return parse.bind_kept(parse.classify(parse.lines_with_layout(lines, files)), FAMILY)
 
 
+def _by_batch(inputs: Inputs, files: DataFrame, location: str) -> DataFrame:
+    """The lines of ``files`` in a folder for each batch, so that all batches together scan the archive once."""
+    path = os.path.join(location, "staged", uuid.uuid4().hex)
+    lines = inputs.obs_lines.join(broadcast_if_small(files.select("file_id", "batch")), "file_id")
+    lines.select(*S.OBS_LINES.names, "batch").hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
+    return files.sparkSession.read.schema(T.StructType([*S.OBS_LINES.fields, T.StructField("batch", T.StringType())])).parquet(path)
+
+
 def _commit(spark: SparkSession, location: str, batch: str, rows: DataFrame, files: DataFrame) -> None:
     """Write a batch to a new folder, then record its files in one file of the log."""
     data_path = os.path.join(location, "data", f"attempt={uuid.uuid4().hex}")
@@ -136,12 +146,15 @@ def resumable_load(spark: SparkSession, root: str, location: str, max_batches: i
     pending = files.join(done, "file_id", "left_anti")
     # one row per month of the delivery period: bounded by the calendar
     batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
+    if len(batches) > 1:
+        inputs = replace(inputs, obs_lines=_by_batch(inputs, pending, location))
     for batch in batches[:max_batches]:
         # looked up anew: the plan above would read the log as it was
         chosen = files.where(F.col("batch") == batch).join(commits(spark, location).select("file_id").distinct(), "file_id", "left_anti")
-        _commit(spark, location, batch, _kept_of_files(inputs, chosen), chosen)
+        lines = inputs.obs_lines.where(F.col("batch") == batch) if len(batches) > 1 else inputs.obs_lines
+        _commit(spark, location, batch, _kept_of_files(replace(inputs, obs_lines=lines), chosen), chosen)
     if had_commits and (max_batches is None or len(batches) < max_batches):
-        late = _kept_of_files(inputs, files).join(read_committed(spark, location).select(*LINE_KEY), LINE_KEY, "left_anti")
+        late = _kept_of_files(Inputs.read(spark, root), files).join(read_committed(spark, location).select(*LINE_KEY), LINE_KEY, "left_anti")
         touched = late.select("file_id").distinct()
         if not touched.isEmpty():
             _commit(spark, location, LATE, late, touched)
