@@ -223,7 +223,7 @@ def _time_of_day(name: str) -> str:
     return "day"
 
 
-def _measure_unit(name: str) -> Column:
+def measure_unit(name: str) -> Column:
     if name.startswith("air_pressure_reduced") or name.startswith("barometer_obs_"):
         return F.col("barometer_obs_unit")
     if name.startswith("air_pressure_"):
@@ -240,7 +240,7 @@ def observations_long(spark: SparkSession, root: str) -> DataFrame:
                 F.lit(c).alias("measure"),
                 F.lit(_time_of_day(c)).alias("time_of_day"),
                 F.col(c).alias("value"),
-                _measure_unit(c).alias("unit"),
+                measure_unit(c).alias("unit"),
             )
             for c in parse.ALL_MEASURES
         ]
@@ -262,7 +262,7 @@ def pressure_readings_hpa(spark: SparkSession, root: str) -> DataFrame:
                 F.lit(kind).alias("kind"),
                 F.lit(tod).alias("time_of_day"),
                 F.col(pattern.format(tod)).alias("value"),
-                _measure_unit(pattern.format(tod)).alias("unit"),
+                measure_unit(pattern.format(tod)).alias("unit"),
             )
             for kind, pattern in kinds
             for tod in ("morning", "noon", "evening")

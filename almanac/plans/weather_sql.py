@@ -42,12 +42,12 @@ def _hpa(t: str) -> str:
 _TEMPS = ", ".join(
     f"{_within(chr(34) + c + chr(34), -60, 50)} AS {n}_temp" for c, n in zip(S.TEMPERATURE_MEASURES, ("morning", "noon", "evening", "max", "min"))
 )
-_DAYS = f"""temperatures AS (
+TEMPERATURES_CTE = f"""temperatures AS (
     SELECT *, (morning_temp + noon_temp + evening_temp) / 3.0 AS mean_temp
     FROM (SELECT site_id, weather_station_type, year, month, obs_date, {_TEMPS} FROM current_temperature)
 )"""
 
-DAILY_WEATHER = with_current("temperature", "pressure") + "," + _READINGS + f""", {_DAYS},
+DAILY_WEATHER = with_current("temperature", "pressure") + "," + _READINGS + f""", {TEMPERATURES_CTE},
 pressures AS (SELECT site_id, weather_station_type, obs_date, {', '.join(map(_hpa, TIMES))} FROM current_pressure)
 SELECT coalesce(t.site_id, p.site_id) AS site_id, coalesce(t.weather_station_type, p.weather_station_type) AS weather_station_type,
        coalesce(t.obs_date, p.obs_date) AS obs_date, morning_temp, noon_temp, evening_temp, max_temp, min_temp, mean_temp,
@@ -56,7 +56,7 @@ FROM temperatures t FULL JOIN pressures p
   ON t.site_id = p.site_id AND t.obs_date = p.obs_date AND coalesce(t.weather_station_type, '') = coalesce(p.weather_station_type, '')
 """
 
-NETWORK_TEMPERATURE_INDEX = with_current("temperature") + f""", {_DAYS},
+NETWORK_TEMPERATURE_INDEX = with_current("temperature") + f""", {TEMPERATURES_CTE},
 normals AS (SELECT site_id, month, {mean('mean_temp')} AS normal FROM temperatures WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL),
 months AS (SELECT site_id, year, month, {mean('mean_temp')} AS level FROM temperatures GROUP BY ALL),
 placed AS (
