@@ -14,6 +14,8 @@ turns that went in.  Everything is a Spark expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,28 @@ def _role(role: Column) -> Column:
     return F.replace(escape(role), F.lit("]"), F.lit("~2"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _merged(turns: Column) -> Column:
-    """Adjacent turns of one role as one ``(role, texts)`` block, by one pass over the array."""
-    none = F.expr("cast(array() as array<struct<role: string, texts: array<string>>>)")
+    """Adjacent turns of one role as one ``(role, texts)`` block.
+
+    Blocks start where the role changes and reach to the next such place, so
+    every turn is copied once.
+    """
+    changes = lambda i: (i == 0) | (F.get(turns, i - 1)["role"] != F.get(turns, i)["role"])
+    starts = F.filter(F.sequence(F.lit(0), F.size(turns) - 1), changes)
+
+    def blocks(starts: Column) -> Column:
+        def block(start: Column, nth: Column) -> Column:
+            own = F.slice(turns, start + 1, F.coalesce(F.get(starts, nth + 1), F.size(turns)) - start)
+            return F.struct(F.get(turns, start)["role"].alias("role"), F.transform(own, lambda t: t["text"]).alias("texts"))
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        joined = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        alone = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        kept = F.slice(blocks, F.lit(1), F.greatest(F.size(blocks) - 1, F.lit(0)))
-        return F.when(last["role"] == turn["role"], F.concat(kept, F.array(joined))).otherwise(F.concat(blocks, F.array(alone)))
+        return F.transform(starts, block)
 
-    return F.aggregate(turns, none, add)
+    return _let(starts, blocks)
 
 
 def format_conversations(rows: DataFrame) -> DataFrame:
@@ -70,23 +82,40 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     return blocks.select("conv_id", F.array_join(written, "").alias("formatted")).withColumn("loss_spans", loss_spans(F.col("formatted")))
 
 
+def _running(numbers: Column) -> Column:
+    """Sums of an array's numbers up to each place.
+
+    Each step adds the sums that lie 1, 2, 4, ... places before, so a long array
+    takes a few passes, not one copy for each number.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(2)))).cast("int"))
+    back = F.transform(steps, lambda step: F.pow(F.lit(2), step).cast("int"))
+    return F.aggregate(back, numbers, lambda sums, by: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - by), F.lit(0))))
+
+
 def _pieces(formatted: Column) -> Column:
-    """The written turns with the role of their block and the place of their text."""
-    start = F.expr("cast(array() as array<struct<role: string, text: string, start: int, next: int>>)")
+    """The written turns: the role of their block, their text and the place where it starts."""
+    opens = lambda piece: F.startswith(piece, F.lit(OPEN))
 
-    def add(done: Column, piece: Column) -> Column:
+    def turns(pieces: Column) -> Column:
         # a piece is `<s>[role] text</s>`, or a part of it that ends in <t> or follows one
-        last = F.try_element_at(done, F.lit(-1))
-        at = F.coalesce(last["next"], F.lit(1))
-        opens = F.startswith(piece, F.lit(OPEN))
-        head = F.when(opens, F.instr(piece, "] ") + 1).otherwise(0)
-        role = F.when(opens, F.regexp_extract(piece, r"^<s>\[([^\]]*)\] ", 1)).otherwise(last["role"])
-        tail = F.when(F.endswith(piece, F.lit(CLOSE)), len(CLOSE)).otherwise(len(PART))
-        text = F.substring(piece, head + 1, F.length(piece) - head - tail)
-        turn = F.struct(role.alias("role"), text.alias("text"), (at + head).alias("start"), (at + F.length(piece)).alias("next"))
-        return F.concat(done, F.array(turn))
+        roles = F.transform(F.filter(pieces, opens), lambda p: F.regexp_extract(p, r"^<s>\[([^\]]*)\] ", 1))
+        ends, opened = _running(F.transform(pieces, F.length)), _running(F.transform(pieces, lambda p: opens(p).cast("int")))
+
+        def turn(known: Column) -> Column:
+            def one(piece: Column, i: Column) -> Column:
+                head = F.when(opens(piece), F.instr(piece, "] ") + 1).otherwise(0)
+                tail = F.when(F.endswith(piece, F.lit(CLOSE)), len(CLOSE)).otherwise(len(PART))
+                start = F.get(known["ends"], i) - F.length(piece) + 1
+                role = F.get(known["roles"], F.get(known["opened"], i) - 1)
+                text = F.substring(piece, head + 1, F.length(piece) - head - tail)
+                return F.struct(role.alias("role"), text.alias("text"), (start + head).alias("start"))
+
+            return F.transform(pieces, one)
 
-    return F.aggregate(F.regexp_extract_all(formatted, F.lit(r"(?s)(?:<s>)?[^<]*(?:</s>|<t>)"), F.lit(0)), start, add)
+        return _let(F.struct(roles.alias("roles"), ends.alias("ends"), opened.alias("opened")), turn)
+
+    return _let(F.regexp_extract_all(formatted, F.lit(r"(?s)(?:<s>)?[^<]*(?:</s>|<t>)"), F.lit(0)), turns)
 
 
 def loss_spans(formatted: Column) -> Column:
@@ -102,8 +131,13 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped, in order."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"], s["length"]))), "")
+    """All text under the loss mask, unescaped, in order.
+
+    Each span is read from the turn that it lies in, as looking it up in the
+    whole string would read that from its start every time.
+    """
+    trained = F.filter(_pieces(formatted), lambda p: p["role"] == TRAINED_ROLE)
+    return F.array_join(F.zip_with(trained, spans, lambda p, s: unescape(F.substring(p["text"], s["start"] - p["start"] + 1, s["length"]))), "")
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ A budget of tokens flows down the tree: each node shares its budget among its
 children by their weights.  A child that cannot use its share, because its
 documents are too few even when repeated, takes what it can; the rest goes to
 its siblings by weight, and only what all of them cannot use is left to the
-siblings of their parent.
+siblings of their parent.  A map from source to domain can be given; without one,
+sources that hold more than a tenth of all tokens are the domain ``bulk`` and all
+others ``curated``.
 
 A leaf fills its budget from epochs.  An epoch is all its documents in a
 seeded order of their ids; whole epochs come first, then the shortest prefix of
 the next one that holds the tokens still missing.  The prefix is found from
-sums over slices of the order, so no task sorts a whole source, and it is stated
-as a threshold, so the texts themselves are never shuffled.
+sums over slices of the order, then over slices of the one in which it ends, so
+no task sorts a source, and it is stated as a threshold, so the texts themselves
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from almanac.operators.joins import broadcast_if_small
 from almanac.session import ensure_checkpoint_dir
 
 LEVELS = ("domain", "lang", "source")
-SLICE_BITS = 12
+SLICE_BITS = (12, 24)  # leading bits of the order's hash, coarse to fine
+BULK_SHARE = 0.1
 
 # Standing weights; children not named here weigh 1.
-WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 6.0, "de": 1.5, "fr": 1.5, "es": 1.0}}
+WEIGHTS = {"domain": {"bulk": 0.4, "curated": 0.6}, "lang": {"en": 6.0, "de": 1.5, "fr": 1.5, "es": 1.0}}
 
 
 def count_tokens(text: Column) -> Column:
@@ -92,15 +96,17 @@ def plan_epochs(
 
     leaf = [f"_{n}" for n in levels]
     place = F.struct(_order(seed, F.col("epochs") + 1, id_col).alias("hash"), F.col(id_col).alias("id"))
-    placed = rows.join(broadcast_if_small(plan.where("missing > 0")), same).select(*leaf, "missing", "tokens", place.alias("place"))
-    placed = placed.withColumn("slice", F.shiftright("place.hash", 64 - SLICE_BITS))
-    slices = placed.groupBy(*leaf, "missing", "slice").agg(F.sum("tokens").alias("in_slice"))
-    before = F.sum("in_slice").over(Window.partitionBy(*leaf).orderBy("slice")) - F.col("in_slice")
-    last = slices.withColumn("before", before).where("before < missing and before + in_slice >= missing")
-    last = last.select(*[F.col(n).alias(f"_{n}") for n in leaf], F.col("slice").alias("_slice"), "before")
-    # only the slice in which the prefix ends is looked at row by row
+    inside = rows.join(broadcast_if_small(plan.where("missing > 0")), same).select(*leaf, "missing", "tokens", place.alias("place"), F.lit(0).cast("long").alias("before"))
     ends = [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in leaf]
-    inside = placed.join(broadcast_if_small(last), [*ends, F.col("slice") == F.col("_slice")])
+    for bits in SLICE_BITS:
+        sliced = inside.withColumn("slice", F.shiftright("place.hash", 64 - bits))
+        slices = sliced.groupBy(*leaf, "missing", "before", "slice").agg(F.sum("tokens").alias("in_slice"))
+        before = F.col("before") + F.sum("in_slice").over(Window.partitionBy(*leaf).orderBy("slice")) - F.col("in_slice")
+        last = slices.withColumn("upto", before).where("upto < missing and upto + in_slice >= missing")
+        last = last.select(*[F.col(n).alias(f"_{n}") for n in leaf], F.col("slice").alias("_slice"), "upto")
+        # only the slice in which the prefix ends is looked at further, in the end row by row
+        inside = sliced.join(broadcast_if_small(last), [*ends, F.col("slice") == F.col("_slice")])
+        inside = inside.select(*leaf, "missing", "tokens", "place", F.col("upto").alias("before"))
     upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("place"))
     cuts = inside.select(*leaf, "missing", "place", upto.alias("upto")).where("upto >= missing").groupBy(*leaf).agg(F.min("place").alias("cut"))
     cuts = cuts.select(*[F.col(n).alias(f"_{n}") for n in leaf], "cut")
@@ -119,22 +125,41 @@ def take_epochs(docs: DataFrame, plan: DataFrame, seed: int = 17, levels: tuple[
     return taken.where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns, "epoch")
 
 
-def with_domain(docs: DataFrame, largest: str = "src0") -> DataFrame:
-    """``docs`` with ``domain``: ``crawl`` for the bulk source, ``curated`` for all others."""
-    return docs.withColumn("domain", F.when(F.col("source") == largest, "crawl").otherwise("curated"))
+def domains_by_size(counted: DataFrame, share: float = BULK_SHARE) -> DataFrame:
+    """``source, domain`` of sources with ``tokens``: ``bulk`` for those with more than ``share`` of all."""
+    sources = counted.groupBy("source").agg(F.sum("tokens").alias("_tokens"))
+    total = counted.agg(F.sum("tokens")).first()[0] or 0
+    return sources.select("source", F.when(F.col("_tokens") > share * total, "bulk").otherwise("curated").alias("domain"))
 
 
-def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """``docs`` mixed to the standing weights, with the columns they had."""
-    tree = with_domain(docs)
-    plan = plan_epochs(tree.withColumn("tokens", count_tokens(F.col(text))), **options)
-    return take_epochs(tree, plan).select(docs.columns)
+def with_domain(rows: DataFrame, domains: DataFrame) -> DataFrame:
+    """``rows`` with the ``domain`` of their source; sources that aren't listed are ``curated``."""
+    listed = domains.select(F.col("source").alias("_source"), F.col("domain").alias("_domain"))
+    met = rows.join(broadcast_if_small(listed), F.col("source").eqNullSafe(F.col("_source")), "left")
+    return met.select(*rows.columns, F.coalesce("_domain", F.lit("curated")).alias("domain"))
+
+
+def _planned(docs: DataFrame, domains: DataFrame | None, text: str, options: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's place and tokens, the map to domains, and the plan."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    counted = docs.select("doc_id", "lang", "source", count_tokens(F.col(text)).alias("tokens")).checkpoint()
+    domains = domains_by_size(counted).checkpoint() if domains is None else domains
+    tree = with_domain(counted, domains)
+    return tree, domains, plan_epochs(tree, **options)
+
+
+def mix(docs: DataFrame, domains: DataFrame | None = None, text: str = "text", **options) -> DataFrame:
+    """``docs`` mixed to the standing weights, with the columns they had, whatever these are called.
+
+    ``domains`` has a row for each ``source`` with its ``domain``.  Documents
+    that are taken several times are so many rows.
+    """
+    _, domains, plan = _planned(docs, domains, text, options)
+    rows = with_domain(docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "source"), domains)
+    return take_epochs(rows, plan).select("_row.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document taken for the mix, once an epoch, with its place in the tree and its tokens."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang", "source", "text")
-    tree = with_domain(docs).select("doc_id", *LEVELS, count_tokens(F.col("text")).alias("tokens"))
-    ensure_checkpoint_dir(spark)
-    tree = tree.checkpoint()
-    return take_epochs(tree, plan_epochs(tree))
+    tree, _, plan = _planned(spark.read.parquet(f"{root}/documents.parquet"), None, "text", {})
+    return take_epochs(tree.select("doc_id", *LEVELS, "tokens"), plan)

@@ -72,16 +72,18 @@ def pattern_spans(text: Column) -> dict[str, Column]:
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Distinct strings of the corpus to train on: ``value, is_random``.
 
-    Random ones are the values that the patterns find; ordinary ones are words
-    of eight letters and more, as identifiers are made of words.
+    Random ones are the values that the patterns find.  Ordinary ones are all
+    other words of eight characters and more, so also dates, order numbers and
+    names with versions: digits alone don't make a secret.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(F.regexp_extract_all(whole, F.lit(PATTERNS["assign"]), F.lit(1)), lambda v: F.length(v) >= MIN_ASSIGNED)
     others = [F.regexp_extract_all(whole, F.lit(PATTERNS[kind]), F.lit(0)) for kind in ("access", "hex")]
-    ordinary = F.filter(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), lambda w: ~w.rlike("[0-9]"))
     label = lambda values, is_random: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(is_random).alias("is_random")))
-    both = F.concat(label(F.concat(assigned, *others), True), label(ordinary, False))
-    return docs.select(F.explode(both).alias("s")).select("s.*").distinct()
+    found = docs.select(F.concat(assigned, *others).alias("_random"), F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)).alias("_words"))
+    ordinary = F.filter("_words", lambda w: ~F.exists("_random", lambda r: F.contains(w, r)))
+    both = F.concat(label(F.col("_random"), True), label(ordinary, False))
+    return found.select(F.explode(both).alias("s")).select("s.*").distinct()
 
 
 def _code(char: Column) -> Column:

@@ -86,6 +86,25 @@ def test_mixing_is_repeatable(spark):
     assert ids(docs) == ids(docs.repartition(7)) and 45 <= len(ids(docs)) <= 60
 
 
+def test_mix_reaches_its_weights_and_keeps_clashing_columns(spark):
+    rng = random.Random(8)
+    schema = "doc_id long, text string, lang string, source string, domain string, epoch string, tokens string"
+    docs = [(i, "w " * rng.randrange(1, 40), rng.choice(["en", "de", "fr", "es"]), "big" if i % 3 else f"s{i % 13}", "mine", f"e{i}", None) for i in range(3000)]
+    df = spark.createDataFrame(docs, schema)
+    taken = mixing.mix(df)
+    assert taken.columns == df.columns and {(r.domain, r.epoch) for r in taken.collect()} <= {("mine", d[5]) for d in docs}
+    share = defaultdict(float)
+    for r in taken.collect():
+        for key in ("bulk" if r.source == "big" else "curated", (r.source == "big", r.lang)):
+            share[key] += r.text.count("w")
+    total = share["bulk"] + share["curated"]
+    assert abs(total / sum(d[1].count("w") for d in docs) - 1) < 0.02 and abs(share["bulk"] / total - 0.4) < 0.01
+    for lang, weight in mixing.WEIGHTS["lang"].items():  # four epochs suffice for every language but English
+        assert lang == "en" or abs(share[True, lang] / share["bulk"] - weight / 10) < 0.02
+    named = spark.createDataFrame([("big", "curated"), ("s1", "bulk"), (None, "bulk")], "source string, domain string")
+    assert sum(r.text.count("w") for r in mixing.mix(df, named).collect() if r.source == "s1") > 0
+
+
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(0)
     counts, labels = np.array([1, 3, 2]), np.array([1.0, 0.0, 1.0])

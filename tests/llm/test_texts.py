@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 from almanac.llm import chat, licenses, secrets, url_filter
 
@@ -31,6 +32,24 @@ def test_chats_come_back_as_they_went_in(spark):
     assert chat.conversation_digests(df.limit(0)).count() == 0
 
 
+def test_chat_digests_of_long_conversations(spark):
+    # made-up turns; every conversation is as long as ten of the one before
+    rng, rows, took = random.Random(6), [], []
+    for conv, n in enumerate((1, 400, 4000)):
+        rows.append([(conv, t, rng.choice(["user", "assistant"]), rng.choice(["a<b~", "", None, "é" * 20, "x" * 90])) for t in range(n)])
+    for turns in rows:
+        df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+        chat.conversation_digests(df).collect()
+        start = time.monotonic()
+        got = chat.conversation_digests(df).first()
+        took.append(time.monotonic() - start)
+        said = "".join(f"{role}\n{text or ''}\n" for _, _, role, text in turns)
+        loss = "".join(text or "" for _, _, role, text in turns if role == "assistant")
+        want = (len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert (got.n_turns, got.turns_sha256, got.loss_chars, got.loss_sha256) == want
+    assert took[2] < 30 * took[1] + 5
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "https://WWW.Example.NET/en/1?x#y": ("www.example.net", "/en/1", "example.net/en/", "allow"),
@@ -141,6 +160,25 @@ def test_models_tell_random_strings_from_identifiers_they_have_not_seen(spark):
     assert right >= 0.97 * df.count()
 
 
+def test_ordinary_strings_with_digits_are_no_secrets(spark):
+    # made-up dates, order numbers, card-like numbers and versioned names, and made-up secrets
+    rng = random.Random(12)
+    digits = lambda n: "".join(rng.choice(string.digits) for _ in range(n))
+    words = "release order invoice report archive batch station daily backup module client server".split()
+    ordinary = lambda: rng.choice([
+        f"{rng.choice(words)}-20{digits(2)}-0{rng.randrange(1, 10)}-1{rng.randrange(10)}", f"ORD-20{digits(2)}-{digits(8)}", digits(16),
+        f"{rng.choice(words)}_{rng.choice(words)}_v{digits(1)}_{digits(2)}", f"{rng.choice(words)}/20{digits(2)}/{rng.choice(words)}/{digits(3)}",
+    ])
+    secret = lambda: "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(28))
+    texts = [f"see {ordinary()} and {ordinary()} of the {rng.choice(words)} " + (f"password = {secret()}" if i % 3 == 0 else "") for i in range(900)]
+    weights = secrets.train(secrets.labelled_strings(spark.createDataFrame([(t,) for t in [*texts, None]], "text string")))
+    held_out = [(ordinary(), False) for _ in range(400)] + [(secret(), True) for _ in range(400)]
+    judged = secrets.randomness(secrets.F.col("value"), weights) > secrets.MARGIN
+    rows = spark.createDataFrame([r for r in held_out if len(r[0]) >= 16], "value string, is_random boolean").select("is_random", judged.alias("found")).collect()
+    taken, missed = (sum(r.found != r.is_random for r in rows if r.is_random == kind) / sum(r.is_random == kind for r in rows) for kind in (False, True))
+    assert taken < 0.01 and missed < 0.03
+
+
 def test_licence_rules(spark):
     apache = (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not\n# use this file except in compliance with the License.\n'
