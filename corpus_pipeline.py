@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from almanac.llm import bpe, exact_dedup, mixing, quality, simhash
 from almanac.session import ensure_checkpoint_dir
 
-# The mix keeps this share of the tokens; no document is repeated.
-MIX_SHARE = 0.8
-
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score is accepted; the score is learned from ``labels``."""
@@ -34,8 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A share of the documents, balanced between domains, languages and sources."""
-    return mixing.mix(docs, budget_share=MIX_SHARE, max_epochs=1)
+    """Documents balanced between domains, languages and sources.
+
+    As many tokens as came in: what large sources give up goes to small ones,
+    whose documents are taken up to four times.
+    """
+    return mixing.mix(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
