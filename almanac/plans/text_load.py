@@ -39,7 +39,7 @@ def check_paths(paths: dict[str, str], layout_names: list[str]) -> None:
 def read_era_sources(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Read each era's text path, tag it with its layout name and stack them."""
     return union_eras(
-        [tables.with_literal_layout(tables.text_scan(spark, path), name) for name, path in sorted(paths.items())]
+        [tables.with_literal_layout(tables.text_scan(spark, path).select("value"), name) for name, path in sorted(paths.items())]
     )
 
 

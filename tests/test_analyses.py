@@ -9,13 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.plans import climate, extremes, grid, grid_sql, known, known_sql
+from almanac.functions.geo import haversine_km
+from almanac.plans import climate, consolidate, consolidate_sql, current, extremes, grid, grid_sql, known, known_sql, load, storms, text_load, weather
+from almanac.sources import schemas as S
+from almanac.sources import tables
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(known.annual_stats_as_known, known_sql.ANNUAL_STATS_AS_KNOWN), (grid.gridded_daily_temperature, grid_sql.GRIDDED_DAILY_TEMPERATURE)],
+    [(consolidate.consolidate_archive, consolidate_sql.CONSOLIDATE_ARCHIVE), (known.annual_stats_as_known, known_sql.ANNUAL_STATS_AS_KNOWN), (grid.gridded_daily_temperature, grid_sql.GRIDDED_DAILY_TEMPERATURE)],
     ids=lambda c: getattr(c, "__name__", ""),
 )
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -61,3 +64,55 @@ def test_return_levels_of_sites(spark):
     for r in rows[:5]:
         tops = [y.top for y in years if y.site_id == r.site_id]
         assert (r.years, r.highest) == (len(tops), max(tops)) and [r.level_10, r.level_50, r.level_100] == extremes.return_levels(tops)
+
+
+def test_clean_archive_loads_as_the_current_rows(spark, small_dir, tmp_path):
+    inputs = load.Inputs.read(spark, small_dir)
+    for _ in range(2):  # the second run replaces the first one's files
+        lines = consolidate.consolidate_archive(spark, small_dir, str(tmp_path / "clean"))
+    for family in S.FAMILIES:
+        names = [r.layout for r in inputs.layouts.where(F.col("family") == family).collect()]
+        for name in names:
+            os.makedirs(tmp_path / "clean" / f"layout={name}", exist_ok=True)
+        paths = {name: str(tmp_path / "clean" / f"layout={name}") for name in names}
+        report = text_load.load_text(spark, paths, inputs.layouts, family, f"{S.DATABASE}.clean_{family}").first()
+        rows = spark.table(f"{S.DATABASE}.clean_{family}").select(*S.body_columns(family))
+        want = current.current_of(inputs, family).select(*S.body_columns(family))
+        assert report.rows_rejected == 0 and sorted(map(repr, rows.collect())) == sorted(map(repr, want.collect()))
+    (site, layout) = lines.groupBy("site_id", "layout").count().orderBy(F.desc("count")).first()[:2]
+    folder = tmp_path / "clean" / f"layout={layout}" / f"site_id={site}"
+    (file,) = folder.glob("*.txt")
+    own = lines.where((F.col("site_id") == site) & (F.col("layout") == layout)).orderBy("line_no").collect()
+    assert file.read_text("utf-8").splitlines() == [r.value for r in own]
+
+
+def _plain_storms(low, near):
+    """Sets of low days joined by links, found by walking from one to the next."""
+    left, out = set(low), []
+    while left:
+        todo = [left.pop()]
+        storm = set(todo)
+        while todo:
+            site, date = todo.pop()
+            met = {(s, d) for s, d in left if abs((d - date).days) <= 1 and (site, s) in near}
+            left -= met
+            storm |= met
+            todo += met
+        first = min((d, s) for s, d in storm)
+        out.append((*first, max(d for _, d in storm), len({s for s, _ in storm}), len(storm), max(low[x] for x in storm)))
+    return sorted(out)
+
+
+def test_storms_match_a_walk_over_all_links(spark, small_dir):
+    got = sorted(tuple(r) for r in storms.storm_catalogue(spark, small_dir).collect())
+    low = {(r.site_id, r.obs_date): r.depth for r in storms.low_days(weather.daily_weather(spark, small_dir)).collect()}
+    a, b = (tables.read_sites(spark, small_dir).select("site_id", "latitude", "longitude").alias(n) for n in "ab")
+    km = haversine_km(*[F.col(c) for c in ("a.latitude", "a.longitude", "b.latitude", "b.longitude")])
+    near = {tuple(r) for r in a.join(b, km <= 300).select("a.site_id", "b.site_id").collect()}
+    assert got == _plain_storms(low, near) and any(r[3] > 1 for r in got)
+
+
+def test_near_pairs_across_the_poles_and_the_date_line(spark):
+    places = [(1, 89.5, 0.0), (2, 89.5, 180.0), (3, 10.0, 179.9), (4, 10.0, -179.9), (5, 10.0, 175.0), (6, 95.0, 0.0), (7, -90.0, 3.0)]
+    pairs = storms.near_pairs(spark.createDataFrame(places, "site_id long, latitude double, longitude double")).collect()
+    assert {tuple(r) for r in pairs if r[0] < r[1]} == {(1, 2), (3, 4)} and sum(r[0] == r[1] for r in pairs) == 6
