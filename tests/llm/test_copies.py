@@ -9,7 +9,8 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from almanac.llm import components, exact_dedup, simhash
+from almanac.llm import exact_dedup, simhash
+from almanac.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, _row string"
 
