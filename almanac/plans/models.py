@@ -280,8 +280,8 @@ def change_points(months: DataFrame, span_months: int = 24) -> DataFrame:
     )
 
 
-def detect_change_points(spark: SparkSession, root: str) -> DataFrame:
-    """Months in which a site's temperature or air pressure shifts (see :func:`change_points`).
+def monthly_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature and air pressure of each site and month, a row for each family.
 
     Readings of all eras and station types make one series a site: temperatures
     in degrees and pressures in hPa, those of the early barometer included.
@@ -293,7 +293,12 @@ def detect_change_points(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("temperature").alias("family"), F.col("mean_temp").alias("value")), F.struct(F.lit("pressure").alias("family"), pressure.alias("value"))
     )
     values = days.select("site_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), F.inline(levels)).where(F.col("value").isNotNull())
-    return change_points(values.groupBy("family", "site_id", "year", "month").agg(daily.mean(F.col("value")).alias("level")))
+    return values.groupBy("family", "site_id", "year", "month").agg(daily.mean(F.col("value")).alias("level"))
+
+
+def detect_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a site's temperature or air pressure shifts (see :func:`change_points`)."""
+    return change_points(monthly_levels(spark, root))
 
 
 # ------------------------------------------------------------- clusters
