@@ -167,20 +167,20 @@ def list_refused_files(spark: SparkSession, inputs: Inputs, family: str) -> int:
     return catalog.publish_flat(refused_files(inputs), refused_table(family)).count()
 
 
-def load_family(
+def load_rows(
     spark: SparkSession,
     root: str,
     family: str,
     location: str | None = None,
     typed: bool = True,
     on_malformed: str = "drop",
-    inputs: Inputs | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Load every text line of ``family`` into its published table.
 
     Replaces the whole table.  Without a ``location`` the rows go to a fresh
-    folder, to which the table is then switched.  Returns the one-row report
-    and raises :class:`~almanac.operators.audit.IntegrityError` when the rows
+    folder, to which the table is then switched.  Returns the one-row report and
+    the rows written, which stay those of this load when another one replaces the
+    table.  Raises :class:`~almanac.operators.audit.IntegrityError` when the rows
     kept differ from the rows written.  With ``on_malformed="fail"`` every line
     is validated before any write and a blank, short or bad-key line raises
     :class:`MalformedLinesError`, leaving the published table untouched.
@@ -190,7 +190,7 @@ def load_family(
     name = S.table_name(family)
     if location is not None:
         catalog.check_location(location, [root])
-    inputs = inputs or Inputs.read(spark, root)
+    inputs = Inputs.read(spark, root)
 
     if on_malformed == "fail":
         fatal = fatal_lines(inputs, family)
@@ -203,10 +203,25 @@ def load_family(
     return publish_classified(family_rows(inputs, family, typed), name, S.table_schema(family, typed), location)
 
 
-def publish_classified(rows: DataFrame, name: str, schema: T.StructType, location: str | None = None) -> DataFrame:
+def load_family(
+    spark: SparkSession,
+    root: str,
+    family: str,
+    location: str | None = None,
+    typed: bool = True,
+    on_malformed: str = "drop",
+) -> DataFrame:
+    """Load a family as :func:`load_rows` does; returns the one-row report."""
+    report, _ = load_rows(spark, root, family, location, typed, on_malformed)
+    return report
+
+
+def publish_classified(
+    rows: DataFrame, name: str, schema: T.StructType, location: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Publish the kept ones of ``rows``, which carry their outcome, as the table ``name``.
 
-    Returns the report of :func:`load_family`.  Lines are counted as they are
+    Returns the report and the rows written.  Lines are counted as they are
     written, and the rows written are counted in this load's own folder.
     """
     spark = rows.sparkSession
@@ -220,38 +235,39 @@ def publish_classified(rows: DataFrame, name: str, schema: T.StructType, locatio
             written_to = location
             catalog.overwrite_table(kept, name, location)
     metrics = observation.get
-    written = spark.read.schema(schema).parquet(written_to).count()
+    stored = spark.read.schema(schema).parquet(written_to)
+    written = stored.count()
     read, rejected, kept_n = (int(metrics.get(m) or 0) for m in ("rows_read", "rows_rejected", "rows_kept"))
     reasons = ", ".join(f"{r} {int(metrics.get(r) or 0)}" for r in L.LINE_REASONS)
     log.info("%s: read %d, rejected %d (%s), kept %d, written %d", name, read, rejected, reasons, kept_n, written)
     result = audit.report(spark, name, read, rejected, kept_n, written)
     if kept_n != written or read != rejected + kept_n:
         raise audit.IntegrityError(f"{name}: kept {kept_n} rows but the table holds {written}")
-    return result
+    return result, stored
 
 
 def load_temperature(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Full typed temperature load; returns the published table read back."""
-    load_family(spark, root, "temperature", location)
-    return catalog.read_table(spark, S.TEMPERATURE_TABLE)
+    _, rows = load_rows(spark, root, "temperature", location)
+    return rows
 
 
 def load_pressure(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Full typed pressure load; returns the published table read back."""
-    load_family(spark, root, "pressure", location)
-    return catalog.read_table(spark, S.PRESSURE_TABLE)
+    _, rows = load_rows(spark, root, "pressure", location)
+    return rows
 
 
 def load_temperature_text(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Full temperature load in the all-string form ('NaN' for anything missing)."""
-    load_family(spark, root, "temperature", location, typed=False)
-    return catalog.read_table(spark, S.TEMPERATURE_TABLE)
+    _, rows = load_rows(spark, root, "temperature", location, typed=False)
+    return rows
 
 
 def load_pressure_text(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Full pressure load in the all-string form ('NaN' for anything missing)."""
-    load_family(spark, root, "pressure", location, typed=False)
-    return catalog.read_table(spark, S.PRESSURE_TABLE)
+    _, rows = load_rows(spark, root, "pressure", location, typed=False)
+    return rows
 
 
 def load_all(

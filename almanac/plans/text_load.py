@@ -110,7 +110,8 @@ def load_text(
     check_paths(paths, known)
     schema = T.StructType([f for f in S.table_schema(family, typed).fields if f.name not in S.LINE_ID])
     rows = parse_text_lines(read_era_sources(spark, paths), layouts, family, ids=[], typed=typed).drop("layout")
-    return load.publish_classified(rows, name or f"{S.table_name(family)}_from_text", schema, location)
+    report, _ = load.publish_classified(rows, name or f"{S.table_name(family)}_from_text", schema, location)
+    return report
 
 
 def outcome_counts(classified: DataFrame, family: Column | str) -> DataFrame:

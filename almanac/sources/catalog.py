@@ -21,8 +21,9 @@ from almanac.sources import schemas as S
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Tables are created one at a time, as that needs a setting of the session.
-_CREATING = threading.Lock()
+# Tables are declared and switched one at a time: that needs a setting of the
+# session, and columns and files have to come from the same load.
+_SWITCHING = threading.RLock()
 
 # Adaptive rule that would drop an empty write stage along with its metrics.
 _EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
@@ -63,7 +64,7 @@ def create_external_table(
     """
     create_database(spark, name.split(".")[0])
     parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
-    with _CREATING, session_conf(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+    with _SWITCHING, session_conf(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING PARQUET {parts}LOCATION '{location}'")
 
 
@@ -102,13 +103,19 @@ def switch_table(spark: SparkSession, name: str, schema: T.StructType, location:
 
     The catalog changes the location in one operation, so readers find the old
     table or the new one, and of two loads at once the later one stays.  Only a
-    table whose columns change is dropped and declared anew.
+    table whose columns change is dropped and declared anew.  Another session may
+    do that just before the location changes, so the columns are looked at again,
+    up to three times.
     """
-    if table_exists(spark, name) and not _is_declared_as(spark, name, schema, partition_by):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_external_table(spark, name, schema, location, partition_by)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(name)
+    with _SWITCHING:
+        for _ in range(3):
+            if table_exists(spark, name) and not _is_declared_as(spark, name, schema, partition_by):
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            create_external_table(spark, name, schema, location, partition_by)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            if _is_declared_as(spark, name, schema, partition_by):
+                break
 
 
 def publish(df: DataFrame, name: str, schema: T.StructType, partition_by: list[str] = S.PARTITION_BY) -> str:

@@ -41,6 +41,18 @@ def test_typed_and_text_forms_have_the_same_rows(spark, small_dir):
     assert typed.exceptAll(text).count() == 0 and text.exceptAll(typed).count() == 0
 
 
+def test_loads_of_both_forms_at_once_keep_their_own_rows(spark, small_dir):
+    forms = {load.load_pressure: load_sql.LOAD_PRESSURE, load.load_pressure_text: load_sql.LOAD_PRESSURE_TEXT}
+    with ThreadPoolExecutor(4) as pool:
+        loads = [(pool.submit(form, spark, small_dir), sql) for form, sql in [*forms.items()] * 2]
+        for loaded, sql in loads:
+            assert_same_rows(loaded.result(), small_dir, sql)
+    # the table is one of them, its columns and files from the same load
+    table = spark.table(S.PRESSURE_TABLE)
+    typed = dict(table.dtypes)["day"] == "int"
+    assert_same_rows(table, small_dir, load_sql.LOAD_PRESSURE if typed else load_sql.LOAD_PRESSURE_TEXT)
+
+
 def test_rerun_is_idempotent_and_table_is_external(spark, small_dir, tmp_path):
     location = str(tmp_path / "temp")
     first = load.load_family(spark, small_dir, "temperature", location).collect()
