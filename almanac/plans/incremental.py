@@ -102,8 +102,7 @@ def read_committed(spark: SparkSession, location: str) -> DataFrame:
     paths = [r["data_path"] for r in commits(spark, location).select("data_path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], schema)
-    attempts = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-    return spark.read.schema(attempts).option("basePath", os.path.join(location, "data")).parquet(*sorted(paths)).select(*schema.names)
+    return spark.read.schema(schema).parquet(*sorted(paths))
 
 
 def _kept_of_files(inputs: Inputs, files: DataFrame) -> DataFrame:
@@ -120,9 +119,14 @@ def _by_batch(inputs: Inputs, files: DataFrame, location: str) -> DataFrame:
 
 
 def _commit(spark: SparkSession, location: str, batch: str, rows: DataFrame, files: DataFrame) -> None:
-    """Write a batch to a new folder, then record its files in one file of the log."""
-    data_path = os.path.join(location, "data", f"attempt={uuid.uuid4().hex}")
-    catalog.partitioned(rows).write.partitionBy(*S.PARTITION_BY).parquet(data_path)
+    """Write a batch to a new folder, then record its files in one file of the log.
+
+    A batch has few lines of each month but lines of most months since 1756, so it
+    isn't parted into a folder for each: rows are sorted by month, and readers skip
+    the parts of a file that hold others.
+    """
+    data_path = os.path.join(location, "data", uuid.uuid4().hex)
+    catalog.partitioned(rows).sortWithinPartitions(*S.PARTITION_BY).write.parquet(data_path)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     record = files.select(F.lit(batch).alias("batch"), F.lit(data_path).alias("data_path"), "file_id", F.lit(now).alias("committed_at"))
     record.coalesce(1).write.mode("append").parquet(os.path.join(location, "_commits"))
