@@ -1,10 +1,11 @@
 """Maintenance of the published tables: pruned reads, partition sizes,
 compaction, alternative layouts and reloads of selected months.
 
-Rewrites never expose a half-written table: a new copy is written to a new
-folder beside the old one, and the catalog is then pointed at it in one
+Rewrites of a whole table never expose a half-written one: a new copy is written
+to a new folder beside the old one, and the catalog is then pointed at it in one
 metadata operation.  The old copy is left in place for readers that are
-still scanning it (and for the operator to remove later).
+still scanning it (and for the operator to remove later).  Reloads of months
+replace these months' files in place.
 """
 
 from __future__ import annotations
@@ -123,7 +124,9 @@ def reload_months(
 ) -> DataFrame:
     """Replace the chosen (year, month) partitions of the published temperature
     table with what the current input gives for them; other partitions are
-    left exactly as they were, whatever the session's overwrite mode.
+    left exactly as they were, whatever the session's overwrite mode.  A query
+    that is scanning a chosen month meanwhile may miss its files and has to be
+    repeated.
 
     Returns a one-row report: lines read and kept for those months and rows
     written to them.
@@ -168,14 +171,20 @@ def reload_months(
 # Months reloaded by the registered query: two winters of the long record.
 DEFAULT_RELOAD_MONTHS = [(1900, 1), (1900, 2), (1995, 12), (2016, 1)]
 
+RELOADED_TABLE = f"{S.DATABASE}.air_temperature_by_month"
+
 
 def reload_selected_months(
     spark: SparkSession, root: str, months: list[tuple[int, int]] | None = None, location: str | None = None
 ) -> DataFrame:
-    """Full load, then reload the chosen months; returns the whole table."""
-    load.load_family(spark, root, "temperature", location)
-    reload_months(spark, root, months or DEFAULT_RELOAD_MONTHS)
-    return catalog.read_table(spark, S.TEMPERATURE_TABLE)
+    """Full load into a table of its own, then reload the chosen months there; returns the whole table.
+
+    Months are replaced in place, which readers of the common table must not meet.
+    """
+    rows = load.family_rows(Inputs.read(spark, root), "temperature")
+    load.publish_classified(rows, RELOADED_TABLE, S.table_schema("temperature"), location)
+    reload_months(spark, root, months or DEFAULT_RELOAD_MONTHS, RELOADED_TABLE)
+    return catalog.read_table(spark, RELOADED_TABLE)
 
 
 def load_and_reconcile(spark: SparkSession, root: str) -> DataFrame:

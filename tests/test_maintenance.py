@@ -70,3 +70,12 @@ def test_reload_selected_months_touches_only_those(spark, small_dir, tmp_path):
     assert after.count() == table.count()
     assert report["rows_written"] == after.where(F.struct("year", "month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in chosen])).count()
     assert report["rows_kept"] == report["rows_written"] and report["rows_read"] >= report["rows_kept"] > 0
+
+
+def test_reload_of_a_loaded_copy_leaves_the_common_table_alone(spark, small_dir):
+    load.load_family(spark, small_dir, "temperature")
+    files = set(spark.table(S.TEMPERATURE_TABLE).inputFiles())
+    out = maintenance.reload_selected_months(spark, small_dir)
+    assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
+    assert set(spark.table(S.TEMPERATURE_TABLE).inputFiles()) == files and not files & set(out.inputFiles())
+    assert all(os.path.exists(f.removeprefix("file://")) for f in files)
