@@ -13,6 +13,7 @@ import os
 import threading
 import uuid
 from collections.abc import Iterator
+from itertools import dropwhile, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -89,13 +90,17 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def _is_declared_as(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str]) -> bool:
-    """Whether a table has these columns and partitions, and looks for the latter at its location."""
+    """Whether a table has these columns and partitions, and looks for the latter at its location.
+
+    Only the catalog is asked; the table's files aren't listed.
+    """
+    rows = [(r["col_name"], r["data_type"]) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+    columns = list(takewhile(lambda r: r[0] and not r[0].startswith("# "), rows))
+    parts = dropwhile(lambda r: r[0] != "# Partition Information", rows)
+    parts = [column for column, _ in takewhile(lambda r: r[0], islice(parts, 2, None))]
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
     order = [c for c in schema.names if c not in partition_by] + partition_by
-    found = spark.table(name).schema
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    same = [(f.name, f.dataType.simpleString()) for f in found.fields] == [(c, types[c]) for c in order]
-    return same and parts == partition_by and _described(spark, name).get("Partition Provider") != "Catalog"
+    return columns == [(c, types[c]) for c in order] and parts == partition_by and ("Partition Provider", "Catalog") not in rows
 
 
 def switch_table(spark: SparkSession, name: str, schema: T.StructType, location: str, partition_by: list[str]) -> None:
@@ -112,8 +117,8 @@ def switch_table(spark: SparkSession, name: str, schema: T.StructType, location:
             if table_exists(spark, name) and not _is_declared_as(spark, name, schema, partition_by):
                 spark.sql(f"DROP TABLE IF EXISTS {name}")
             create_external_table(spark, name, schema, location, partition_by)
+            # this also makes the session forget the files of the earlier location
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
             if _is_declared_as(spark, name, schema, partition_by):
                 break
 
