@@ -21,6 +21,7 @@ from almanac.plans.current import current_of
 from almanac.plans.load import Inputs
 from almanac.plans.sites import nearest_neighbours
 from almanac.plans.weather import daily_temperatures, daily_weather
+from almanac.session import stored
 from almanac.sources import schemas as S
 from almanac.sources import tables
 
@@ -109,37 +110,41 @@ def forecast_next_day_noon(spark: SparkSession, root: str, split_year: int = 200
 READINGS = ["morning_temp", "noon_temp", "evening_temp", "max_temp", "min_temp"]
 
 
-def site_anomalies(days: DataFrame) -> DataFrame:
-    """Each reading of a site and day as ``anomaly`` from the site's ``normal`` for it and the calendar month.
+def daily_readings(days: DataFrame) -> DataFrame:
+    """One row per site and date with the mean of each reading over station types."""
+    return days.groupBy("site_id", "obs_date").agg(*[F.avg(c).alias(c) for c in READINGS])
 
-    ``days`` has ``site_id``, ``obs_date`` and the readings; station types are averaged.
+
+def monthly_normals(days: DataFrame) -> DataFrame:
+    """``normal_<reading>`` per site and calendar month."""
+    return days.groupBy("site_id", F.month("obs_date").alias("month")).agg(*[F.avg(c).alias(f"normal_{c}") for c in READINGS])
+
+
+def with_neighbours(days: DataFrame, normals: DataFrame, near: DataFrame) -> DataFrame:
+    """Every day that a site or one of its neighbours reported: the anomaly of each
+    reading from its normal, and as ``their_<reading>`` its mean at the neighbours.
+
+    Days are dealt by date, and a site's anomalies are handed to the sites around it
+    within the task that has the date, so each day is shuffled once.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in READINGS])
-    read = days.select("site_id", "obs_date", F.inline(cells)).where(F.col("value").isNotNull())
-    values = read.groupBy("site_id", "obs_date", "measure").agg(F.avg("value").alias("value")).withColumn("month", F.month("obs_date"))
-    normals = values.groupBy("site_id", "measure", "month").agg(F.avg("value").alias("normal"))
-    return values.join(normals, ["site_id", "measure", "month"]).withColumn("anomaly", F.col("value") - F.col("normal"))
-
-
-def with_predictors(days: DataFrame, near: DataFrame) -> DataFrame:
-    """Every reading of every day that its site or a neighbour reported, missing ones
-    included, with ``own``, the mean anomaly of the site's other readings that day,
-    and ``theirs``, that of the same reading at its neighbours."""
-    known = site_anomalies(days)
-    # up to five readings a site and day
-    by_day = known.groupBy("site_id", "obs_date").agg(F.sum("anomaly").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    theirs = (
-        known.select(F.col("site_id").alias("neighbour_id"), "obs_date", "measure", "anomaly")
-        .join(near, "neighbour_id")
-        .groupBy("site_id", "obs_date", "measure")
-        .agg(F.avg("anomaly").alias("theirs"))
+    anomalies = [(F.col(c) - F.col(f"normal_{c}")).alias(c) for c in READINGS]
+    known = days.repartition("obs_date").withColumn("month", F.month("obs_date")).join(normals, ["site_id", "month"]).select("site_id", "obs_date", *anomalies)
+    itself = near.select("neighbour_id", F.col("neighbour_id").alias("_to"), F.lit(True).alias("_own")).distinct()
+    asked = near.select("neighbour_id", F.col("site_id").alias("_to"), F.lit(False).alias("_own")).unionByName(itself)
+    sent = known.join(broadcast_if_small(asked.withColumnRenamed("neighbour_id", "site_id")), "site_id", "left")
+    # a site that is nobody's neighbour keeps its row for itself
+    own = F.coalesce("_own", F.lit(True))
+    return sent.groupBy(F.coalesce("_to", "site_id").alias("site_id"), "obs_date").agg(
+        *[F.max(F.when(own, F.col(c))).alias(c) for c in READINGS], *[F.avg(F.when(~own, F.col(c))).alias(f"their_{c}") for c in READINGS]
     )
-    reported = by_day.select("site_id", "obs_date", F.explode(F.array(*map(F.lit, READINGS))).alias("measure"))
-    grid = reported.join(theirs, ["site_id", "obs_date", "measure"], "full").join(by_day, ["site_id", "obs_date"], "left")
-    rows = grid.join(known.select("site_id", "obs_date", "measure", "value", "anomaly"), ["site_id", "obs_date", "measure"], "left")
-    others = F.coalesce("_n", F.lit(0)) - F.when(F.col("anomaly").isNull(), 0).otherwise(1)
-    own = (F.col("_sum") - F.coalesce("anomaly", F.lit(0.0))) / others
-    return rows.withColumn("own", F.when(others > 0, own)).drop("_sum", "_n")
+
+
+def _predictors(measure: str) -> list[Column]:
+    """A reading's anomaly, ``own``, the mean anomaly of the site's other readings that day, and ``theirs``, that of its neighbours."""
+    others = [F.col(c) for c in READINGS if c != measure]
+    n = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in others), F.lit(0))
+    total = sum((F.coalesce(c, F.lit(0.0)) for c in others), F.lit(0.0))
+    return [F.lit(measure).alias("measure"), F.col(measure).alias("anomaly"), F.when(n > 0, total / n).alias("own"), F.col(f"their_{measure}").alias("theirs")]
 
 
 def impute(days: DataFrame, near: DataFrame) -> DataFrame:
@@ -149,14 +154,17 @@ def impute(days: DataFrame, near: DataFrame) -> DataFrame:
     one is there, a fit to that one alone is used.  Readings that the site did not
     take at all that year are left missing.
     """
-    rows = with_predictors(days, near).withColumn("year", F.year("obs_date"))
+    days = stored(daily_readings(days))
+    normals = broadcast_if_small(monthly_normals(days).checkpoint())
+    rows = with_neighbours(days, normals, near)
     a, b, y = F.col("own"), F.col("theirs"), F.col("anomaly")
     pair = a.isNotNull() & b.isNotNull()
     sums = {"aa": a * a, "ab": a * b, "bb": b * b, "ay": a * y, "by": b * y}
-    fits = rows.where(y.isNotNull()).groupBy("site_id", "measure").agg(
+    known = rows.select("site_id", F.inline(F.array(*[F.struct(*_predictors(c)) for c in READINGS]))).where(y.isNotNull())
+    fits = known.groupBy("site_id", "measure").agg(
         *[F.sum(F.when(pair, product)).alias(name) for name, product in sums.items()],
-        (F.sum(a * y) / F.nullif(F.sum(F.when(y.isNotNull(), a * a)), F.lit(0.0))).alias("own_alone"),
-        (F.sum(b * y) / F.nullif(F.sum(F.when(y.isNotNull(), b * b)), F.lit(0.0))).alias("theirs_alone"),
+        (F.sum(a * y) / F.nullif(F.sum(a * a), F.lit(0.0))).alias("own_alone"),
+        (F.sum(b * y) / F.nullif(F.sum(b * b), F.lit(0.0))).alias("theirs_alone"),
         F.count(F.lit(1)).alias("fit_days"),
     )
     # predictors that move together don't tell their weights apart
@@ -171,12 +179,16 @@ def impute(days: DataFrame, near: DataFrame) -> DataFrame:
         ((F.col("bb") * F.col("ay") - F.col("ab") * F.col("by")) / apart).alias("own_weight"),
         ((F.col("aa") * F.col("by") - F.col("ab") * F.col("ay")) / apart).alias("theirs_weight"),
     )
-    years = rows.where(y.isNotNull()).select("site_id", "measure", "year").distinct()
-    missing = rows.where(y.isNull()).join(years, ["site_id", "measure", "year"]).join(weights, ["site_id", "measure"])
-    normals = site_anomalies(days).select("site_id", "measure", "month", "normal").distinct()
-    placed = missing.withColumn("month", F.month("obs_date")).join(normals, ["site_id", "measure", "month"])
+    # the years in which a site took a reading: some hundreds a site at most
+    year = F.year("obs_date")
+    taken = days.groupBy("site_id").agg(*[F.collect_set(F.when(F.col(c).isNotNull(), year)).alias(f"_years_{c}") for c in READINGS])
+    cells = [F.struct(*_predictors(c), F.array_contains(f"_years_{c}", year).alias("_taken")) for c in READINGS]
+    open_cells = rows.join(broadcast_if_small(taken.checkpoint()), "site_id").select("site_id", "obs_date", F.inline(F.array(*cells)))
+    missing = open_cells.where(y.isNull() & F.col("_taken") & (a.isNotNull() | b.isNotNull()))
+    placed = missing.join(weights, ["site_id", "measure"]).withColumn("month", F.month("obs_date")).join(normals, ["site_id", "month"])
+    normal = F.coalesce(*[F.when(F.col("measure") == c, F.col(f"normal_{c}")) for c in READINGS])
     anomaly = F.coalesce(F.col("own_weight") * a + F.col("theirs_weight") * b, F.col("theirs_alone") * b, F.col("own_alone") * a)
-    return placed.withColumn("imputed", F.col("normal") + anomaly).where(F.col("imputed").isNotNull()).select(
+    return placed.withColumn("imputed", normal + anomaly).where(F.col("imputed").isNotNull()).select(
         "site_id", "obs_date", "measure", "imputed", F.col("own").alias("own_anomaly"), F.col("theirs").alias("neighbour_anomaly"), "fit_days"
     )
 
@@ -187,7 +199,7 @@ def _near(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_missing_readings_model(spark: SparkSession, root: str) -> DataFrame:
     """Fill missing temperature readings of all times of day (see :func:`impute`)."""
-    return impute(daily_temperatures(spark, root).checkpoint(), _near(spark, root))
+    return impute(daily_temperatures(spark, root), _near(spark, root))
 
 
 # -------------------------------------------------------- homogenization

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 
@@ -67,3 +68,9 @@ def assert_same_rows(df, root: str, sql: str, rel: float = 1e-9, key: list[str]
     for g, e in zip(got, expected):
         for c, a, b in zip(cols, g, e):
             assert _close(a, b, rel), f"column {c}: spark {a!r} sql {b!r}\n spark row {g}\n sql row   {e}"
+
+
+def shuffles(df) -> list[str]:
+    """Columns by which the plan of ``df`` shuffles rows, without their numbers."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.plans import models
+from tests.compare import shuffles
 from tests.conftest import data_dir
 
 
@@ -71,6 +72,18 @@ def test_imputed_readings_are_close_to_those_held_out(spark):
     assert sum(errors) / len(errors) < 1.0  # the weather itself varies by 5
 
 
+def test_neighbours_get_anomalies_without_a_shuffle_of_their_own(spark):
+    # made-up readings of three sites; nobody is near site 3
+    rows = [(site, date(2000, 1, day), *[float(site * day)] * 5) for site in (1, 2, 3) for day in (1, 2, 3)]
+    days = spark.createDataFrame(rows, "site_id long, obs_date date, " + ", ".join(f"{m} double" for m in models.READINGS))
+    near = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "site_id long, neighbour_id long")
+    normals = F.broadcast(models.monthly_normals(days).checkpoint())
+    out = models.with_neighbours(days, normals, near)
+    assert shuffles(out) == ["obs_date"] + [k for k in shuffles(out) if "obs_date" not in k]
+    found = {(r.site_id, r.obs_date.day): (r.noon_temp, r.their_noon_temp) for r in out.collect()}
+    assert found == {(s, d): (s * (d - 2.0), {1: 2, 2: 1, 3: 1}[s] * (d - 2.0)) for s in (1, 2, 3) for d in (1, 2, 3)}
+
+
 def test_imputation_runs_over_all_readings(spark, mid_dir):
     out = models.impute_missing_readings_model(spark, mid_dir)
     found = {r.measure: r.n for r in out.groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()}
