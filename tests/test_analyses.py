@@ -13,7 +13,7 @@ from almanac.functions.geo import haversine_km
 from almanac.plans import climate, consolidate, consolidate_sql, current, extremes, grid, grid_sql, known, known_sql, load, storms, text_load, weather
 from almanac.sources import schemas as S
 from almanac.sources import tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffles
 
 
 @pytest.mark.parametrize(
@@ -116,3 +116,17 @@ def test_near_pairs_across_the_poles_and_the_date_line(spark):
     places = [(1, 89.5, 0.0), (2, 89.5, 180.0), (3, 10.0, 179.9), (4, 10.0, -179.9), (5, 10.0, 175.0), (6, 95.0, 0.0), (7, -90.0, 3.0)]
     pairs = storms.near_pairs(spark.createDataFrame(places, "site_id long, latitude double, longitude double")).collect()
     assert {tuple(r) for r in pairs if r[0] < r[1]} == {(1, 2), (3, 4)} and sum(r[0] == r[1] for r in pairs) == 6
+
+
+def test_only_values_of_sites_are_shuffled_for_the_grid(spark):
+    places = [(1, 60.0, 15.0), (2, 60.5, 15.5), (3, 61.0, 15.0)]
+    sites = spark.createDataFrame(places, "site_id long, latitude double, longitude double")
+    days = spark.createDataFrame([(site, dt.date(2000, 1, day), float(site)) for site in (1, 2, 3) for day in (1, 2)], "site_id long, obs_date date, value double")
+    out = grid.gridded_temperature(days, sites)
+    assert not [k for k in shuffles(out) if "obs_date" in k]
+    (row, _) = out.where("latitude = 60 and longitude = 15").orderBy("obs_date").collect()
+    assert row.sites == 3 and row.mean_temp == pytest.approx(1.0, abs=1e-3)
+
+
+def test_current_rows_take_one_shuffle(spark, small_dir):
+    assert len(shuffles(current.current_of(load.Inputs.read(spark, small_dir), "temperature"))) == 1
