@@ -129,4 +129,5 @@ def test_only_values_of_sites_are_shuffled_for_the_grid(spark):
 
 
 def test_current_rows_take_one_shuffle(spark, small_dir):
-    assert len(shuffles(current.current_of(load.Inputs.read(spark, small_dir), "temperature"))) == 1
+    inputs = load.Inputs.read(spark, small_dir)
+    assert len(shuffles(current.current_of(inputs, "temperature"))) == len(shuffles(current.current_of_both(inputs, []))) == 1
