@@ -64,19 +64,23 @@ def _dated_noon(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Days of a series that one task sorts together.
+BLOCK_DAYS = 2048
+
+
 def _with_lags(days: DataFrame, lags: int = 3) -> DataFrame:
     """Rows that also have noon on each of the ``lags`` previous calendar days.
 
-    Each lag is an equi-join on (site, station, date + k), hashed by date as
-    well as series, so a long series is spread over many tasks.
+    A series is cut into blocks of days, so a long one is spread over many tasks.
+    The last days of a block are also dealt to the next one, as its first days
+    look back at them; so all lags take one shuffle.
     """
-    out = days
-    for k in range(1, lags + 1):
-        lag = days.select(
-            "site_id", "_station_key", F.date_add("obs_date", k).alias("obs_date"), F.col("noon").alias(f"noon_{k}")
-        )
-        out = out.join(lag, ["site_id", "_station_key", "obs_date"])
-    return out
+    block = F.floor(F.col("_day") / BLOCK_DAYS)
+    places = F.array_distinct(F.array(block, F.floor((F.col("_day") + lags) / BLOCK_DAYS)))
+    dealt = days.withColumn("_day", F.unix_date("obs_date")).withColumn("_block", F.explode(places))
+    order = Window.partitionBy("site_id", "_station_key", "_block").orderBy("_day")
+    before = {f"noon_{k}": F.max("noon").over(order.rangeBetween(-k, -k)) for k in range(1, lags + 1)}
+    return dealt.withColumns(before).where(F.col("_block") == block).dropna(subset=list(before)).drop("_day", "_block")
 
 
 FORECAST_FEATURES = ["one", "noon_1", "noon_2", "noon_3", "season_sin", "season_cos"]
@@ -94,7 +98,7 @@ def forecast_next_day_noon(spark: SparkSession, root: str, split_year: int = 200
     ``split_year`` and evaluated on every later day whose three previous
     days have noon readings.
     """
-    rows = _forecast_features(_with_lags(_dated_noon(spark, root)))
+    rows = _forecast_features(_with_lags(stored(_dated_noon(spark, root))))
     coef = fit_least_squares(rows.where(F.col("year") < split_year), FORECAST_FEATURES, "noon")
     test = rows.where(F.col("year") >= split_year)
     return test.select(

@@ -39,6 +39,16 @@ def test_forecast_beats_persistence(spark, mid_dir):
     assert row["model"] <= row["persistence"]
 
 
+def test_all_lags_take_one_shuffle_across_blocks(spark):
+    # made-up readings around the end of a block, with one day missing
+    first = date(1970, 1, 1) + timedelta(days=models.BLOCK_DAYS - 5)
+    rows = [(1, "", first + timedelta(days=i), float(i)) for i in range(12) if i != 8]
+    out = models._with_lags(spark.createDataFrame(rows, "site_id long, _station_key string, obs_date date, noon double"))
+    assert len(shuffles(out)) == 1
+    found = sorted((r.noon, r.noon_1, r.noon_2, r.noon_3) for r in out.collect())
+    assert found == [(i, i - 1, i - 2, i - 3) for i in (3, 4, 5, 6, 7)]
+
+
 def test_least_squares_recovers_known_coefficients(spark):
     # made-up rows: y = 2 + 3 x exactly
     df = spark.createDataFrame([(1.0, float(x), 2.0 + 3.0 * x) for x in range(20)], "one double, x double, y double")
