@@ -21,7 +21,7 @@ from almanac.plans.current import current_of
 from almanac.plans.load import Inputs
 from almanac.plans.sites import nearest_neighbours
 from almanac.plans.weather import daily_temperatures, daily_weather
-from almanac.session import stored
+from almanac.session import ensure_checkpoint_dir, stored
 from almanac.sources import schemas as S
 from almanac.sources import tables
 
@@ -334,7 +334,9 @@ def site_climate_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
     )
     normals = cur.groupBy("site_id").pivot("month", list(range(1, 13))).agg(daily.mean(F.col("daily_mean")))
     months = [str(m) for m in range(1, 13)]
-    complete = normals.dropna(subset=months)
+    # one row a site, read by the count, the fit and the result
+    ensure_checkpoint_dir(spark)
+    complete = normals.dropna(subset=months).checkpoint()
     n_sites = complete.count()
     if n_sites == 0:
         return complete.select("site_id", F.lit(None).cast("int").alias("cluster"))

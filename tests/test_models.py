@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.plans import models
+from almanac.sources import schemas as S
 from tests.compare import shuffles
 from tests.conftest import data_dir
 
@@ -144,3 +145,19 @@ def test_change_points_and_clusters_run(spark, mid_dir):
     assert models.detect_change_points(spark, mid_dir).columns[:3] == ["family", "site_id", "change_date"]
     clusters = models.site_climate_clusters(spark, mid_dir).collect()
     assert clusters and all(r["cluster"] is not None for r in clusters)
+
+
+def test_clusters_compute_the_normals_once(spark, monkeypatch):
+    # made-up readings of five sites, one a month
+    rows = [(site, None, 2000, month, 1, *[float(site + month)] * 3) for site in range(5) for month in range(1, 13)]
+    columns = ["site_id long", f"{S.STATION} string", *[f"{k} int" for k in S.KEYS], *[f"{m} double" for m in S.TEMPERATURE_MEASURES[:3]]]
+    current, read = spark.createDataFrame(rows, ", ".join(columns)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(models, "current_of", lambda inputs, family: current.mapInArrow(counted, current.schema))
+    assert models.site_climate_clusters(spark, os.path.join(data_dir(), "sf0.001")).count() == 5
+    assert read.value == len(rows)
