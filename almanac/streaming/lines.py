@@ -69,8 +69,15 @@ def _run(
 
     A handler of such a stream may run only one action on its micro-batch.
     """
+
+    def adaptive(batch: DataFrame, epoch: int) -> None:
+        # a stream's own session has this off, and then drops the rebalance before a partitioned write:
+        # each task would write a file to every partition
+        with catalog.session_conf(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            handle(batch, epoch)
+
     lines = stream_obs_lines(spark, root, files_per_trigger)
-    writer = (lines.dropDuplicates(LINE_KEY) if once else lines).writeStream.foreachBatch(handle)
+    writer = (lines.dropDuplicates(LINE_KEY) if once else lines).writeStream.foreachBatch(adaptive)
     with catalog.session_conf(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE), catalog.session_conf(
         spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
     ):

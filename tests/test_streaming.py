@@ -73,3 +73,13 @@ def test_later_batches_read_no_stored_lines(spark, small_dir, tmp_path, monkeypa
     out = streaming.stream_load_lines(spark, root, out_dir=str(tmp_path / "job"), files_per_trigger=1)
     assert_same_rows(out, small_dir, load_sql.LOAD_TEMPERATURE, key=["file_id", "line_no"])
     assert len(seen) == 1 and len(os.listdir(tmp_path / "job" / "checkpoint" / "commits")) >= 3
+
+
+def test_a_month_gets_few_files_however_many_tasks_a_batch_has(spark, small_dir, tmp_path):
+    root = str(tmp_path / "in")
+    for path in _split_input(small_dir, root, 1):
+        os.rename(path + ".pending", path)
+    streaming.stream_load_lines(spark, root, out_dir=str(tmp_path / "job"))
+    months = list((tmp_path / "job" / "table").glob("year=*/month=*"))
+    files = list((tmp_path / "job" / "table").glob("year=*/month=*/*.parquet"))
+    assert months and len(files) < 1.5 * len(months)
