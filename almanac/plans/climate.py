@@ -232,7 +232,8 @@ def warm_spells(spark: SparkSession, root: str, threshold: float = 25.0, min_day
 
 def frost_days_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Frost days (min < 0) and ice days (max < 0) per site, station and year."""
-    cur = _current_temperature(spark, root).where(F.col(DAY_MIN).isNotNull() | F.col(DAY_MAX).isNotNull())
+    cur = daily.with_date(current_of(Inputs.read(spark, root), "temperature", [DAY_MIN, DAY_MAX]))
+    cur = cur.where(F.col(DAY_MIN).isNotNull() | F.col(DAY_MAX).isNotNull())
     return cur.groupBy(*SERIES, "year").agg(
         F.count(DAY_MIN).alias("min_days"),
         F.count(F.when(F.col(DAY_MIN) < 0.0, 1)).alias("frost_days"),

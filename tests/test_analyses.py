@@ -131,3 +131,12 @@ def test_only_values_of_sites_are_shuffled_for_the_grid(spark):
 def test_current_rows_take_one_shuffle(spark, small_dir):
     inputs = load.Inputs.read(spark, small_dir)
     assert len(shuffles(current.current_of(inputs, "temperature"))) == len(shuffles(current.current_of_both(inputs, []))) == 1
+
+
+def test_current_rows_shuffle_only_the_measures_asked_for(spark, small_dir):
+    inputs = load.Inputs.read(spark, small_dir)
+    measures = S.TEMPERATURE_MEASURES[3:5]
+    rows = current.current_of(inputs, "temperature", measures)
+    assert rows.exceptAll(current.current_of(inputs, "temperature").select(*rows.columns)).isEmpty()
+    assert set(rows.columns) == {"site_id", *S.KEYS, S.STATION, *measures, "file_id", "line_no", "delivered_at"}
+    assert S.TEMPERATURE_MEASURES[0] not in climate.frost_days_per_year(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
