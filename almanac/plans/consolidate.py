@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from almanac.functions import lines as L
 from almanac.operators import parse
-from almanac.operators.revisions import NATURAL_KEY, latest_per_key
+from almanac.operators.revisions import NATURAL_KEY, RECENCY, latest_per_key
 from almanac.plans.incremental import archive_key
 from almanac.plans.load import Inputs, kept_of_both
-from almanac.session import ensure_checkpoint_dir
+from almanac.session import stored
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
@@ -23,14 +23,15 @@ def clean_lines(inputs: Inputs) -> DataFrame:
     Measures are the tokens as delivered; what isn't a finite number is the mark
     for a missing one.
     """
-    kept = kept_of_both(inputs, keep=["layout", "delivered_at", "fields", parse.TOKENS])
-    current = latest_per_key(kept, key=["family", *NATURAL_KEY])
+    # the latest line of a day is the same with and without landed copies
+    kept = kept_of_both(inputs, keep=["layout", "delivered_at", "fields", parse.TOKENS], once=False)
     own = F.slice(parse.TOKENS, L.FIRST_MEASURE + 1, F.size("fields"))
     measures = F.transform(own, lambda t: F.when(t.rlike(L.FINITE_DECIMAL), t).otherwise(F.lit(L.MISSING)))
     value = F.concat_ws(" ", *[F.col(k).cast("string") for k in ("year", "month", "day")], F.array_join(measures, " "))
+    current = latest_per_key(kept.select("family", *NATURAL_KEY, *RECENCY, "layout", value.alias("value")), key=["family", *NATURAL_KEY])
     # a site has one line a day in each layout
     order = Window.partitionBy("site_id", "layout").orderBy("year", "month", "day")
-    return current.select("site_id", "layout", F.row_number().over(order).cast("long").alias("line_no"), value.alias("value"))
+    return current.select("site_id", "layout", F.row_number().over(order).cast("long").alias("line_no"), "value")
 
 
 def write_archive(lines: DataFrame, location: str) -> None:
@@ -46,7 +47,6 @@ def consolidate_archive(spark: SparkSession, root: str, location: str | None = N
     """
     location = location or os.path.join(catalog.default_location(spark, f"{S.DATABASE}.clean_archive"), archive_key(root))
     catalog.check_location(location, [root])
-    ensure_checkpoint_dir(spark)
-    lines = clean_lines(Inputs.read(spark, root)).checkpoint()
+    lines = stored(clean_lines(Inputs.read(spark, root)))
     write_archive(lines, location)
     return lines

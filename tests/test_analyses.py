@@ -140,3 +140,7 @@ def test_current_rows_shuffle_only_the_measures_asked_for(spark, small_dir):
     assert rows.exceptAll(current.current_of(inputs, "temperature").select(*rows.columns)).isEmpty()
     assert set(rows.columns) == {"site_id", *S.KEYS, S.STATION, *measures, "file_id", "line_no", "delivered_at"}
     assert S.TEMPERATURE_MEASURES[0] not in climate.frost_days_per_year(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clean_lines_take_one_shuffle_for_the_day_and_one_for_the_order(spark, small_dir):
+    assert len(shuffles(consolidate.clean_lines(load.Inputs.read(spark, small_dir)))) == 2
