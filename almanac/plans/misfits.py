@@ -14,6 +14,7 @@ from almanac.operators import daily, parse
 from almanac.operators.joins import broadcast_if_small
 from almanac.plans.load import Inputs
 from almanac.plans.quality import PLAUSIBLE, measure_unit
+from almanac.session import stored
 
 # Dates of a month on which two sites must agree for it to count as copied.
 COPIED_DAYS = 20
@@ -76,7 +77,8 @@ def copied_series(current: DataFrame) -> DataFrame:
     rows = daily.with_date(current).where(" and ".join(f"`{c}` is not null" for c in readings))
     month = F.trunc("obs_date", "month").alias("month")
     # adding zero makes a negative zero equal to zero also in the hash
-    days = rows.select("site_id", month, "obs_date", F.xxhash64(*[F.col(c) + F.lit(0.0) for c in readings]).alias("read")).distinct()
+    # read five times
+    days = stored(rows.select("site_id", month, "obs_date", F.xxhash64(*[F.col(c) + F.lit(0.0) for c in readings]).alias("read")).distinct())
     after = days.select("site_id", "month", F.date_sub("obs_date", 1).alias("obs_date"), F.col("read").alias("next"))
     blocks = days.join(after, ["site_id", "month", "obs_date"])
     a, b = (blocks.select(F.col("site_id").alias(f"site_{s}"), "month", "obs_date", "read", "next") for s in "ab")

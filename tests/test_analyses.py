@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.functions.geo import haversine_km
-from almanac.plans import climate, consolidate, consolidate_sql, current, extremes, grid, grid_sql, known, known_sql, load, storms, text_load, weather
+from almanac.plans import climate, consolidate, consolidate_sql, current, extremes, grid, grid_sql, known, known_sql, load, misfits, storms, text_load, weather
 from almanac.sources import schemas as S
 from almanac.sources import tables
 from tests.compare import assert_same_rows, shuffles
@@ -144,3 +144,8 @@ def test_current_rows_shuffle_only_the_measures_asked_for(spark, small_dir):
 
 def test_clean_lines_take_one_shuffle_for_the_day_and_one_for_the_order(spark, small_dir):
     assert len(shuffles(consolidate.clean_lines(load.Inputs.read(spark, small_dir)))) == 2
+
+
+def test_sites_are_compared_without_parsing_the_archive_again(spark, small_dir):
+    pairs = misfits.copied_series(current.current_of(load.Inputs.read(spark, small_dir), "temperature"))
+    assert not [f for f in pairs.inputFiles() if "obs_lines" in f]
