@@ -37,3 +37,8 @@ def test_matches_reference(spark, small_dir, fn, sql, key):
 def test_quarantine_table(spark, small_dir, tmp_path):
     out = quality.quarantine_rejected_lines(spark, small_dir, location=str(tmp_path / "q"))
     assert_same_rows(out, small_dir, quality_sql.QUARANTINE_REJECTED_LINES, key=["file_id", "line_no"])
+
+
+def test_only_days_with_several_rows_are_counted_by_value(spark, small_dir):
+    plan = quality.duplicate_days(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("_rows") < plan.index("Window")
