@@ -149,3 +149,22 @@ def test_clean_lines_take_one_shuffle_for_the_day_and_one_for_the_order(spark, s
 def test_sites_are_compared_without_parsing_the_archive_again(spark, small_dir):
     pairs = misfits.copied_series(current.current_of(load.Inputs.read(spark, small_dir), "temperature"))
     assert not [f for f in pairs.inputFiles() if "obs_lines" in f]
+
+
+def test_storms_with_many_low_days_at_once_compare_few_sites(spark, tmp_path):
+    # made up: all sites of a dense network are low for two days, and two sites further away on one of them
+    dense = [(i, 58 + i // 12 * 0.4, 12 + i % 12 * 0.6) for i in range(144)]
+    places = [*dense, (200, 65.0, 15.0), (201, 70.0, 15.0)]
+    low = [(i, dt.date(2000, 1, day), 20.0 + i) for i, _, _ in dense for day in (1, 2)] + [(i, dt.date(2000, 1, 3), 30.0) for i in (200, 201)]
+    sites = spark.createDataFrame(places, "site_id long, latitude double, longitude double")
+    got = storms.storms(spark.createDataFrame(low, "site_id long, obs_date date, depth double"), storms.placed(sites)).collect()
+    near = {tuple(r) for r in storms.near_pairs(sites).collect()}
+    assert sorted(tuple(r) for r in got) == _plain_storms({(s, d): x for s, d, x in low}, near)
+    assert len(got) == 2 and len(near) > 20 * storms.near_cells(storms.placed(sites)).count()
+
+
+def test_the_storms_pressures_are_those_of_the_daily_weather(spark, small_dir):
+    columns = ["site_id", S.STATION, "obs_date", "morning_hpa", "noon_hpa", "evening_hpa"]
+    some = "morning_hpa is not null or noon_hpa is not null or evening_hpa is not null"
+    got, want = (f(spark, small_dir).select(*columns).where(some) for f in (weather.daily_pressures, weather.daily_weather))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
