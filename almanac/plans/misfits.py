@@ -27,7 +27,7 @@ def _bound(field: Column, end: int) -> Column:
 
 
 def fitting_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """``file_id, layout`` for every line and each layout of either family that it fits.
+    """``file_id, line_no, value_hash, layout`` for every line and each layout of either family that it fits.
 
     A line fits when it has exactly the layout's tokens, a year of its era, and
     in every field a plausible value or the mark for a missing one.
@@ -36,7 +36,9 @@ def fitting_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     eras = layouts.select(F.col("layout").alias("fit"), "width", "first_year", "last_year", low.alias("low"), high.alias("high"))
     tokens = L.split_tokens(L.trim_line(F.coalesce("value", F.lit(""))))
     number = F.transform("tokens", lambda t: F.when(t == L.MISSING, F.lit(float("nan"))).otherwise(L.finite_number(t)))
-    read = lines.select("file_id", tokens.alias("tokens")).select("file_id", "tokens", F.size("tokens").alias("width"), number.alias("number"))
+    line = ["file_id", "line_no", "value_hash"]
+    read = lines.select("file_id", "line_no", F.xxhash64("value").alias("value_hash"), tokens.alias("tokens"))
+    read = read.select(*line, "tokens", F.size("tokens").alias("width"), number.alias("number"))
     keys = [L.token_at(F.col("tokens"), i) for i in (L.YEAR, L.MONTH, L.DAY)]
 
     def plausible(place: Column) -> Column:
@@ -46,21 +48,23 @@ def fitting_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     # lines are dealt to layouts by their number of tokens
     same_width = read.join(F.broadcast(eras), "width")
     fits = L.key_int(keys[0]).between(F.col("first_year"), F.col("last_year")) & L.is_key_token(keys[1]) & L.is_key_token(keys[2])
-    return same_width.where(fits & F.forall(F.sequence(F.lit(0), F.size("low") - 1), plausible)).select("file_id", F.col("fit").alias("layout"))
+    return same_width.where(fits & F.forall(F.sequence(F.lit(0), F.size("low") - 1), plausible)).select(*line, F.col("fit").alias("layout"))
 
 
 def misdeclared_layouts(inputs: Inputs) -> DataFrame:
     """Files of which more lines fit another layout than the declared one."""
-    lines = inputs.obs_lines.select("file_id", "line_no", "value").distinct()
-    fits = fitting_lines(lines, inputs.layouts).groupBy("file_id", "layout").agg(F.count(F.lit(1)).alias("n"))
+    # lines that landed twice are told by their hash, so that no text is shuffled
+    fits = fitting_lines(inputs.obs_lines, inputs.layouts).distinct().groupBy("file_id", "layout").agg(F.count(F.lit(1)).alias("n"))
     # a dozen layouts a file at most
     best = fits.groupBy("file_id").agg(F.max("n").alias("best_fit"), F.collect_list(F.struct("layout", "n")).alias("_fits"))
     declared = inputs.deliveries.select("file_id", "site_id", F.col("layout").alias("declared_layout"))
     own = F.filter("_fits", lambda f: f["layout"] == F.col("declared_layout"))
     found = declared.join(best, "file_id").withColumn("declared_fit", F.coalesce(F.get(own, F.lit(0))["n"], F.lit(0)).cast("long"))
     names = F.transform(F.filter("_fits", lambda f: f["n"] == F.col("best_fit")), lambda f: f["layout"])
-    wrong = found.where("best_fit > declared_fit").withColumn("best_layouts", F.sort_array(names))
-    counts = lines.join(broadcast_if_small(wrong.select("file_id")), "file_id", "left_semi").groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    # used twice, and a few rows only
+    wrong = stored(found.where("best_fit > declared_fit").withColumn("best_layouts", F.sort_array(names)))
+    lines = inputs.obs_lines.join(broadcast_if_small(wrong.select("file_id")), "file_id", "left_semi")
+    counts = lines.select("file_id", "line_no", F.xxhash64("value").alias("value_hash")).distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     return wrong.join(counts, "file_id").select("file_id", "site_id", "declared_layout", "lines", "declared_fit", "best_fit", "best_layouts")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 import pytest
@@ -168,3 +169,10 @@ def test_the_storms_pressures_are_those_of_the_daily_weather(spark, small_dir):
     some = "morning_hpa is not null or noon_hpa is not null or evening_hpa is not null"
     got, want = (f(spark, small_dir).select(*columns).where(some) for f in (weather.daily_pressures, weather.daily_weather))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_files_are_matched_with_layouts_without_shuffling_text(spark, small_dir):
+    inputs = load.Inputs.read(spark, small_dir)
+    found = shuffles(misfits.misdeclared_layouts(inputs))
+    # the lines are parsed once: what is left to do only counts them
+    assert found and not [k for k in found if re.search(r"\b(value|layout)\b", k)]
