@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from almanac.operators import daily, parse
 from almanac.operators.joins import broadcast_if_small
-from almanac.operators.ordered import with_previous
 from almanac.operators.revisions import NATURAL_KEY, current_columns, current_rows, latest_per_key
 from almanac.plans import load
 from almanac.plans.current import CURRENT_TABLES, current_table, kept_with_delivery, upsert_revisions, withdrawn_files
@@ -38,14 +37,18 @@ def delivery_revision_stats(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs.read(spark, root)
     measures = parse.ALL_MEASURES
     day = ["site_id", "layout", *S.KEYS]
-    rows = kept_of_both(inputs, measures, keep=["layout", "delivered_at"]).drop("family", S.STATION)
+    # a line that landed twice changes no version, and a day has one version a file at most:
+    # dealt by day, rows stay where they are for both steps
+    rows = kept_of_both(inputs, measures, keep=["layout", "delivered_at"], once=False).drop("family", S.STATION).repartition(*day)
     versions = latest_per_key(rows, key=[*day, "delivered_at", "file_id"], order=["line_no"])
-    revised = with_previous(versions, day, ["delivered_at", "file_id"], measures).where("has_prev")
-    differs = {m: ~F.col(m).eqNullSafe(F.col(f"prev_{m}")) for m in measures}
+    before = F.lag(F.struct(*measures)).over(Window.partitionBy(*day).orderBy("delivered_at", "file_id"))
+    # the version before always has a struct, so NULL means that there is none
+    revised = versions.withColumn("_before", before).where("_before is not null")
+    differs = {m: ~F.col(m).eqNullSafe(F.col(f"_before.{m}")) for m in measures}
     any_differs = F.greatest(*differs.values())
     totals = []
     for m in measures:
-        change = F.when(differs[m], F.abs(F.col(m) - F.col(f"prev_{m}")))
+        change = F.when(differs[m], F.abs(F.col(m) - F.col(f"_before.{m}")))
         totals.append(
             F.struct(
                 F.lit(m).alias("measure"),

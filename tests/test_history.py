@@ -12,7 +12,7 @@ from almanac.operators import ranks
 from almanac.plans import current, history, history_sql, load, weather, weather_sql
 from almanac.sources import catalog
 from almanac.sources import schemas as S
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffles
 
 CASES = [
     (weather.reduce_early_barometer, weather_sql.REDUCE_EARLY_BAROMETER),
@@ -85,3 +85,8 @@ def test_median_of_many_few_and_no_values(spark):
     for values in ([], [4.0], [3.0, 1.0], [2.0] * 7, [1e-9, 5.0, 5.0, 1e9], [float(i * i % 977) for i in range(5001)]):
         found = ranks.median(spark.createDataFrame([(v,) for v in [*values, None]], "value double"))
         assert found == (statistics.median(values) if values else None)
+
+
+def test_revised_days_are_dealt_once(spark, small_dir):
+    dealt = [k for k in shuffles(history.delivery_revision_stats(spark, small_dir)) if k != "file_id"]
+    assert [k for k in dealt if "year" in k and "delivered_at" not in k] and not [k for k in dealt if "value" in k or "_range" in k]
