@@ -7,15 +7,16 @@ processes what has landed, in as many micro-batches as needed, and stops; a
 restart resumes after the last completed one.
 
 A line may land twice, and lines may land in any order and years late, so no
-watermark decides what is a copy.  Spark's state store keeps the key of every
-line that has landed, on the executors' disks (RocksDB) with its changes in the
-checkpoint.  A micro-batch so costs what its own lines cost, however many came
+watermark decides what is a copy.  For jobs that may handle a line only once,
+Spark's state store keeps the key of every line that has landed, on the executors'
+disks (RocksDB) with its changes in the checkpoint.  A micro-batch so costs what its own lines cost, however many came
 before.  What a job writes can be repeated:
 
 * logs have a folder for each micro-batch, and a replayed one replaces its own;
 * the load compares the first micro-batch of a run, which may be a replay that
   stopped half-way, with its table, and appends all others as they come;
-* the current table is a maximum by delivery, which copies don't change.
+* the current table is a maximum by delivery, which copies don't change;
+* the file completion logs a bit for each line, which copies set again.
 
 The state is dealt over ``spark.sql.shuffle.partitions`` as they are when a job
 first starts; later runs keep that number.
@@ -36,7 +37,7 @@ from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_table, merge_into_table
 from almanac.plans.incremental import append_missing, append_rows
 from almanac.plans.load import Inputs, files_of
-from almanac.session import ensure_checkpoint_dir
+from almanac.session import ensure_checkpoint_dir, stored
 from almanac.sources import catalog
 from almanac.sources import schemas as S
 
@@ -166,8 +167,8 @@ def stream_reject_counts(
         counts.write.mode("overwrite").parquet(os.path.join(counts_dir, f"batch={epoch}"))
 
     _run(spark, root, base, count, files_per_trigger)
-    stored = catalog.read_parquet_or_empty(spark, counts_dir, _log_schema(COUNTS))
-    return stored.groupBy("window_start", "family", "outcome").agg(F.sum("lines").alias("lines"))
+    counted = catalog.read_parquet_or_empty(spark, counts_dir, _log_schema(COUNTS))
+    return counted.groupBy("window_start", "family", "outcome").agg(F.sum("lines").alias("lines"))
 
 
 def stream_current_upsert(
@@ -256,7 +257,14 @@ def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> Data
 
 
 SLOTS = 256  # files are dealt to so many parts of the log
-LANDED = T.StructType([f for f in S.OBS_LINES.fields if f.name in ("file_id", "received_at")] + [T.StructField("lines", T.LongType())])
+WORD = 64  # line numbers that one entry of the log covers, a bit for each
+LANDED = T.StructType(
+    [
+        *[f for f in S.OBS_LINES.fields if f.name in ("file_id", "received_at")],
+        T.StructField("word", T.IntegerType()),
+        T.StructField("bits", T.LongType()),
+    ]
+)
 COMPLETED = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -268,36 +276,54 @@ COMPLETED = T.StructType(
 )
 
 
+def landed_words(lines: DataFrame) -> DataFrame:
+    """Which lines of a file landed when, as one bit for each line number.
+
+    A line that landed twice sets the same bit again, so copies need no other
+    treatment, be they in this micro-batch or in an earlier one.
+    """
+    word = F.floor(F.col("line_no") / WORD).cast("int").alias("word")
+    bit = F.expr(f"shiftleft(1L, pmod(line_no, {WORD}))")
+    return lines.groupBy("file_id", "received_at", word).agg(F.bit_or(bit).alias("bits"))
+
+
+def landings_of(words: DataFrame) -> DataFrame:
+    """Number of distinct lines per file and landing time, from logged words of any micro-batches."""
+    merged = words.groupBy("file_id", "received_at", "word").agg(F.bit_or("bits").alias("bits"))
+    return merged.groupBy("file_id", "received_at").agg(F.sum(F.bit_count("bits")).alias("lines"))
+
+
 def stream_file_completion(
     spark: SparkSession, root: str, out_dir: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Detect, as lines land, when each delivered file is complete.
 
-    Each micro-batch logs how many lines landed when, then publishes the files
+    Each micro-batch logs which lines landed when, then publishes the files
     that completed in it (a folder for each batch, so a replay replaces its own).
     The log is parted by file, and a micro-batch reads only the parts of its own
     files.  Returns the state of every delivery with a declared line count.
     """
-    base = out_dir or job_dir(spark, "file_completion", root)
+    # a folder of its own: a job that kept another kind of log here can't be continued, and is done anew
+    base = os.path.join(out_dir or job_dir(spark, "file_completion", root), "by_line")
     landed_dir, completed_dir = os.path.join(base, "landed"), os.path.join(base, "completed")
     deliveries = Inputs.read(spark, root).deliveries
     log_schema = T.StructType([*LANDED.fields, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
 
-    def landings() -> DataFrame:
+    def logged() -> DataFrame:
         return catalog.read_parquet_or_empty(spark, landed_dir, log_schema)
 
     def record(batch: DataFrame, epoch: int) -> None:
         own = os.path.join(landed_dir, f"batch={epoch}")
-        slot = F.pmod(F.xxhash64("file_id"), F.lit(SLOTS)).cast("int").alias("slot")
-        counted = batch.groupBy("file_id", "received_at", slot).agg(F.count(F.lit(1)).alias("lines"))
-        counted.write.mode("overwrite").partitionBy("slot").parquet(own)
-        touched = landings().where(F.col("batch") == epoch).select("file_id", "slot").distinct()
+        slot = F.pmod(F.xxhash64("file_id"), F.lit(SLOTS)).cast("int")
+        words = landed_words(batch).withColumn("slot", slot)
+        words.hint("rebalance", "slot").write.mode("overwrite").partitionBy("slot").parquet(own)
+        touched = stored(logged().where(F.col("batch") == epoch).select("file_id", "slot").distinct())
         slots = [r[0] for r in touched.select("slot").distinct().collect()]
         before = catalog.read_parquet_or_empty(spark, completed_dir, _log_schema(COMPLETED)).where(F.col("batch") < epoch)
-        open_files = deliveries.join(touched, "file_id", "left_semi").join(before.select("file_id"), "file_id", "left_anti")
-        known = landings().where(F.col("slot").isin(slots) & (F.col("batch") <= epoch)).join(open_files, "file_id", "left_semi")
-        state = completion_from_landings(known, open_files)
+        open_files = stored(deliveries.join(touched, "file_id", "left_semi").join(before.select("file_id"), "file_id", "left_anti"))
+        known = logged().where(F.col("slot").isin(slots) & (F.col("batch") <= epoch)).join(open_files, "file_id", "left_semi")
+        state = completion_from_landings(stored(landings_of(known)), open_files)
         state.where("complete").write.mode("overwrite").parquet(os.path.join(completed_dir, f"batch={epoch}"))
 
-    _run(spark, root, base, record, files_per_trigger)
-    return completion_from_landings(landings(), deliveries)
+    _run(spark, root, base, record, files_per_trigger, once=False)
+    return completion_from_landings(stored(landings_of(logged())), deliveries)

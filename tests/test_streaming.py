@@ -83,3 +83,15 @@ def test_a_month_gets_few_files_however_many_tasks_a_batch_has(spark, small_dir,
     months = list((tmp_path / "job" / "table").glob("year=*/month=*"))
     files = list((tmp_path / "job" / "table").glob("year=*/month=*/*.parquet"))
     assert months and len(files) < 1.5 * len(months)
+
+
+def test_file_completion_keeps_bits_for_lines_and_counts_copies_once(spark, small_dir, tmp_path):
+    root, job = str(tmp_path / "in"), tmp_path / "job"
+    for path in _split_input(small_dir, root, 2):
+        shutil.copy(path + ".pending", path.replace("part-", "again-"))
+        os.rename(path + ".pending", path)
+    out = streaming.stream_file_completion(spark, root, out_dir=str(job), files_per_trigger=1)
+    assert_same_rows(out, small_dir, lines_sql.STREAM_FILE_COMPLETION, key=["file_id"])
+    assert not list(job.glob("**/checkpoint/state"))
+    landed = pq.read_table(os.path.join(root, "obs_lines.parquet")).num_rows
+    assert spark.read.parquet(str(next(job.glob("**/landed")))).count() < landed / 10
