@@ -265,3 +265,13 @@ def test_a_line_terminator_in_a_key_and_huge_values_abort_nothing(spark):
     assert [r[0] for r in tokens.select(L.key_int(F.col("t"))).collect()] == [None, 1790, None]
     values = spark.createDataFrame([(1e30,), (2.0,), (4.0,), (None,)], "v double")
     assert values.agg(daily.mean(F.col("v"))).first()[0] == 3.0
+
+
+def test_a_load_shuffles_rows_once_and_drops_copies_in_their_month(spark, small_dir):
+    inputs = load.Inputs.read(spark, small_dir)
+    twice = load.Inputs(inputs.obs_lines.unionByName(inputs.obs_lines), inputs.deliveries, inputs.layouts)
+    for typed in (True, False):
+        rows = load.rows_by_month(twice, "temperature", typed)
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        once = load.family_rows(inputs, "temperature", typed)
+        assert rows.count() == once.count() and rows.exceptAll(once).isEmpty()
