@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from almanac.functions import lines as L
 from almanac.operators import parse
 from almanac.operators.joins import broadcast_if_small
 from almanac.plans.current import current_table, merge_into_table
@@ -257,7 +258,6 @@ def completion_from_landings(landings: DataFrame, deliveries: DataFrame) -> Data
 
 
 SLOTS = 256  # files are dealt to so many parts of the log
-WORD = 64  # line numbers that one entry of the log covers, a bit for each
 LANDED = T.StructType(
     [
         *[f for f in S.OBS_LINES.fields if f.name in ("file_id", "received_at")],
@@ -282,9 +282,7 @@ def landed_words(lines: DataFrame) -> DataFrame:
     A line that landed twice sets the same bit again, so copies need no other
     treatment, be they in this micro-batch or in an earlier one.
     """
-    word = F.floor(F.col("line_no") / WORD).cast("int").alias("word")
-    bit = F.expr(f"shiftleft(1L, pmod(line_no, {WORD}))")
-    return lines.groupBy("file_id", "received_at", word).agg(F.bit_or(bit).alias("bits"))
+    return lines.groupBy("file_id", "received_at", L.line_word(F.col("line_no")).alias("word")).agg(L.line_bits(F.col("line_no")).alias("bits"))
 
 
 def landings_of(words: DataFrame) -> DataFrame:

@@ -275,3 +275,8 @@ def test_a_load_shuffles_rows_once_and_drops_copies_in_their_month(spark, small_
         assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
         once = load.family_rows(inputs, "temperature", typed)
         assert rows.count() == once.count() and rows.exceptAll(once).isEmpty()
+
+
+def test_reconciled_counts_are_not_computed_again_when_read(spark, small_dir, tmp_path):
+    load.load_all(spark, small_dir, str(tmp_path / "t"), str(tmp_path / "p"))
+    assert "parquet" not in load.reconcile_load_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString().lower()
