@@ -89,6 +89,8 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 LATE = "late lines"
+# A file is hardly read by more than one task, and all cores should share the lines of a batch.
+STAGED_LINES_PER_FILE = 250_000
 
 
 def commits(spark: SparkSession, location: str) -> DataFrame:
@@ -114,7 +116,8 @@ def _by_batch(inputs: Inputs, files: DataFrame, location: str) -> DataFrame:
     """The lines of ``files`` in a folder for each batch, so that all batches together scan the archive once."""
     path = os.path.join(location, "staged", uuid.uuid4().hex)
     lines = inputs.obs_lines.join(broadcast_if_small(files.select("file_id", "batch")), "file_id")
-    lines.select(*S.OBS_LINES.names, "batch").hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
+    dealt = lines.select(*S.OBS_LINES.names, "batch").hint("rebalance", "batch")
+    dealt.write.option("maxRecordsPerFile", STAGED_LINES_PER_FILE).partitionBy("batch").parquet(path)
     return files.sparkSession.read.schema(T.StructType([*S.OBS_LINES.fields, T.StructField("batch", T.StringType())])).parquet(path)
 
 

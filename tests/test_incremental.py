@@ -70,6 +70,13 @@ def test_resumable_load_after_stop(spark, small_dir, tmp_path):
     assert incremental.resumable_load(spark, small_dir, location).count() == final.count()
 
 
+def test_the_lines_of_a_batch_are_staged_in_files_for_many_tasks(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "STAGED_LINES_PER_FILE", 100)
+    final = incremental.resumable_load(spark, small_dir, str(tmp_path / "r"), max_batches=1)
+    staged = list((tmp_path / "r").glob("staged/*/batch=*/*.parquet"))
+    assert final.count() > 0 and max(pq.read_metadata(f).num_rows for f in staged) <= 100
+
+
 def test_resumable_load_takes_files_and_lines_added_to_committed_months(spark, stages, tmp_path):
     location = str(tmp_path / "r")
     incremental.resumable_load(spark, stages[0], location)
