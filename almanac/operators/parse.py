strict_load_temperature: lines are tokenized once, and only fatal ones are shuffled

Symptom: strict_load_temperature took 1795 CPU seconds per GB of lines, nearly all of it in the search for fatal lines.
Evidence: The filter on a line's outcome was pushed below the tokenizing projection, so each line was split anew for every mention of its tokens; the stage took 157 CPU seconds for 4 million lines. All lines were also shuffled as text to drop copies.
Fix: The outcome is computed once per line, as in the other loads, and copies are dropped among the fatal lines only.
Effect: at 1 GB of input CPU 3450 -> 304 s, shuffle 2.75 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.04 GB, longest task 167 -> 18 s, peak JVM execution memory of a task 403 -> 34 MB; at 6 GB of input CPU 20998 -> 894 s, shuffle 16.31 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 11.72 -> 6.19 GB, longest task 114 -> 14 s, peak JVM execution memory of a task 439 -> 38 MB; with hot keys, at 1 GB of input CPU 3728 -> 246 s, shuffle 2.75 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.04 GB, longest task 168 -> 13 s, peak JVM execution memory of a task 403 -> 34 MB.

@@ -199,6 +199,11 @@ def bind_each(classified: DataFrame, family: str, typed: bool = True) -> DataFra
     return classified.select(F.inline(F.when(F.col(OUTCOME).isNotNull(), F.array(row))))
 
 
+def select_outcomes(classified: DataFrame, outcomes: list[str], columns: list[Column | str]) -> DataFrame:
+    """``columns`` of the lines with one of these outcomes, surely tokenizing each line once (see :func:`bind_kept`)."""
+    return classified.select(F.inline(F.when(F.col(OUTCOME).isin(outcomes), F.array(F.struct(*columns)))))
+
+
 def bind_kept(
     classified: DataFrame,
     family: str | None,

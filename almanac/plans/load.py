@@ -67,11 +67,12 @@ def files_of(inputs: Inputs, family: str | None = None) -> DataFrame:
     return files if family is None else files.where(F.col("family") == family)
 
 
-def classified_lines(inputs: Inputs, family: str | None = None) -> DataFrame:
+def classified_lines(inputs: Inputs, family: str | None = None, once: bool = True) -> DataFrame:
     """Distinct lines of a family's files, tokenized, with their outcome.
 
     With ``family=None`` every distinct line is returned; lines of files with
-    a NULL or unknown layout then have outcome ``unknown_layout``.
+    a NULL or unknown layout then have outcome ``unknown_layout``.  Without
+    ``once`` a family's lines that landed twice stay.
     """
     lines = inputs.obs_lines.select("file_id", "line_no", "site_id", "value")
     if family is None:
@@ -79,7 +80,7 @@ def classified_lines(inputs: Inputs, family: str | None = None) -> DataFrame:
         attrs = broadcast_if_small(files.select("file_id", "delivered_at", *parse.LAYOUT_ATTRS, *parse.POSITION_ATTRS))
         joined = parse.distinct_lines(lines).join(attrs, "file_id", "left")
         return parse.classify(joined)
-    return parse.classify(parse.lines_with_layout(lines, files_of(inputs, family)))
+    return parse.classify(parse.lines_with_layout(lines, files_of(inputs, family), once))
 
 
 def family_rows(inputs: Inputs, family: str, typed: bool = True, keep: list[str] | None = None) -> DataFrame:
@@ -166,12 +167,14 @@ def read_pressure_era(spark: SparkSession, root: str, layout: str = "pressure_18
 
 
 def fatal_lines(inputs: Inputs, family: str) -> DataFrame:
-    """Lines that abort a load in fail mode: blank, short or bad-key lines."""
+    """Lines that abort a load in fail mode: blank, short or bad-key lines.
+
+    Copies are dropped among these lines only, so that no other line is shuffled.
+    """
     fatal = [L.BLANK_LINE, L.SHORT_LINE, L.BAD_KEY]
-    classified = classified_lines(inputs, family)
-    return classified.where(F.col(parse.OUTCOME).isin(fatal)).select(
-        "file_id", "line_no", F.col(parse.OUTCOME).alias("reason")
-    )
+    line = [*LINE_KEY, "site_id", "value", F.col(parse.OUTCOME).alias("reason")]
+    found = parse.select_outcomes(classified_lines(inputs, family, once=False), fatal, line)
+    return parse.distinct_lines(found).select(*LINE_KEY, "reason")
 
 
 def refused_files(inputs: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from almanac.functions import lines as L
 from almanac.operators import audit, daily
 from almanac.plans import load, load_sql, text_load
 from almanac.sources import schemas as S
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows, shuffles
 
 
 @pytest.mark.parametrize(
@@ -89,6 +89,25 @@ def test_strict_load_refuses_and_keeps_old_table(spark, small_dir, tmp_path):
     assert_same_rows(fatal, small_dir, load_sql.STRICT_LOAD_TEMPERATURE, key=["file_id", "line_no"])
 
 
+def test_fatal_lines_are_tokenized_once_and_no_others_are_shuffled(spark, small_dir):
+    inputs = load.Inputs.read(spark, small_dir)
+    twice = load.Inputs(inputs.obs_lines.union(inputs.obs_lines), inputs.deliveries, inputs.layouts)
+    assert ["reason" in keys for keys in shuffles(load.fatal_lines(twice, "temperature"))] == [True]
+    plan = load.fatal_lines(inputs, "temperature")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+    assert_same_rows(load.fatal_lines(twice, "temperature"), small_dir, load_sql.STRICT_LOAD_TEMPERATURE)
+
+
+def test_fatal_lines_of_odd_texts(spark, small_dir, tmp_path):
+    root = str(tmp_path / "archive")
+    (file, site), *_ = _files_of_family(small_dir, "temperature")
+    # made-up landed lines: no text, only white space, too short, a bad year, a missing day, a usable line
+    values = [None, " \t ", "1790 3", "17x0 3 4" + " 1.0" * 9, "1790 3 NaN" + " 1.0" * 9, "1790 3 4" + " 1.0" * 9]
+    _write_archive(root, small_dir, [(file, site, v) for v in values] + [(None, site, ""), (-1, site, "")])
+    found = load.fatal_lines(load.Inputs.read(spark, root), "temperature").orderBy("line_no").collect()
+    assert [(r.line_no, r.reason) for r in found] == [(1, L.BLANK_LINE), (2, L.BLANK_LINE), (3, L.SHORT_LINE), (4, L.BAD_KEY)]
+
+
 def test_location_overlapping_input_is_refused(spark, small_dir):
     with pytest.raises(ValueError):
         load.load_family(spark, small_dir, "temperature", os.path.join(small_dir, "out"))
