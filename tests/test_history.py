@@ -29,6 +29,13 @@ def test_matches_reference(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), small_dir, sql)
 
 
+def test_daily_weather_sorts_no_labels_that_it_does_not_read(spark, odd_dir, monkeypatch):
+    asked = []
+    monkeypatch.setattr(weather, "current_of_both", lambda inputs, columns: asked.extend(columns) or current.current_of_both(inputs, columns))
+    assert_same_rows(weather.daily_weather(spark, odd_dir), odd_dir, weather_sql.DAILY_WEATHER)
+    assert [c for c in asked if c in S.UNIT_LABELS] == ["air_pressure_unit"]
+
+
 def test_refused_files_are_recovered_once(spark, odd_dir):
     for _ in range(2):
         assert_same_rows(history.recover_refused_files(spark, odd_dir), odd_dir, history_sql.RECOVER_REFUSED_FILES)
